@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import metrics
-from cartlake.sources.tables import read_events
+from cartlake.plans import metrics, quality, reports
+from cartlake.sources.tables import read_catalog, read_events
 
 
 def warehouse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +65,157 @@ def top10_products_by_affinity(spark: SparkSession, tables_dir: str) -> DataFram
 
 def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.product_pairs(warehouse_events(spark, tables_dir))
+
+
+# --- engagement, conversion and revenue reports -----------------------------
+
+
+def daily_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_conversion_funnel(warehouse_events(spark, tables_dir))
+
+
+def session_conversion_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.session_conversion_rate_monthly(warehouse_events(spark, tables_dir))
+
+
+def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cart_abandonment_daily(warehouse_events(spark, tables_dir))
+
+
+def true_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.true_bounce_rate(warehouse_events(spark, tables_dir))
+
+
+def sessions_by_end_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sessions_by_end_date(warehouse_events(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.session_summary(warehouse_events(spark, tables_dir))
+
+
+def average_purchase_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.average_purchase_value(warehouse_events(spark, tables_dir))
+
+
+def purchase_revenue_per_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.purchase_revenue_per_visitor(warehouse_events(spark, tables_dir))
+
+
+def cumulative_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cumulative_daily_revenue(warehouse_events(spark, tables_dir))
+
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.product_funnel(warehouse_events(spark, tables_dir))
+
+
+def brand_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.brand_monthly_revenue(warehouse_events(spark, tables_dir))
+
+
+def top_brands_by_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_brands_by_buyers(warehouse_events(spark, tables_dir))
+
+
+def category_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_revenue_rollup(warehouse_events(spark, tables_dir))
+
+
+def top_products_by_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_products_by_revenue_monthly(warehouse_events(spark, tables_dir))
+
+
+def remove_from_cart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.remove_from_cart_rate(warehouse_events(spark, tables_dir))
+
+
+def daily_new_users_dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_new_users_dated(warehouse_events(spark, tables_dir))
+
+
+def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.user_activity_profile(warehouse_events(spark, tables_dir))
+
+
+def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekly_active_users(warehouse_events(spark, tables_dir))
+
+
+def hourly_weekday_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.hourly_weekday_traffic(warehouse_events(spark, tables_dir))
+
+
+def repeat_purchase_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate_monthly(warehouse_events(spark, tables_dir))
+
+
+def monthly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_retention_cohorts(warehouse_events(spark, tables_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.time_to_first_purchase(warehouse_events(spark, tables_dir))
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rolling_active_users(warehouse_events(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rfm_scores(warehouse_events(spark, tables_dir))
+
+
+def cart_to_purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cart_to_purchase_latency(warehouse_events(spark, tables_dir))
+
+
+# --- data-quality reports on the lake as loaded -----------------------------
+
+
+def exact_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.exact_event_dedup(read_events(spark, tables_dir))
+
+
+def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_event_report(read_events(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_null_profile(read_events(spark, tables_dir))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_event_report(read_events(spark, tables_dir))
+
+
+def event_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_validation_report(read_events(spark, tables_dir))
+
+
+def brand_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.brand_variants(read_events(spark, tables_dir))
+
+
+def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.product_price_changes(read_events(spark, tables_dir))
+
+
+def product_price_stats_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.product_price_stats_monthly(read_events(spark, tables_dir))
+
+
+def bot_user_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bot_user_detection(read_events(spark, tables_dir))
+
+
+def human_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.human_daily_customers(read_events(spark, tables_dir))
+
+
+def catalog_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.catalog_mismatch_report(read_events(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def discount_depth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.discount_depth_monthly(read_events(spark, tables_dir), read_catalog(spark, tables_dir))
