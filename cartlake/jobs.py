@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import metrics, quality, reports
+from cartlake.plans import journeys, metrics, quality, reports
 from cartlake.sources.tables import read_catalog, read_events
 
 
@@ -219,3 +219,22 @@ def catalog_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_depth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.discount_depth_monthly(read_events(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+# --- successors, paths and gap sessions -----------------------------------
+
+
+def next_event_in_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.next_event_in_session(warehouse_events(spark, tables_dir))
+
+
+def next_event_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.next_event_by_user(warehouse_events(spark, tables_dir))
+
+
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.session_paths(warehouse_events(spark, tables_dir))
+
+
+def inactivity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.inactivity_sessions(read_events(spark, tables_dir))

@@ -128,3 +128,39 @@ def successor_rows(
         )
         .drop("copy", "copies")
     )
+
+
+def running_count_before(
+    keys: DataFrame,
+    part_cols: Sequence[str],
+    order_cols: Sequence[str],
+    bucket: Column,
+    flag: Column,
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col``: how many earlier keys of the partition have ``flag`` set.
+
+    A prefix sum in two levels: a running count inside each (partition,
+    bucket) window, plus the flagged keys of all earlier buckets, summed over
+    the small per-bucket totals table. ``bucket`` must not decrease along
+    the order (nulls first).
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    k = (
+        keys.withColumn("_p", F.struct(*[F.col(c) for c in part_cols]))
+        .withColumn("_b", F.struct(bucket.alias("b")))
+        .withColumn("_f", flag.cast("long"))
+    )
+    before = (Window.unboundedPreceding, -1)
+    inner = Window.partitionBy("_p", "_b").orderBy(*order).rowsBetween(*before)
+    k = k.withColumn("_run", F.coalesce(F.sum("_f").over(inner), F.lit(0)))
+    totals = k.groupBy("_p", "_b").agg(F.sum("_f").alias("_t"))
+    outer = Window.partitionBy("_p").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(*before)
+    offsets = totals.select(
+        "_p", "_b", F.coalesce(F.sum("_t").over(outer), F.lit(0)).alias("_off")
+    )
+    return (
+        k.join(offsets, ["_p", "_b"])
+        .withColumn(out_col, (F.col("_run") + F.col("_off")).cast("long"))
+        .drop("_p", "_b", "_f", "_run", "_off")
+    )

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cartlake import jobs
-from cartlake.plans import quality, reports
+from cartlake.plans import journeys, quality, reports
 from conftest import assert_same_rows, duck
 
 CASES = {
@@ -48,9 +48,13 @@ CASES = {
     "human_daily_customers": (jobs.human_daily_customers, quality.HUMAN_DAILY_CUSTOMERS_SQL),
     "catalog_mismatch_report": (jobs.catalog_mismatch_report, quality.CATALOG_MISMATCH_REPORT_SQL),
     "discount_depth_monthly": (jobs.discount_depth_monthly, quality.DISCOUNT_DEPTH_MONTHLY_SQL),
+    "next_event_in_session": (jobs.next_event_in_session, journeys.NEXT_EVENT_IN_SESSION_SQL),
+    "next_event_by_user": (jobs.next_event_by_user, journeys.NEXT_EVENT_BY_USER_SQL),
+    "session_paths": (jobs.session_paths, journeys.SESSION_PATHS_SQL),
+    "inactivity_sessions": (jobs.inactivity_sessions, journeys.INACTIVITY_SESSIONS_SQL),
 }
 
-ORDERED = {"purchase_revenue_per_visitor"}
+ORDERED = {"purchase_revenue_per_visitor", "session_paths"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
