@@ -8,11 +8,21 @@ them in a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import journeys, metrics, quality, reports
-from cartlake.sources.tables import read_catalog, read_events
+from cartlake.plans import ingest, journeys, metrics, quality, reports
+from cartlake.session import new_work_dir
+from cartlake.sources import lake
+from cartlake.sources.tables import (
+    EVENTS,
+    read_catalog,
+    read_events,
+    read_raw_lines,
+    table_path,
+)
 
 
 def warehouse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,3 +248,65 @@ def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inactivity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.inactivity_sessions(read_events(spark, tables_dir))
+
+
+# --- ingestion: raw lines, lake and warehouse -------------------------------
+
+# Months reloaded by the reload jobs: a mid-year and a year-end month.
+RELOAD_MONTHS = [dt.date(2024, 6, 1), dt.date(2024, 12, 1)]
+
+# Months read by the monthly jobs unless told otherwise.
+DEFAULT_MONTHS = {2023: [11, 12], 2024: [1, 2, 3]}
+
+
+def parse_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_raw_lines(read_raw_lines(spark, tables_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the bad fields of every landed line and write them beside the lake."""
+    work = new_work_dir(spark, "quarantine")
+    path = work + "/quarantine"
+    ingest.quarantine_bad_lines(read_raw_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def raw_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "lake")
+    return ingest.raw_to_lake(
+        spark, read_raw_lines(spark, tables_dir), work + "/lake", None, work + "/quarantine"
+    )
+
+
+def raw_lake_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.raw_lake_reconciliation(read_raw_lines(spark, tables_dir))
+
+
+def redelivered_file_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "upsert")
+    return ingest.apply_deliveries(
+        spark, read_raw_lines(spark, tables_dir), work + "/lake", work + "/quarantine"
+    )
+
+
+def read_selected_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.read_selected_months(spark, table_path(tables_dir, EVENTS), DEFAULT_MONTHS)
+
+
+def lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "warehouse")
+    return ingest.lake_to_warehouse(spark, read_events(spark, tables_dir), work + "/warehouse")
+
+
+def month_reload_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "reload")
+    return ingest.month_reload(
+        spark, read_events(spark, tables_dir), work + "/warehouse", RELOAD_MONTHS, "replace"
+    )
+
+
+def month_reload_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "reload")
+    return ingest.month_reload(
+        spark, read_events(spark, tables_dir), work + "/warehouse", RELOAD_MONTHS, "append"
+    )
