@@ -9,11 +9,12 @@ them in a fresh folder below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import ingest, journeys, metrics, quality, reports
+from cartlake.plans import ingest, journeys, marts, metrics, quality, reports
 from cartlake.session import new_work_dir
 from cartlake.sources import lake
 from cartlake.sources.tables import (
@@ -310,3 +311,10 @@ def month_reload_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.month_reload(
         spark, read_events(spark, tables_dir), work + "/warehouse", RELOAD_MONTHS, "append"
     )
+
+
+def build_marts(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Build staging and the ten outputs in a fresh development namespace."""
+    work = new_work_dir(spark, "marts")
+    ns = namespace or f"cartlake_dev_{uuid.uuid4().hex[:8]}"
+    return marts.build_marts(spark, warehouse_events(spark, tables_dir), ns, work + f"/{ns}.db")

@@ -147,3 +147,23 @@ def replace_month(
     n = read_lake(spark, path).where(F.col("source_month") == F.lit(month)).count()
     record_commit(spark, path, month, loaded_from, n)
     return n
+
+
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, tokens: dict[dt.date, str]) -> None:
+    """Replace several months in one job and record each in the ledger.
+
+    ``tokens`` maps every month being replaced to what it is loaded from.
+    """
+    months = sorted(tokens)
+    if not months:
+        return
+    write_months(select_months(rows, months), path, "replace")
+    counts = {
+        r["source_month"]: r["count"]
+        for r in select_months(read_lake(spark, path), months).groupBy("source_month").count().collect()
+    }
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = spark.createDataFrame(
+        [(m, tokens[m], int(counts.get(m, 0)), now) for m in months], LEDGER_SCHEMA
+    )
+    entries.coalesce(1).write.mode("append").parquet(_join(path, LEDGER_DIR))
