@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import ingest, journeys, marts, metrics, quality, reports
+from cartlake.plans import affinity, ingest, journeys, marts, metrics, quality, reports
 from cartlake.session import new_work_dir
 from cartlake.sources import lake
 from cartlake.sources.tables import (
@@ -318,3 +318,26 @@ def build_marts(spark: SparkSession, tables_dir: str, namespace: str | None = No
     work = new_work_dir(spark, "marts")
     ns = namespace or f"cartlake_dev_{uuid.uuid4().hex[:8]}"
     return marts.build_marts(spark, warehouse_events(spark, tables_dir), ns, work + f"/{ns}.db")
+
+
+# --- products bought or viewed together -------------------------------------
+
+
+def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.also_viewed_products(warehouse_events(spark, tables_dir))
+
+
+def product_copurchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.product_copurchase_components(warehouse_events(spark, tables_dir))
+
+
+def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.product_pagerank(warehouse_events(spark, tables_dir))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.frequent_itemsets(warehouse_events(spark, tables_dir))
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.association_rules(warehouse_events(spark, tables_dir))
