@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import affinity, ingest, journeys, marts, metrics, quality, reports
+from cartlake.plans import affinity, approx, ingest, journeys, marts, metrics, quality, reports
 from cartlake.session import new_work_dir
 from cartlake.sources import lake
 from cartlake.sources.tables import (
@@ -341,3 +341,26 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return affinity.association_rules(warehouse_events(spark, tables_dir))
+
+
+# --- estimates and samples --------------------------------------------------
+
+
+def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_visitors(warehouse_events(spark, tables_dir))
+
+
+def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_users(warehouse_events(spark, tables_dir))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_category(warehouse_events(spark, tables_dir))
+
+
+def sampled_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_sessions(warehouse_events(spark, tables_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(read_events(spark, tables_dir))
