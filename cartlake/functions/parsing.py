@@ -86,3 +86,21 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ok = F.col("error").isNull()
     typed = [F.when(ok, _typed(f, present(f))).alias(f) for f in EVENT_FIELDS]
     return with_error.select(*keep, *typed, "error")
+
+
+def quarantine_fields(lines: DataFrame) -> DataFrame:
+    """One row per (line, failing field) with the raw text; good lines give none.
+
+    Checks the parsed fields and, in addition, that a present event type is
+    one the shop logs exactly (``VIEW`` or `` view`` fail).
+    """
+    checks = [(f, field_failed(f)) for f in CHECKED_FIELDS] + [("event_type", event_type_failed())]
+    failures = F.filter(
+        F.array(*[
+            F.when(bad, F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
+            for name, bad in checks
+        ]),
+        lambda x: x.isNotNull(),
+    )
+    key = ["source_file", "delivered_at", "line_no"]
+    return lines.select(*key, F.explode(failures).alias("f")).select(*key, "f.field", "f.value")

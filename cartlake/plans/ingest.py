@@ -20,13 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.parsing import (
-    CHECKED_FIELDS,
-    event_type_failed,
-    field_failed,
-    parse_lines,
-    source_month_of,
-)
+from cartlake.functions.parsing import parse_lines, quarantine_fields, source_month_of
 from cartlake.operators.cleaning import clean_events
 from cartlake.schema import EVENT_COLUMNS, EVENT_FIELDS
 from cartlake.sources import lake
@@ -98,22 +92,8 @@ FROM parsed
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
-    """One row per (line, failing field) with the raw text, for lines that break the schema.
-
-    Checks the parsed fields and, in addition, that a present event type is
-    one the shop logs exactly (``VIEW`` or `` view`` fail).
-    """
-    checks = [(f, field_failed(f)) for f in CHECKED_FIELDS] + [("event_type", event_type_failed())]
-    failures = F.filter(
-        F.array(*[
-            F.when(bad, F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
-            for name, bad in checks
-        ]),
-        lambda x: x.isNotNull(),
-    )
-    return lines.select(*DELIVERY, "line_no", F.explode(failures).alias("f")).select(
-        *DELIVERY, "line_no", "f.field", "f.value"
-    )
+    """One row per (line, failing field) with the raw text, for lines that break the schema."""
+    return quarantine_fields(lines)
 
 
 QUARANTINE_BAD_LINES_SQL = f"""
