@@ -14,12 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import affinity, approx, ingest, journeys, marts, metrics, quality, reports
+from cartlake.plans import affinity, approx, ingest, journeys, marts, metrics, models, quality, reports
 from cartlake.session import new_work_dir
 from cartlake.sources import lake
 from cartlake.sources.tables import (
     EVENTS,
     read_catalog,
+    read_churn_labels,
     read_events,
     read_raw_lines,
     table_path,
@@ -364,3 +365,30 @@ def sampled_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_hitter_products(read_events(spark, tables_dir))
+
+
+# --- models ---------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores, _ = models.churn_prediction(
+        warehouse_events(spark, tables_dir), read_churn_labels(spark, tables_dir)
+    )
+    return scores
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(warehouse_events(spark, tables_dir))
+
+
+def purchase_propensity_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores, _ = models.purchase_propensity_session(warehouse_events(spark, tables_dir))
+    return scores
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(warehouse_events(spark, tables_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_demand_forecast(warehouse_events(spark, tables_dir))

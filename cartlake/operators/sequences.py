@@ -164,3 +164,39 @@ def running_count_before(
         .withColumn(out_col, (F.col("_run") + F.col("_off")).cast("long"))
         .drop("_p", "_b", "_f", "_run", "_off")
     )
+
+
+def prefix_sums_before(
+    keys: DataFrame,
+    part_cols: Sequence[str],
+    order_cols: Sequence[str],
+    bucket: Column,
+    values: dict[str, Column],
+) -> DataFrame:
+    """Add, for each ``out: value`` pair, the sum of ``value`` over earlier keys of the partition.
+
+    Same two-level split as ``running_count_before``; with one key per
+    distinct order value, "earlier" means strictly earlier.
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    k = keys.withColumn("_p", F.struct(*[F.col(c) for c in part_cols])).withColumn(
+        "_b", F.struct(bucket.alias("b"))
+    )
+    before = (Window.unboundedPreceding, -1)
+    inner = Window.partitionBy("_p", "_b").orderBy(*order).rowsBetween(*before)
+    outer = Window.partitionBy("_p").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(*before)
+    names = list(values)
+    for n in names:
+        k = k.withColumn(f"_v_{n}", values[n]).withColumn(
+            f"_r_{n}", F.coalesce(F.sum(f"_v_{n}").over(inner), F.lit(0))
+        )
+    totals = k.groupBy("_p", "_b").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    offsets = totals.select(
+        "_p", "_b",
+        *[F.coalesce(F.sum(f"_t_{n}").over(outer), F.lit(0)).alias(f"_o_{n}") for n in names],
+    )
+    out = k.join(offsets, ["_p", "_b"])
+    for n in names:
+        out = out.withColumn(n, F.col(f"_r_{n}") + F.col(f"_o_{n}"))
+    drop = ["_p", "_b"] + [f"_{x}_{n}" for n in names for x in "vro"]
+    return out.drop(*drop)
