@@ -35,7 +35,8 @@ def present(field: str) -> Column:
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def _typed(field: str, text: Column) -> Column:
+def typed_field(field: str, text: Column) -> Column:
+    """The typed value of a present field's text, or null when it does not parse."""
     if field == "event_time":
         body = F.regexp_extract(text, r"^(.{19}) UTC$", 1)
         return F.when(
@@ -52,7 +53,7 @@ def _typed(field: str, text: Column) -> Column:
 def field_failed(field: str) -> Column:
     """True when the field holds a value that does not parse."""
     text = present(field)
-    return text.isNotNull() & _typed(field, text).isNull()
+    return text.isNotNull() & typed_field(field, text).isNull()
 
 
 def event_type_failed() -> Column:
@@ -84,7 +85,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = ["source_file", "delivered_at", "line_no"] if keep is None else keep
     with_error = lines.withColumn("error", first_error())
     ok = F.col("error").isNull()
-    typed = [F.when(ok, _typed(f, present(f))).alias(f) for f in EVENT_FIELDS]
+    typed = [F.when(ok, typed_field(f, present(f))).alias(f) for f in EVENT_FIELDS]
     return with_error.select(*keep, *typed, "error")
 
 

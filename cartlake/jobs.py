@@ -14,7 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import affinity, approx, ingest, journeys, marts, metrics, models, quality, reports
+from cartlake.plans import (
+    affinity,
+    approx,
+    ingest,
+    journeys,
+    marts,
+    metrics,
+    models,
+    primitives,
+    quality,
+    reports,
+)
 from cartlake.session import new_work_dir
 from cartlake.sources import lake
 from cartlake.sources.tables import (
@@ -392,3 +403,155 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.daily_demand_forecast(warehouse_events(spark, tables_dir))
+
+
+# --- building blocks -------------------------------------------------------------
+
+
+def _table_name(purpose: str) -> str:
+    return f"cartlake_{purpose}_{uuid.uuid4().hex[:10]}"
+
+
+def _catalog_location(spark: SparkSession, purpose: str) -> str:
+    """A fresh database with its files below the shared folder; returns its name."""
+    db = _table_name(purpose)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{new_work_dir(spark, purpose)}/{db}.db'")
+    return db
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.project_columns(warehouse_events(spark, tables_dir))
+
+
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_equals(warehouse_events(spark, tables_dir))
+
+
+def filter_is_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_is_null(warehouse_events(spark, tables_dir))
+
+
+def derived_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.derived_table(warehouse_events(spark, tables_dir))
+
+
+def join_inner_equi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_inner_equi(warehouse_events(spark, tables_dir))
+
+
+def agg_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_count_rows(warehouse_events(spark, tables_dir))
+
+
+def agg_count_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_count_non_null(warehouse_events(spark, tables_dir))
+
+
+def agg_count_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_count_distinct(warehouse_events(spark, tables_dir))
+
+
+def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_sum(warehouse_events(spark, tables_dir))
+
+
+def agg_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_min(warehouse_events(spark, tables_dir))
+
+
+def agg_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_distinct_rows(warehouse_events(spark, tables_dir))
+
+
+def agg_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_multi_key(warehouse_events(spark, tables_dir))
+
+
+def window_next_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.window_next_event_time(warehouse_events(spark, tables_dir))
+
+
+def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.sort_rows(warehouse_events(spark, tables_dir))
+
+
+def cast_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.cast_to_date(warehouse_events(spark, tables_dir))
+
+
+def format_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.format_month(warehouse_events(spark, tables_dir))
+
+
+def format_month_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.format_month_day(warehouse_events(spark, tables_dir))
+
+
+def format_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.format_hour(warehouse_events(spark, tables_dir))
+
+
+def rounded_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.rounded_ratio_by_day(warehouse_events(spark, tables_dir))
+
+
+def drop_null_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.drop_null_sessions(read_events(spark, tables_dir))
+
+
+def fill_missing_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.fill_missing_brand(read_events(spark, tables_dir))
+
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.parse_event_time(read_raw_lines(spark, tables_dir))
+
+
+def union_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.union_months(spark, table_path(tables_dir, EVENTS))
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_events(spark, tables_dir)
+
+
+def sink_parquet_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "append") + "/events"
+    return primitives.sink_parquet_append(spark, warehouse_events(spark, tables_dir), path)
+
+
+def sink_lake_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "lake-month") + "/lake"
+    return primitives.sink_lake_month(spark, read_events(spark, tables_dir), path)
+
+
+def sink_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _catalog_location(spark, "append")
+    return primitives.sink_table_append(spark, warehouse_events(spark, tables_dir), f"{db}.events")
+
+
+def sink_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _catalog_location(spark, "replace")
+    return primitives.sink_table_replace(spark, warehouse_events(spark, tables_dir), f"{db}.events")
+
+
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _catalog_location(spark, "scan")
+    warehouse_events(spark, tables_dir).write.saveAsTable(f"{db}.events")
+    return spark.table(f"{db}.events")
+
+
+def sink_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _catalog_location(spark, "view")
+    warehouse_events(spark, tables_dir).write.saveAsTable(f"{db}.events")
+    return primitives.sink_view(spark, f"{db}.events", f"{db}.monthly_active_users")
+
+
+def sink_month_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "by-month") + "/staging"
+    return primitives.sink_month_partitioned(spark, warehouse_events(spark, tables_dir), path)
+
+
+def sink_user_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _catalog_location(spark, "clustered")
+    return primitives.sink_user_clustered(spark, warehouse_events(spark, tables_dir), f"{db}.events")
