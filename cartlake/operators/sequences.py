@@ -75,34 +75,21 @@ def with_next_key(
 def expand_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame:
     """Repeat each row ``copies`` times, adding ``copy`` numbered from 1.
 
-    Ordinary rows expand in place. A row with more than ``EXPAND_CHUNK``
-    copies is first cut into chunks that are spread across tasks, so one
-    large group of repeats never lands in a single task.
+    Rows are first cut into chunks of at most ``EXPAND_CHUNK`` copies and the
+    chunks are spread over tasks by a hash of the row and chunk number, so a
+    pile of millions of identical rows is rebuilt by many tasks, and no task
+    ever holds more than one chunk's numbers at a time.
     """
     c = F.col(copies_col)
-    small = df.where(c <= EXPAND_CHUNK).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1).cast("long"), c))
-    )
     chunk = F.lit(EXPAND_CHUNK).cast("long")
-    large = (
-        df.where(c > EXPAND_CHUNK)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", c - 1, chunk))),
-        )
-        .repartition("_chunk")
-        .withColumn(
-            "copy",
-            F.explode(
-                F.sequence(
-                    F.col("_chunk") * chunk + 1,
-                    F.least((F.col("_chunk") + 1) * chunk, c),
-                )
-            ),
-        )
-        .drop("_chunk")
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", c - 1, chunk)))
     )
-    return small.unionByName(large)
+    spread = chunks.repartition(F.xxhash64(*[F.col(x) for x in chunks.columns]))
+    return spread.withColumn(
+        "copy",
+        F.explode(F.sequence(F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, c))),
+    ).drop("_chunk")
 
 
 def successor_rows(
