@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.columns import (
-    count_type,
     day_of,
     hour_label,
     is_type,
@@ -40,8 +39,8 @@ from cartlake.session import prepare
 VERSION = "v"
 
 # Events can arrive up to about two months behind the newest event seen;
-# hours stay open for three months so none is dropped as late.
-HOURLY_LATENESS = "93 days"
+# hours and sessions stay open for three months so none is dropped as late.
+ALLOWED_LATENESS = "93 days"
 
 
 # --- sources ----------------------------------------------------------------------
@@ -176,7 +175,7 @@ def hourly_event_counts(events: DataFrame, out: str, checkpoint: str) -> None:
     agg = (
         clean_events(events)
         .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", HOURLY_LATENESS)
+        .withWatermark("event_time", ALLOWED_LATENESS)
         .groupBy(F.window("event_time", "1 hour"), "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("window.start").alias("window_start"), "event_type", "events")
@@ -184,26 +183,91 @@ def hourly_event_counts(events: DataFrame, out: str, checkpoint: str) -> None:
     run_until_caught_up(agg, checkpoint, "update", upsert_sink(out, ["window_start", "event_type"]))
 
 
-def session_summary(events: DataFrame, out: str, checkpoint: str) -> None:
+SESSION_STATE_SCHEMA = (
+    "user_id long, users array<long>, session_start timestamp, session_end timestamp, "
+    "events long, views long, carts long, removes long, purchases long, "
+    "units long, products array<long>"
+)
+SESSION_ROW_SCHEMA = "user_session string, " + SESSION_STATE_SCHEMA.replace(
+    "users array<long>", "_users array<long>").replace("units long", "_units long").replace(
+    "products array<long>", "_products array<long>")
+
+
+def _session_updater(quiet_ms: int):
+    """Per-session state update for ``applyInPandasWithState`` (shipped by value)."""
+    counted = {"view": "views", "cart": "carts", "remove_from_cart": "removes", "purchase": "purchases"}
+
+    def update(key, batches, state):
+        import pandas as pd
+
+        (session,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            (uid, users, start, end, events, views, carts, removes, purchases, units, products) = state.get
+            users, products = set(users or []), set(products or [])
+        else:
+            uid, users, start, end = None, set(), None, None
+            events = views = carts = removes = purchases = units = 0
+            products = set()
+        got_units = False if not state.exists else units is not None
+        units = units or 0
+        counts = {"views": views, "carts": carts, "removes": removes, "purchases": purchases}
+        for pdf in batches:
+            events += len(pdf)
+            ids = pdf["user_id"].dropna().astype("int64")
+            users.update(int(x) for x in ids)
+            if len(ids):
+                uid = int(ids.min()) if uid is None else min(uid, int(ids.min()))
+            times = pd.to_datetime(pdf["event_time"]).dropna()
+            if len(times):
+                lo, hi = times.min(), times.max()
+                start = lo if start is None else min(start, lo)
+                end = hi if end is None else max(end, hi)
+            for t, col in counted.items():
+                counts[col] += int((pdf["event_type"] == t).sum())
+            bought = pdf[(pdf["event_type"] == "purchase") & pdf["price_units"].notna()]
+            if len(bought):
+                units += int(bought["price_units"].astype("int64").sum())
+                got_units = True
+            products.update(int(x) for x in pdf["product_id"].dropna().astype("int64"))
+        row = (uid, sorted(users), start, end, events, counts["views"], counts["carts"],
+               counts["removes"], counts["purchases"], units if got_units else None, sorted(products))
+        state.update(row)
+        if end is not None:
+            state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000) + quiet_ms)
+        yield pd.DataFrame([(session, *row)], columns=[
+            "user_session", "user_id", "_users", "session_start", "session_end", "events", "views",
+            "carts", "removes", "purchases", "_units", "_products"])
+
+    return update
+
+
+def session_summary(
+    events: DataFrame, out: str, checkpoint: str, quiet_minutes: int = 30
+) -> None:
     """Per-session summaries; a late row updates its session's row.
 
-    Distinct users and products are kept as sets in the state (a session
+    Each session's partial summary lives in the stream's state and its row
+    is upserted whenever new rows arrive. Once the event-time watermark
+    (newest event time minus the allowed lateness) passes the session's
+    last event plus ``quiet_minutes``, the session is closed and its state
+    released. Distinct users and products are kept as sets (a session
     touches at most the catalog) and counted when read.
     """
-    agg = clean_events(events).groupBy("user_session").agg(
-        F.min("user_id").alias("user_id"),
-        F.collect_set("user_id").alias("_users"),
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        count_type("view").alias("views"),
-        count_type("cart").alias("carts"),
-        count_type("remove_from_cart").alias("removes"),
-        count_type("purchase").alias("purchases"),
-        F.sum(F.when(is_type("purchase"), price_units())).alias("_units"),
-        F.collect_set("product_id").alias("_products"),
+    rows = clean_events(events).select(
+        "user_session", "user_id", "event_time", "event_type", "product_id",
+        price_units().alias("price_units"),
+    ).withWatermark("event_time", ALLOWED_LATENESS)
+    summaries = rows.groupBy("user_session").applyInPandasWithState(
+        _session_updater(quiet_minutes * 60_000),
+        outputStructType=SESSION_ROW_SCHEMA,
+        stateStructType=SESSION_STATE_SCHEMA,
+        outputMode="update",
+        timeoutConf="EventTimeTimeout",
     )
-    run_until_caught_up(agg, checkpoint, "update", upsert_sink(out, ["user_session"]))
+    run_until_caught_up(summaries, checkpoint, "update", upsert_sink(out, ["user_session"]))
 
 
 def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
