@@ -38,6 +38,11 @@ from cartlake.session import prepare
 
 VERSION = "v"
 
+# State of large streams (every distinct event, every open session) belongs on
+# disk, not on the executors' heap.
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
 # Events can arrive up to about two months behind the newest event seen;
 # hours and sessions stay open for three months so none is dropped as late.
 ALLOWED_LATENESS = "93 days"
@@ -46,9 +51,19 @@ ALLOWED_LATENESS = "93 days"
 # --- sources ----------------------------------------------------------------------
 
 
+def prepare_streams(spark: SparkSession) -> None:
+    """UTC session settings, and the disk-backed state store unless one was chosen.
+
+    A restarted query keeps the state store recorded in its checkpoint.
+    """
+    prepare(spark)
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
+        spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+
+
 def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Lake rows landing as Parquet files, oldest file first."""
-    prepare(spark)
+    prepare_streams(spark)
     return (
         spark.readStream.schema(EVENT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -58,7 +73,7 @@ def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 def raw_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Delivered archive lines landing as Parquet files, oldest file first."""
-    prepare(spark)
+    prepare_streams(spark)
     return (
         spark.readStream.schema(RAW_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
