@@ -279,7 +279,7 @@ def discount_depth_monthly(events: DataFrame, catalog: DataFrame) -> DataFrame:
         units_to_amount("_paid").alias("paid"),
         units_to_amount("_listed").alias("listed"),
         F.when(F.col("_listed") == 0, F.lit(None).cast("double"))
-        .otherwise(F.lit(1.0) - F.col("_paid").cast("double") / F.col("_listed").cast("double"))
+        .otherwise(F.lit(1.0) - units_to_amount("_paid") / units_to_amount("_listed"))
         .alias("discount_share"),
     )
 
@@ -353,7 +353,8 @@ def product_price_stats_monthly(events: DataFrame) -> DataFrame:
 PRODUCT_PRICE_STATS_MONTHLY_SQL = """
 SELECT product_id, CAST(date_trunc('month', timezone('UTC', event_time)) AS DATE) AS month,
   count(*) AS observations, min(price) AS min_price, max(price) AS max_price,
-  avg(price) AS avg_price, count(DISTINCT price) AS distinct_prices
+  CAST(sum(CAST(price AS DECIMAL(18,4))) * 10000 AS DOUBLE) / count(*) / 10000 AS avg_price,
+  count(DISTINCT price) AS distinct_prices
 FROM shop_events
 WHERE product_id IS NOT NULL AND event_time IS NOT NULL AND price IS NOT NULL
 GROUP BY 1, 2
