@@ -110,8 +110,8 @@ def brand_key(brand: str | Column = "brand") -> Column:
 
 
 def is_type(event_type: str) -> Column:
-    """Rows whose event_type is exactly the given type."""
-    return F.col("event_type") == F.lit(event_type)
+    """Rows whose event_type is exactly the given type (a missing type is no type)."""
+    return F.col("event_type").eqNullSafe(F.lit(event_type))
 
 
 def count_type(event_type: str) -> Column:

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from cartlake.session import shared_dir
 
+# Score tables up to this many vertices (a few tens of megabytes) are
+# broadcast to the edge partitions each round; larger ones are joined by
+# a shuffle.
+BROADCAST_VERTICES = 2_000_000
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, self-loops removed."""
@@ -64,14 +69,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 def pagerank(
     weighted_edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_rounds: int = 500,
+    tol: float = 1e-8,
+    max_rounds: int = 1000,
+    rounds_per_job: int = 10,
 ) -> DataFrame:
     """Weighted PageRank over undirected weighted edges ``(src, dst, w)``.
 
     r(a) = (1 - damping) / N + damping * sum_b r(b) * w(a, b) / W(b), where
-    W(b) is b's total edge weight; scores sum to 1. Iterates until no score
-    moves by more than ``tol`` relative to itself, checked every round.
+    W(b) is b's total edge weight; scores sum to 1. Every vertex has an edge,
+    so every vertex receives a share each round and no mass is lost.
+
+    ``rounds_per_job`` rounds are chained lazily into one job; its result is
+    checkpointed and the run stops once no score moved by more than ``tol``
+    relative to itself in the block's last round (the remaining error is then
+    below ``tol * damping / (1 - damping)``).
     """
     spark = weighted_edges.sparkSession
     shared_dir(spark)
@@ -82,20 +93,32 @@ def pagerank(
     links = both.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("total_w")).alias("share")
     ).repartition("src").checkpoint()
-    n = out_w.count()
+    totals = out_w.agg(F.count(F.lit(1)), F.sum("total_w")).first()
+    n, weight = totals[0], totals[1]
     base = (1.0 - damping) / n
-    ranks = out_w.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("r")).checkpoint()
-    for _ in range(max_rounds):
-        flow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("r") * F.col("share")).alias("inflow")
-        )
-        new = ranks.select("node").join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r")
-        ).checkpoint()
-        moved = new.join(ranks.withColumnRenamed("r", "old"), "node").agg(
-            F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))
-        ).first()[0]
-        ranks = new
+    # Start from the weighted degree share: the exact scores of an undirected
+    # graph without teleport, so usually close to the answer.
+    ranks = out_w.select(
+        F.col("src").alias("node"), (F.col("total_w") / F.lit(weight)).alias("r")
+    ).checkpoint()
+
+    small = n <= BROADCAST_VERTICES
+
+    def step(prev: DataFrame) -> DataFrame:
+        scores = prev.withColumnRenamed("node", "src")
+        return links.join(F.broadcast(scores) if small else scores, "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("share"))).alias("r"))
+
+    done = 0
+    while done < max_rounds:
+        prev = ranks
+        for _ in range(rounds_per_job - 1):
+            prev = step(prev)
+        block = step(prev).join(prev.withColumnRenamed("r", "old"), "node").checkpoint()
+        done += rounds_per_job
+        moved = block.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
+        ranks = block.select("node", "r")
         if moved is not None and moved <= tol:
             break
     total = ranks.agg(F.sum("r")).first()[0]
