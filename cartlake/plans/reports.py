@@ -711,18 +711,23 @@ GROUP BY 1, 2, 3
 def rolling_active_users(e: DataFrame) -> DataFrame:
     """Daily, 7-day and 28-day distinct users for every day with activity.
 
-    Each distinct (user, day) is spread over the 28 days whose window holds
-    it; the smallest distance per (day, user) then says which windows count
-    the user, so no distinct aggregate over a sliding frame is needed.
+    A user's window counts for day D come from their latest active day on or
+    before D. So each active day d covers the days from d up to the day
+    before the user's next active day, at most 28 of them, and every
+    (user, day) pair is produced exactly once: no distinct count over a
+    sliding frame and no deduplication. The window that finds the next
+    active day runs over distinct (user, day) rows, at most one per calendar
+    day per user, however active the user is.
     """
     ud = _user_timed(e).select("user_id", day_of().alias("d")).distinct()
     days = ud.select(F.col("d").alias("day")).distinct()
-    spread = ud.select(
-        "user_id", "d", F.explode(F.sequence(F.lit(0), F.lit(27))).alias("lag")
-    ).select("user_id", "lag", F.date_add("d", F.col("lag")).alias("day"))
-    spread = spread.join(days, "day", "left_semi")
-    nearest = spread.groupBy("day", "user_id").agg(F.min("lag").alias("lag"))
-    out = nearest.groupBy("day").agg(
+    ud = ud.withColumn("next_d", F.lead("d").over(Window.partitionBy("user_id").orderBy("d")))
+    span = F.least(F.lit(27), F.coalesce(F.datediff("next_d", "d") - 1, F.lit(27)))
+    covered = ud.select("d", F.explode(F.sequence(F.lit(0), span)).alias("lag")).select(
+        "lag", F.date_add("d", F.col("lag")).alias("day")
+    )
+    covered = covered.join(days, "day", "left_semi")
+    out = covered.groupBy("day").agg(
         F.count_if(F.col("lag") == 0).alias("dau"),
         F.count_if(F.col("lag") < 7).alias("wau"),
         F.count(F.lit(1)).alias("mau"),
