@@ -44,13 +44,16 @@ def with_next_key(
     order_cols: Sequence[str],
     bucket: Column,
     next_col: str = "next",
+    keep_split: bool = False,
 ) -> DataFrame:
     """Add ``next_col``: the struct of ``order_cols`` of the following key.
 
     ``keys`` must hold distinct (part_cols + order_cols) rows. Order is
     ascending with nulls first on every order column. ``bucket`` must not
     decrease along that order within a partition (nulls first). The column is
-    null for the last key of a partition.
+    null for the last key of a partition. With ``keep_split`` the split
+    columns ``_p`` and ``_b`` stay, so a following step over the same split
+    (``running_count_before``) reuses the partitioning without a shuffle.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     key = F.struct(*[F.col(c) for c in order_cols])
@@ -65,11 +68,12 @@ def with_next_key(
     links = heads.select(
         "_p", "_b", F.lead("_head").over(across).alias("_next_head")
     )
-    return (
+    out = (
         k.join(links, ["_p", "_b"], "left")
         .withColumn(next_col, F.coalesce("_next", "_next_head"))
-        .drop("_p", "_b", "_next", "_next_head")
+        .drop("_next", "_next_head")
     )
+    return out if keep_split else out.drop("_p", "_b")
 
 
 def expand_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame:
@@ -130,14 +134,16 @@ def running_count_before(
     A prefix sum in two levels: a running count inside each (partition,
     bucket) window, plus the flagged keys of all earlier buckets, summed over
     the small per-bucket totals table. ``bucket`` must not decrease along
-    the order (nulls first).
+    the order (nulls first). Split columns ``_p``/``_b`` already present
+    (from ``with_next_key(..., keep_split=True)``) are reused.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    k = (
-        keys.withColumn("_p", F.struct(*[F.col(c) for c in part_cols]))
-        .withColumn("_b", F.struct(bucket.alias("b")))
-        .withColumn("_f", flag.cast("long"))
-    )
+    k = keys
+    if "_p" not in k.columns or "_b" not in k.columns:
+        k = k.withColumn("_p", F.struct(*[F.col(c) for c in part_cols])).withColumn(
+            "_b", F.struct(bucket.alias("b"))
+        )
+    k = k.withColumn("_f", flag.cast("long"))
     before = (Window.unboundedPreceding, -1)
     inner = Window.partitionBy("_p", "_b").orderBy(*order).rowsBetween(*before)
     k = k.withColumn("_run", F.coalesce(F.sum("_f").over(inner), F.lit(0)))

@@ -120,7 +120,7 @@ def inactivity_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     keys = collapse_copies(rows, ["user_id", "event_time", "user_session"])
     order = ["event_time", "user_session"]
-    linked = with_next_key(keys, ["user_id"], order, hour_bucket())
+    linked = with_next_key(keys, ["user_id"], order, hour_bucket(), keep_split=True)
     ends = F.col("next").isNull() | (
         seconds_between("event_time", F.col("next.event_time")) > gap_seconds
     )
