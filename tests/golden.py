@@ -66,4 +66,12 @@ GOLDEN_EXPECTED = {
         (D(2020, 11, 1), 2, 2.01, 1.01),
     ],
     "top10_products_by_affinity": [(20, 10, 2), (30, 10, 1), (30, 20, 1)],
+    "true_bounce_rate": [
+        (D(2019, 10, 31), 1, 0, 0.0), (D(2019, 11, 1), 2, 1, 0.5), (D(2020, 11, 1), 2, 2, 1.0),
+    ],
+    "purchase_revenue_per_visitor": [
+        (D(2019, 10, 31), 1, 0.0, 0.0),
+        (D(2019, 11, 1), 2, 18.75, 9.38),
+        (D(2020, 11, 1), 2, 1.01, 0.51),
+    ],
 }

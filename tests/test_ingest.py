@@ -71,6 +71,8 @@ def test_parse_rules_on_made_up_lines(spark):
         ("2025-Jan.csv.zip", dt.datetime(2025, 2, 1), 4, "2025-02-30 10:00:00 UTC", "VIEW", "1", "1", "", "", "1", "7", "s"),
         ("2025-Jan.csv.zip", dt.datetime(2025, 2, 1), 5, "", "cart", "1.5", "x", "", "", "abc", "7", "NaN"),
         ("2025-Jan.csv.zip", dt.datetime(2025, 2, 1), 6, "null", "purchase", "2", "3", "a.b", "Brand ", "-0.5", "8", "s2"),
+        ("2025-Jan.csv.zip", dt.datetime(2025, 2, 1), 7, "2025-01-03 00:00:00 UTC", "view", "5", "1488730138275553389", "", "", "NaN", "9", "s3"),
+        ("2025-Jan.csv.zip", dt.datetime(2025, 2, 1), 8, "2025-01-03 00:00:01 UTC", "view", "5", "", "", "", "", "9", "s3"),
     ]
     df = spark.createDataFrame(rows, RAW_LINE_SCHEMA)
     out = {r["line_no"]: r for r in ingest.parse_raw_lines(df).collect()}
@@ -80,6 +82,8 @@ def test_parse_rules_on_made_up_lines(spark):
     assert out[4]["error"] == "event_time"
     assert out[5]["error"] == "product_id"
     assert out[6]["error"] is None and out[6]["price"] == -0.5 and out[6]["brand"] == "Brand "
+    assert out[7]["error"] is None and out[7]["category_id"] == 1488730138275553389 and out[7]["price"] is None
+    assert out[8]["error"] is None and out[8]["category_id"] is None
     q = ingest.quarantine_bad_lines(df).collect()
     got = sorted((r["line_no"], r["field"], r["value"]) for r in q)
     assert got == [

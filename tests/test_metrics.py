@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake import jobs
 from cartlake.operators.cleaning import clean_events
-from cartlake.plans import metrics
+from cartlake.plans import metrics, reports
 from conftest import assert_same_rows, duck, normalized
 from golden import GOLDEN_EXPECTED, golden_events
 
@@ -27,12 +27,17 @@ REPORTS = {
     "product_pair_counts": (metrics.product_pairs, metrics.PRODUCT_PAIR_COUNTS_SQL),
 }
 
-ORDERED = {"event_types", "revenue_per_visitor", "top10_products_by_affinity"}
+ORDERED = {"event_types", "revenue_per_visitor", "top10_products_by_affinity", "purchase_revenue_per_visitor"}
+
+GOLDEN_ONLY = {
+    "true_bounce_rate": reports.true_bounce_rate,
+    "purchase_revenue_per_visitor": reports.purchase_revenue_per_visitor,
+}
 
 
 @pytest.mark.parametrize("name", sorted(GOLDEN_EXPECTED))
 def test_golden(spark, name):
-    fn = REPORTS[name][0]
+    fn = REPORTS[name][0] if name in REPORTS else GOLDEN_ONLY[name]
     out = fn(clean_events(golden_events(spark)))
     got = [tuple(r) for r in out.collect()]
     if name in ORDERED:

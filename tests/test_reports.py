@@ -63,3 +63,16 @@ def test_against_reference_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables), duck(tables, sql), ordered=name in ORDERED)
+
+
+def test_blocking_rule_stops_the_run(spark, sf01):
+    from cartlake.sources.tables import read_events
+
+    events = read_events(spark, sf01)
+    with pytest.raises(quality.ValidationError):
+        quality.event_validation_report(events, blocking=["null_user_session"])
+    clean = events.where("user_session IS NOT NULL")
+    report = quality.event_validation_report(clean, blocking=["null_user_session"])
+    assert report.count() == len(quality.VALIDATION_RULES)
+    with pytest.raises(ValueError):
+        quality.event_validation_report(events, blocking=["no_such_rule"])
