@@ -7,10 +7,12 @@ scheduler can run it as often as files arrive. A stopped or crashed run is
 simply started again with the same checkpoint; nothing is lost or counted
 twice.
 
-Results go to versioned tables: micro-batch ``n`` writes version ``v=n`` in
-full (overwriting that version if the batch is replayed), and readers take
-the newest version. Upserting jobs build version ``n`` from version ``n-1``
-plus the batch's changed keys.
+Small complete results (hours of the day, days, months) go to versioned
+tables: micro-batch ``n`` writes version ``v=n`` in full (overwriting that
+version if the batch is replayed), and readers take the newest version.
+Results that grow with the data (hourly counts, session summaries) go to
+change logs: batch ``n`` writes only the rows it changed, and readers take
+the newest row of each key.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,14 +86,12 @@ def raw_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 # --- versioned sinks -----------------------------------------------------------------
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table (optionally older than ``before``)."""
+def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a versioned table."""
     try:
         all_versions = spark.read.parquet(path)
     except AnalysisException:
         return None
-    if before is not None:
-        all_versions = all_versions.where(F.col(VERSION) < before)
     newest = all_versions.agg(F.max(VERSION)).first()[0]
     if newest is None:
         return None
@@ -111,21 +111,33 @@ def replace_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def upsert_sink(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """For update-mode results: rows replace earlier rows with the same keys."""
+CHANGE_BATCH = "batch"
+
+
+def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """For update-mode results: each batch appends only its changed rows.
+
+    Batch ``n`` writes folder ``batch=n`` (overwritten if the batch is
+    replayed), so a batch costs the rows it changed, not the whole table.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(batch.sparkSession, path, before=batch_id)
-        if prev is None:
-            merged = batch
-        else:
-            cond = [prev[k].eqNullSafe(batch[k]) for k in keys]
-            merged = prev.join(batch, cond, "left_anti").unionByName(batch)
-        _write_version(merged, path, batch_id)
+        batch.write.mode("overwrite").parquet(f"{path}/{CHANGE_BATCH}={batch_id}")
 
     return write
 
 
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current table of a change log: the newest row of every key."""
+    log = spark.read.parquet(path)
+    newest = Window.partitionBy(*keys).orderBy(F.desc(CHANGE_BATCH))
+    return (
+        log.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .drop("_rank", CHANGE_BATCH)
+    )
+
+
 def run_until_caught_up(
     df: DataFrame,
     checkpoint: str,
@@ -195,7 +207,13 @@ def hourly_event_counts(events: DataFrame, out: str, checkpoint: str) -> None:
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("window.start").alias("window_start"), "event_type", "events")
     )
-    run_until_caught_up(agg, checkpoint, "update", upsert_sink(out, ["window_start", "event_type"]))
+    run_until_caught_up(agg, checkpoint, "update", changelog_sink(out))
+
+
+def read_hourly_event_counts(spark: SparkSession, out: str) -> DataFrame:
+    return read_changelog(spark, out, ["window_start", "event_type"]).select(
+        "window_start", "event_type", "events"
+    )
 
 
 SESSION_STATE_SCHEMA = (
@@ -282,11 +300,11 @@ def session_summary(
         outputMode="update",
         timeoutConf="EventTimeTimeout",
     )
-    run_until_caught_up(summaries, checkpoint, "update", upsert_sink(out, ["user_session"]))
+    run_until_caught_up(summaries, checkpoint, "update", changelog_sink(out))
 
 
 def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = latest_version(spark, out)
+    s = read_changelog(spark, out, ["user_session"])
     return s.select(
         "user_session", "user_id", F.size("_users").cast("long").alias("users"),
         "session_start", "session_end",

@@ -63,7 +63,7 @@ def test_hourly_counts_with_restart(spark, landed):
     inc.hourly_event_counts(inc.event_stream(spark, landing, 8), out, ckpt)
     _land_months(events, landing, months[3:])
     inc.hourly_event_counts(inc.event_stream(spark, landing, 8), out, ckpt)
-    got = inc.latest_version(spark, out)
+    got = inc.read_hourly_event_counts(spark, out)
     e = jobs.warehouse_events(spark, work + "/tables").where(F.col("event_time").isNotNull())
     want = e.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"))
