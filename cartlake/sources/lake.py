@@ -139,11 +139,16 @@ def replace_month(
     """Replace one month of a lake folder with ``rows`` and record the commit.
 
     Returns the month's row count, read back from the committed files (a
-    Parquet metadata count, so the rows are not computed twice). A delivery
-    with no usable rows leaves the month as it was; the ledger still records
-    it with its count.
+    Parquet metadata count, so the rows are not computed twice). When the
+    new content has no rows, the month's partition is overwritten with an
+    empty file, so the month still equals what was last loaded.
     """
-    write_months(rows.where(F.col("source_month") == F.lit(month)), path, "replace")
+    month_rows = rows.where(F.col("source_month") == F.lit(month))
+    if month_rows.limit(1).count():
+        write_months(month_rows, path, "replace")
+    else:
+        empty = spark.createDataFrame([], EVENT_SCHEMA).drop("source_month")
+        empty.write.mode("overwrite").parquet(_join(path, f"source_month={month.isoformat()}"))
     n = read_lake(spark, path).where(F.col("source_month") == F.lit(month)).count()
     record_commit(spark, path, month, loaded_from, n)
     return n

@@ -94,3 +94,18 @@ def test_parse_rules_on_made_up_lines(spark):
         (5, "price", "abc"),
         (5, "product_id", "1.5"),
     ]
+
+
+def test_redelivery_with_no_good_lines_empties_its_month(spark):
+    # Made-up deliveries: a good first delivery, then a redelivery of the same
+    # file whose only line has a malformed time.
+    good = ("2025-Mar.csv.zip", dt.datetime(2025, 4, 1), 2, "2025-03-02 10:00:00 UTC", "view",
+            "1", "1", "", "", "1.00", "7", "s")
+    bad = ("2025-Mar.csv.zip", dt.datetime(2025, 4, 2), 2, "garbage", "view",
+           "1", "1", "", "", "1.00", "7", "s")
+    lines = spark.createDataFrame([good, bad], RAW_LINE_SCHEMA)
+    path = new_work_dir(spark, "test-empty-month") + "/lake"
+    ledger = ingest.apply_deliveries(spark, lines, path)
+    assert lake.read_lake(spark, path).count() == 0
+    assert {r["delivered_at"]: r["superseded"] for r in ledger.collect()} == {
+        dt.datetime(2025, 4, 1): True, dt.datetime(2025, 4, 2): False}
