@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.packing import slices
 from cartlake.llm.tables import join_to_large, read, saved, text_key
 from cartlake.llm.words import mix, ngram_hashes, owners, words
 from cartlake.operators.graph import connected_components
@@ -105,7 +106,7 @@ def least_matches() -> dict[int, int]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in _slices(batch):
+        for part in slices(batch):
             sets, offsets = shingle_sets(part.column("text"))
             signature, sizes = signatures(sets, offsets), np.diff(offsets)
             sums = np.concatenate([[0], np.cumsum(mix(sets), dtype=np.uint64)]).astype(np.uint64)
@@ -125,22 +126,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that texts of one slice have about ``most_bytes``; a longer text is a slice of its own."""
-    if not batch.num_rows:
-        return
-    import pyarrow.compute as pc
-
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // most_bytes
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
-        yield batch.slice(a, b - a)
-
-
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in _slices(batch):
+        for part in slices(batch):
             sets, offsets = shingle_sets(part.column("text"))
             signature = signatures(sets, offsets)
             yield pa.RecordBatch.from_arrays(

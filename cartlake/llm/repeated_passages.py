@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.llm.packing import pack, runs, unpack
 from cartlake.llm.tables import join_to_large, read, saved, text_key
 from cartlake.llm.words import prefix_sums, text_bytes, window_hashes
 
@@ -42,29 +43,6 @@ CHUNK, PART = 3 << 20, 32 << 20
 NO_ID = np.int64(2**63 - 1)
 
 
-def _pack(**arrays: np.ndarray) -> bytes:
-    """Columns of equal meaning stay together, so the result compresses well."""
-    table = pa.table({k: pa.array(v) for k, v in arrays.items()})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(blobs: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    tables = [pa.ipc.open_stream(b.as_buffer()).read_all() for b in blobs]
-    return {k: np.concatenate([t.column(k).to_numpy() for t in tables]) for k in tables[0].column_names}
-
-
-def _runs(*keys: np.ndarray) -> np.ndarray:
-    """Where a new run of equal keys starts."""
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = False
-    for k in keys:
-        new[1:] |= k[1:] != k[:-1]
-    return np.flatnonzero(new)
-
-
 def _anchors(sums: np.ndarray, n: int) -> np.ndarray:
     """For each of n suffixes the place of its anchor; of equal hashes the first counts."""
     at = np.arange(n + LENGTH - ANCHOR)
@@ -82,7 +60,7 @@ def _anchors(sums: np.ndarray, n: int) -> np.ndarray:
 def _first_copies(hashes: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The smallest rank among all entries with the same hash."""
     order = np.lexsort((rank, hashes))
-    starts = _runs(hashes[order])
+    starts = runs(hashes[order])
     least = np.empty_like(rank)
     least[order] = np.repeat(rank[order][starts], np.diff(np.append(starts, len(order))))
     return least
@@ -118,7 +96,7 @@ def _chunk(data, offsets, rank, copy, a, b, parts) -> Iterator[pa.RecordBatch]:
     inside = np.flatnonzero(place + LENGTH <= offsets[own + 1])
     if not len(inside):
         return
-    begins = _runs(anchor[inside], own[inside], inside - np.arange(len(inside)))
+    begins = runs(anchor[inside], own[inside], inside - np.arange(len(inside)))
     start = inside[begins]
     size = np.diff(np.append(begins, len(inside)))
     at, own = anchor[start], own[start]
@@ -127,7 +105,7 @@ def _chunk(data, offsets, rank, copy, a, b, parts) -> Iterator[pa.RecordBatch]:
     first = a + start - offsets[own]
     known = _first_copies(whole, rank[own]) < rank[own]  # an earlier copy lies in this chunk
     order = np.lexsort((start, known, part))
-    cuts = np.append(_runs(part[order]), len(order))
+    cuts = np.append(runs(part[order]), len(order))
     keys, sent, settled = [], [], []
     for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
         mine = order[lo:hi]
@@ -135,10 +113,10 @@ def _chunk(data, offsets, rank, copy, a, b, parts) -> Iterator[pa.RecordBatch]:
         keys.append(int(part[mine[0]]))
         sent.append((
             near[_stretches(start[new], size[new] + LENGTH - 1)].tobytes(),
-            _pack(rank=rank[own[new]], copy=copy[own[new]], first=first[new].astype(np.int32),
+            pack(rank=rank[own[new]], copy=copy[own[new]], first=first[new].astype(np.int32),
                   size=size[new].astype(np.uint8), anchor=(at[new] - start[new]).astype(np.uint8)),
         ))
-        settled.append(_pack(rank=rank[own[old]], copy=copy[own[old]], first=first[old].astype(np.int32),
+        settled.append(pack(rank=rank[own[old]], copy=copy[own[old]], first=first[old].astype(np.int32),
                              last=(first[old] + size[old] - 1).astype(np.int32)))
     yield pa.RecordBatch.from_arrays(
         [pa.array(keys, pa.int64()), pa.array([pa.compress(t, "zstd", asbytes=True) for t, _ in sent], pa.binary()),
@@ -149,9 +127,9 @@ def _chunk(data, offsets, rank, copy, a, b, parts) -> Iterator[pa.RecordBatch]:
 
 def _find_earlier(parts: int):
     def find(group: pa.Table) -> pa.Table:
-        old = _unpack(group.column("settled"))
+        old = unpack(group.column("settled"))
         found = [tuple(old[k] for k in ("rank", "copy", "first", "last"))]
-        new = _unpack(group.column("places"))
+        new = unpack(group.column("places"))
         if len(new["rank"]):
             texts = [
                 np.frombuffer(pa.decompress(t.as_buffer(), n.as_py(), "zstd"), np.uint8)
@@ -162,9 +140,9 @@ def _find_earlier(parts: int):
         home = rank.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
         home = (home % np.uint64(parts)).astype(np.int64)
         order = np.lexsort((first, copy, rank, home))
-        cuts = np.append(_runs(home[order]), len(order)) if len(order) else np.zeros(1, int)
+        cuts = np.append(runs(home[order]), len(order)) if len(order) else np.zeros(1, int)
         blobs = [
-            _pack(rank=rank[o], copy=copy[o], first=first[o], last=last[o])
+            pack(rank=rank[o], copy=copy[o], first=first[o], last=last[o])
             for o in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
         ]
         return pa.table({"home": pa.array(home[order][cuts[:-1]], pa.int64()), "spans": pa.array(blobs, pa.binary())})
@@ -188,10 +166,10 @@ def _earlier(texts, rank, copy, first, size, anchor):
     start = np.cumsum(length) - length
 
     order = np.argsort(anchors)
-    runs = _runs(anchors[order])
-    ends = np.append(runs[1:], len(order))
-    shared = np.minimum.reduceat(rank[order], runs) < np.maximum.reduceat(rank[order], runs)
-    use = np.sort(order[_stretches(runs[shared], (ends - runs)[shared])])
+    heads = runs(anchors[order])
+    ends = np.append(heads[1:], len(order))
+    shared = np.minimum.reduceat(rank[order], heads) < np.maximum.reduceat(rank[order], heads)
+    use = np.sort(order[_stretches(heads[shared], (ends - heads)[shared])])
     if not len(use):
         return rank[:0], copy[:0], first[:0], first[:0]
     least = _first_copies(wholes[use], rank[use])
@@ -212,30 +190,30 @@ def _earlier(texts, rank, copy, first, size, anchor):
     hits = np.flatnonzero(hit)
     if not len(hits):
         return rank[:0], copy[:0], first[:0], first[:0]
-    runs = _runs(owner[hits], hits - np.arange(len(hits)))
-    stop = np.append(runs[1:], len(hits)) - 1
-    own = use[owner[hits[runs]]]
-    return rank[own], copy[own], offset[hits[runs]].astype(np.int32), offset[hits[stop]].astype(np.int32)
+    heads = runs(owner[hits], hits - np.arange(len(hits)))
+    stop = np.append(heads[1:], len(hits)) - 1
+    own = use[owner[hits[heads]]]
+    return rank[own], copy[own], offset[hits[heads]].astype(np.int32), offset[hits[stop]].astype(np.int32)
 
 
 def _merge_spans(group: pa.Table) -> pa.Table:
     """One row for each document, with the maximal runs of bytes to cut."""
-    s = _unpack(group.column("spans"))
+    s = unpack(group.column("spans"))
     order = np.lexsort((s["first"], s["copy"], s["rank"]))
     rank, copy = s["rank"][order], s["copy"][order]
     start, end = s["first"][order].astype(np.int64), s["last"][order].astype(np.int64) + LENGTH
     if not len(rank):
         return pa.table({"rank": pa.array([], pa.int64()), "copy": pa.array([], pa.int32()), "cuts": pa.array([], pa.binary())})
-    docs = _runs(rank, copy)
+    docs = runs(rank, copy)
     doc = np.repeat(np.arange(len(docs)), np.diff(np.append(docs, len(rank))))
     far = np.int64(2**33)
     reach = np.maximum.accumulate(end + doc * far)
     new = np.ones(len(rank), bool)
     new[1:] = start[1:] + doc[1:] * far > reach[:-1]
-    runs = np.flatnonzero(new)
-    last = np.append(runs[1:], len(rank)) - 1
-    cuts = np.stack([start[runs], reach[last] - doc[last] * far], 1).astype(np.int32)
-    bounds = np.append(np.searchsorted(doc[runs], np.arange(len(docs))), len(runs))
+    heads = np.flatnonzero(new)
+    last = np.append(heads[1:], len(rank)) - 1
+    cuts = np.stack([start[heads], reach[last] - doc[last] * far], 1).astype(np.int32)
+    bounds = np.append(np.searchsorted(doc[heads], np.arange(len(docs))), len(heads))
     return pa.table({
         "rank": rank[docs], "copy": pa.array(copy[docs], pa.int32()),
         "cuts": pa.array([cuts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
@@ -293,11 +271,11 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, cuts in zip(batch.column("text"), batch.column("_cuts"), strict=True):
-            data, rest, removed, runs = _kept(text.as_py(), cuts.as_py())
-            rows.append((len(data), removed, runs, hashlib.sha256(rest).hexdigest()))
-        n, removed, runs, digest = zip(*rows, strict=True) if rows else ((), (), (), ())
+            data, rest, removed, heads = _kept(text.as_py(), cuts.as_py())
+            rows.append((len(data), removed, heads, hashlib.sha256(rest).hexdigest()))
+        n, removed, heads, digest = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digest, pa.string())],
+            [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(heads, pa.int64()), pa.array(digest, pa.string())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
         )
 

@@ -22,6 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
+_ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 class _Powers:
@@ -86,11 +87,11 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def words(texts: pa.Array) -> Words:
-    """Split every text of a batch into words."""
+def words(texts: pa.Array, punctuation: bool = True) -> Words:
+    """Split every text of a batch into words; without ``punctuation``, ASCII marks part words as spaces do."""
     data, offsets = text_bytes(texts)
     data = _LOWER[data]
-    inside = _IN_WORD[data]
+    inside = (_IN_WORD if punctuation else _ALPHANUMERIC)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
