@@ -88,29 +88,32 @@ class CountFilter(NamedTuple):
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         """Estimated counts; 0 for n-grams that are not held."""
+        grams, which = np.unique(grams, return_inverse=True)
+        part = (grams % np.uint64(len(self.starts) - 1)).astype(np.int64)
+        base, size = self.starts[part], (self.starts[part + 1] - self.starts[part]).astype(np.uint64)
         step = np.zeros(len(grams), np.int64)
-        some = np.flatnonzero(self._holds(grams, np.ones(len(grams), np.int64)))
-        step[some] = 1
+        held = self._holds(grams, base, size, np.flatnonzero(size), 1)
+        step[held] = 1
         for more in _STEPS:
-            some = np.flatnonzero(step)
-            higher = some[self._holds(grams[some], step[some] + more)]
-            step[higher] += more
-        return np.where(step > 0, self.least * STEP ** (step - 0.5), 0.0)
+            step[self._holds(grams, base, size, held, step[held] + more)] += more
+        return np.where(step > 0, self.least * STEP ** (step - 0.5), 0.0)[which]
 
-    def _holds(self, grams: np.ndarray, step: np.ndarray) -> np.ndarray:
-        part = (grams % np.uint64(len(self.starts) - 1)).astype(np.int64)
-        base, size = self.starts[part], np.maximum(self.starts[part + 1] - self.starts[part], 1)
-        alive = np.flatnonzero(self.starts[part + 1] > base)
+    def _holds(self, grams, base, size, asked, step) -> np.ndarray:
+        """Those of the asked n-grams that are held at the given step."""
+        h = _entry(grams[asked], step)
         for k in range(PROBES):
-            at = base[alive] + _probe(grams[alive], step[alive], k, size[alive])
-            alive = alive[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-        out = np.zeros(len(grams), bool)
-        out[alive] = True
-        return out
+            at = base[asked] + _probe(h, k, size[asked])
+            there = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            asked, h = asked[there], h[there]
+        return asked
+
+
+def _entry(grams: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+    return mix(grams + np.uint64(0x9E3779B97F4A7C15) * np.asarray(step).astype(np.uint64))
 
 
-def _probe(grams: np.ndarray, step: np.ndarray, k: int, size: np.ndarray) -> np.ndarray:
-    return (mix(grams + np.uint64(0x9E3779B97F4A7C15) * (step * PROBES + k + 1).astype(np.uint64)) % size.astype(np.uint64)).astype(np.int64)
+def _probe(entries: np.ndarray, k: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    return ((entries + np.uint64(k) * (entries >> np.uint64(31) | np.uint64(1))) % size).astype(np.int64)
 
 
 def filter_part(grams: np.ndarray, counts: np.ndarray, least: float) -> bytes:
@@ -120,9 +123,9 @@ def filter_part(grams: np.ndarray, counts: np.ndarray, least: float) -> bytes:
     size = -(-int(steps.sum()) * BITS // 8) * 8
     bits = np.zeros(size, np.uint8)
     for step in range(1, int(steps.max(initial=0)) + 1):
-        has = grams[held][steps >= step]
+        entries = _entry(grams[held][steps >= step], step)
         for k in range(PROBES):
-            bits[_probe(has, np.full(len(has), step), k, np.full(len(has), size))] = 1
+            bits[_probe(entries, k, np.uint64(size))] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
 
