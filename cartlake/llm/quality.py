@@ -31,7 +31,9 @@ from cartlake.llm.words import owners, text_bytes, words
 
 #: Trusted and unlabelled documents to fit the classifier on, at most.
 SAMPLE = 20_000
-RANGES = 16
+#: Where a feature's ranges meet, as shares of the sample; narrow at both ends, where odd texts lie.
+CUTS = (0.01, 0.02, 0.04, 0.07, 0.11, 0.2, 0.35, 0.5, 0.65, 0.8, 0.89, 0.93, 0.96, 0.98, 0.99)
+RANGES = len(CUTS) + 1
 GOOD = 0.7
 
 _CLASSES = {
@@ -126,12 +128,11 @@ def good_share(good: np.ndarray, everything: np.ndarray, least: float = 0.5) ->
     """Share of good text from two histograms over the same ranking, best first.
 
     The smallest ratio of the two cumulative shares, over all cuts that hold
-    at least ``least`` of the trusted documents, with a margin for chance.
+    at least ``least`` of the trusted documents.
     """
     p, u = good.cumsum() / good.sum(), everything.cumsum() / everything.sum()
     use = p >= least
-    margin = np.sqrt(u * (1 - u) / everything.sum()) + np.sqrt(p * (1 - p) / good.sum())
-    return float(np.clip(((u + margin) / np.maximum(p, 1e-9))[use].min(), 0.01, 0.99))
+    return float(np.clip((u[use] / p[use]).min(), 0.01, 0.99))
 
 
 def _apply(model: Additive, name: str):
@@ -154,7 +155,7 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     if not len(good):
         return described.select("doc_id", F.lit(0.5).alias("score"))
-    edges = np.quantile(np.concatenate([good, unlabelled]), np.arange(1, RANGES) / RANGES, axis=0).T
+    edges = np.quantile(np.concatenate([good, unlabelled]), CUTS, axis=0).T
     ranking = Additive(edges)
     ranking.fit(good[::2], unlabelled, None)  # the other half shows how unseen good text ranks
     bins = 1000

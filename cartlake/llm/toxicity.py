@@ -34,8 +34,10 @@ from cartlake.llm.words import mix, owners, prefix_sums, window_hashes, words
 LABELLED, VOTERS = 12_000, 1_500
 #: Word beginnings that can be voters, in bytes.
 BEGINNINGS = (4, 5, 6)
-#: A voter's documents and different surroundings, and its share of toxic documents, at least.
-SURROUNDINGS, PRECISION = 4, 0.75
+#: Different surroundings that a voter needs: a fixed least number, and a share of the toxic documents.
+SURROUNDINGS, COVERAGE = 4, 0.007
+#: Share of a voter's documents that are toxic, at least.
+PRECISION = 0.75
 TOXIC = 0.3
 
 
@@ -142,14 +144,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, flo
     counted = sample.mapInArrow(_count, "pattern long, toxic long, documents long").groupBy("pattern").agg(
         F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")
     )
+    least = max(SURROUNDINGS, COVERAGE * sample.where("label = 1").count())
     candidates = (
-        counted.where((F.col("toxic") >= SURROUNDINGS) & (F.col("toxic") >= PRECISION * F.col("documents")))
+        counted.where((F.col("toxic") >= least) & (F.col("toxic") >= PRECISION * F.col("documents")))
         .orderBy(F.desc("toxic"), "pattern").limit(10 * VOTERS).select("pattern").toPandas()["pattern"].to_numpy(np.int64)
     )
     voters = np.sort(candidates.view(np.uint64))
     if len(voters):
         places = sample.where("label = 1").select("text").mapInArrow(_surroundings(voters), "voter long, before long").distinct()
-        kept = places.groupBy("voter").count().where(F.col("count") >= SURROUNDINGS).orderBy(F.desc("count"), "voter").limit(VOTERS)
+        kept = places.groupBy("voter").count().where(F.col("count") >= least).orderBy(F.desc("count"), "voter").limit(VOTERS)
         voters = np.sort(voters[kept.toPandas()["voter"].to_numpy(np.int64)])
     if not len(voters):
         return voters, np.zeros(0), -30.0
