@@ -21,6 +21,7 @@ has a null ``component_id``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,7 @@ def signatures(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+@cache
 def least_matches() -> dict[int, int]:
     """After each number of compared hashes, the fewest matches with which a pair stays alive.
 
@@ -172,16 +174,23 @@ def _connect(members: list[tuple[int, int, np.ndarray, np.ndarray]]) -> list[tup
     return links
 
 
-def _links_of_block(group: pa.Table) -> pa.Table:
-    seen, members = set(), []
-    for own, node, signature, shingles in zip(
-        *(group.column(c).to_pylist() for c in ("own", "set_hash", "signature", "shingles")), strict=True
-    ):
-        if node not in seen:
-            seen.add(node)
-            members.append((own, node, np.frombuffer(signature, np.uint32), np.frombuffer(shingles, np.uint64)))
-    links = _connect(members) if len(members) > 1 else []
-    return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links inside each block; the rows of a block follow one another, also from batch to batch."""
+    block, members = None, {}
+    names = ("band", "low", "high", "own", "set_hash", "signature", "shingles")
+
+    def rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["src", "dst"])
+
+    for batch in batches:
+        found = []
+        for *key, own, node, signature, shingles in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+            if key != block:
+                found += _connect(list(members.values())) if len(members) > 1 else []
+                block, members = key, {}
+            members.setdefault(node, (own, node, np.frombuffer(signature, np.uint32), np.frombuffer(shingles, np.uint64)))
+        yield rows(found)
+    yield rows(_connect(list(members.values())) if len(members) > 1 else [])
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -230,8 +239,9 @@ def similar_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
             F.greatest("own", "other").alias("high"),
             "own", "set_hash", "signature", "shingles",
         )
-        .groupBy("band", "low", "high")
-        .applyInArrow(_links_of_block, "src long, dst long")
+        .repartition("band", "low", "high")
+        .sortWithinPartitions("band", "low", "high")
+        .mapInArrow(_links, "src long, dst long")
     )
 
 

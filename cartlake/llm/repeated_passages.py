@@ -39,7 +39,7 @@ from cartlake.llm.words import prefix_sums, text_bytes, window_hashes
 LENGTH = 50
 ANCHOR = 16
 #: Text bytes that are cut into pieces at once, and bytes of pieces in one part.
-CHUNK, PART = 3 << 20, 32 << 20
+CHUNK, PART = 3 << 20, 20 << 20
 NO_ID = np.int64(2**63 - 1)
 
 
