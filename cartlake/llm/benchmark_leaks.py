@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.llm.packing import sliced
 from cartlake.llm.tables import join_to_large, read, saved, text_key
 from cartlake.llm.words import ngram_hashes, words
 
@@ -68,7 +69,7 @@ def _stretches(items: dict[int, np.ndarray]):
     sizes = sorted({s[3] for s in seeds})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             w = words(batch.column("text"))
             rows: list[tuple] = []
             for n in sizes:

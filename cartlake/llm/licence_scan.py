@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.llm.packing import sliced
 from cartlake.llm.tables import read
 from cartlake.llm.words import ngram_hashes, words
 
@@ -101,7 +102,7 @@ def _scan(templates: tuple[tuple[str, str], ...]):
     need = [int(np.ceil(SCORE / (2 - SCORE) * len(s))) for s in sets]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             w = words(batch.column("text"), punctuation=False)
             grams, at = ngram_hashes(w.hashes, w.offsets, 2)
             hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)

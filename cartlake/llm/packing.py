@@ -42,7 +42,7 @@ def split(keys: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that texts of one slice have about ``most_bytes``; a longer text is a slice of its own."""
     if not batch.num_rows:
         return
@@ -51,3 +51,9 @@ def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.Reco
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         yield batch.slice(a, b - a)
+
+
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All batches, cut by ``slices``, so that a worker's arrays stay small."""
+    for batch in batches:
+        yield from slices(batch)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.folds import held_out, labelled_sample
-from cartlake.llm.packing import slices
+from cartlake.llm.packing import sliced, slices
 from cartlake.llm.tables import join_to_large, read, saved, text_key
 from cartlake.llm.words import mix, owners, prefix_sums, window_hashes, words
 
@@ -78,7 +78,7 @@ def _hits(patterns: np.ndarray, voters: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _surroundings(voters: np.ndarray):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             hashes, _, before = _patterns(batch.column("text"))
             at, voter = _hits(hashes, voters)
             yield pa.RecordBatch.from_arrays([pa.array(voter), pa.array(before[at].view(np.int64))], ["voter", "before"])
@@ -88,7 +88,7 @@ def _surroundings(voters: np.ndarray):
 
 def _votes(voters: np.ndarray):
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             hashes, owner, _ = _patterns(batch.column("text"))
             at, voter = _hits(hashes, voters)
             votes = [np.unique(voter[owner[at] == k]) for k in range(batch.num_rows)]
