@@ -42,7 +42,7 @@ def split(keys: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def slices(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that texts of one slice have about ``most_bytes``; a longer text is a slice of its own."""
     if not batch.num_rows:
         return

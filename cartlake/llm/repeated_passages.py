@@ -177,10 +177,14 @@ def _earlier(texts, rank, copy, first, size, anchor):
     # Suffixes of one copy of each distinct piece, in suffix order with documents ascending.
     _, one, piece = np.unique(wholes[use], return_index=True, return_inverse=True)
     suffixes = size[use[one]]
-    sums = prefix_sums(text[_stretches(start[use[one]], length[use[one]])])
-    at = _stretches(np.cumsum(length[use[one]]) - length[use[one]], suffixes)
+    hashes = []
+    chunk = np.cumsum(length[use[one]]) // CHUNK
+    for pieces in np.split(use[one], np.flatnonzero(np.diff(chunk)) + 1):
+        sums = prefix_sums(text[_stretches(start[pieces], length[pieces])])
+        at = _stretches(np.cumsum(length[pieces]) - length[pieces], size[pieces])
+        hashes.append(window_hashes(sums, at, at + LENGTH))
     document = np.repeat(least[one], suffixes)
-    earlier = _first_copies(window_hashes(sums, at, at + LENGTH), document) < document
+    earlier = _first_copies(np.concatenate(hashes), document) < document
 
     # Each piece takes what its copy found; all of it if the piece itself has an earlier copy.
     begin = np.cumsum(suffixes) - suffixes

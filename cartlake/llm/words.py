@@ -26,20 +26,24 @@ _ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 class _Powers:
-    """Powers of the multiplier and of its inverse, grown on demand."""
+    """Powers of the multiplier and of its inverse; only short runs are kept between calls."""
 
     up = np.ones(1, np.uint64)
     down = np.ones(1, np.uint64)
+    most_kept = 1 << 22
 
     @classmethod
     def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, 1 << 20)
-            for name, base in (("up", _MULTIPLIER), ("down", pow(_MULTIPLIER, -1, 2**64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(cls, name, np.multiply.accumulate(steps))
-        return cls.up, cls.down
+        if len(cls.up) >= n:
+            return cls.up, cls.down
+        found = []
+        for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)):
+            steps = np.full(max(n, 1 << 20), base, np.uint64)
+            steps[0] = 1
+            found.append(np.multiply.accumulate(steps, out=steps))
+        if n <= cls.most_kept:
+            cls.up, cls.down = found
+        return found[0], found[1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
