@@ -104,9 +104,14 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
 # --- text --------------------------------------------------------------------
 
 
+# White space of any script, at either end and over a whole text.
+OUTER_SPACE = r"(?U)^\s+|\s+\z"
+BLANK = r"(?U)^\s*\z"
+
+
 def brand_key(brand: str | Column = "brand") -> Column:
     """Brand compared without outer white space or case; accents are kept."""
-    return F.lower(F.trim(col(brand)))
+    return F.lower(F.regexp_replace(col(brand), OUTER_SPACE, ""))
 
 
 def is_type(event_type: str) -> Column:

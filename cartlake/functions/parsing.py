@@ -21,9 +21,9 @@ from cartlake.schema import EVENT_FIELDS, EVENT_TYPES
 # Field values that mean "missing" in the shop's files.
 NULL_TOKENS = ["", "NA", "null", "NaN"]
 
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
-INTEGER_PATTERN = r"^[+-]?\d+(\.0)?$"
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
+INTEGER_PATTERN = r"^[+-]?\d+(\.0)?\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Fields that must parse, in the order errors are reported.
 CHECKED_FIELDS = ["event_time", "product_id", "category_id", "price", "user_id"]
@@ -38,7 +38,7 @@ def present(field: str) -> Column:
 def typed_field(field: str, text: Column) -> Column:
     """The typed value of a present field's text, or null when it does not parse."""
     if field == "event_time":
-        body = F.regexp_extract(text, r"^(.{19}) UTC$", 1)
+        body = F.regexp_extract(text, r"^(.{19}) UTC\z", 1)
         return F.when(
             text.rlike(TIME_PATTERN), F.try_to_timestamp(body, F.lit("yyyy-MM-dd HH:mm:ss"))
         )

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from cartlake.session import shared_dir
 
-# Score tables up to this many vertices (a few tens of megabytes) are
-# broadcast to the edge partitions each round; larger ones are joined by
-# a shuffle.
-BROADCAST_VERTICES = 2_000_000
-
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, self-loops removed."""
@@ -102,11 +97,9 @@ def pagerank(
         F.col("src").alias("node"), (F.col("total_w") / F.lit(weight)).alias("r")
     ).checkpoint()
 
-    small = n <= BROADCAST_VERTICES
-
     def step(prev: DataFrame) -> DataFrame:
         scores = prev.withColumnRenamed("node", "src")
-        return links.join(F.broadcast(scores) if small else scores, "src").groupBy(
+        return links.join(scores, "src").groupBy(
             F.col("dst").alias("node")
         ).agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("share"))).alias("r"))
 
@@ -121,5 +114,7 @@ def pagerank(
         ranks = block.select("node", "r")
         if moved is not None and moved <= tol:
             break
+    else:
+        raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("node"), (F.col("r") / F.lit(total)).alias("score"))

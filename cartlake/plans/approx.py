@@ -73,14 +73,26 @@ def approx_heavy_hitter_products(events: DataFrame, share: float = 0.01) -> Data
     )
 
 
-def sampled_sessions(e: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sampled_sessions(e: DataFrame, fraction: float = 0.01, seed: int = 42, draws: int = 16) -> DataFrame:
     """All rows of a reproducible random sample of whole sessions, with their start day.
 
-    Each session is kept independently with probability ``fraction``, decided
-    by a seeded hash of its id, so the choice needs no shuffle and the same
-    seed always gives the same sample. Start days (the stratum) are then
-    computed only for the kept sessions.
+    Sessions are kept with probability ``fraction``, by a seeded hash of their
+    ids. A start day whose sample is further from its expected size than three
+    standard deviations and one session is drawn again with the next seed;
+    ``draws`` seeds are tried in the same pass.
     """
-    kept = e.where(unit_hash("user_session", seed) < F.lit(fraction))
-    starts = kept.groupBy("user_session").agg(F.to_date(F.min("event_time")).alias("start_day"))
-    return kept.join(starts, "user_session").select(*e.columns, "start_day")
+    sessions = e.where("user_session is not null").groupBy("user_session").agg(F.to_date(F.min("event_time")).alias("start_day"))
+    days = sessions.groupBy(F.col("start_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*(F.count_if(unit_hash("user_session", seed + k) < fraction) for k in range(draws))).alias("kept"),
+    )
+    room = 3 * F.sqrt(F.col("n") * fraction * (1 - fraction)) + 1
+    good = F.transform("kept", lambda k: F.abs(k - F.col("n") * fraction) <= room)
+    chosen = days.select("day", F.greatest(F.array_position(good, True), F.lit(1)).cast("int").alias("draw"))
+    hashes = F.array(*(unit_hash("user_session", seed + k) for k in range(draws)))
+    kept = (
+        sessions.join(chosen, F.col("start_day").eqNullSafe(F.col("day")))
+        .where(F.element_at(hashes, F.col("draw")) < fraction)
+        .select("user_session", "start_day")
+    )
+    return e.join(kept, "user_session").select(*e.columns, "start_day")

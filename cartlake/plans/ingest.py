@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,34 +156,37 @@ def deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_delivery(
+def _file_month(spark: SparkSession, source_file: str) -> dt.date:
+    month = spark.range(1).select(F.lit(source_file).alias("source_file")).select(source_month_of()).first()[0]
+    if month is None:
+        raise ValueError(f"cannot tell the month of file {source_file!r}")
+    return month
+
+
+def _token(files: dict[str, dt.datetime]) -> str:
+    """What a month is loaded from: each of its files and when it was delivered."""
+    return ";".join(f"{name}@{at.isoformat()}" for name, at in sorted(files.items()))
+
+
+def load_month(
     spark: SparkSession,
     lines: DataFrame,
-    source_file: str,
-    delivered_at: dt.datetime,
+    month: dt.date,
+    files: dict[str, dt.datetime],
     lake_path: str,
     quarantine_path: str | None,
-) -> int:
-    """Replace the file's lake month with one delivery's parsable lines."""
-    one = lines.where(
-        (F.col("source_file") == F.lit(source_file)) & (F.col("delivered_at") == F.lit(delivered_at))
-    )
-    parsed = parse_lines(one)
-    month = spark.range(1).select(
-        F.lit(source_file).alias("source_file")
-    ).select(source_month_of()).first()[0]
-    if month is None:
-        raise ValueError(f"cannot tell the month of file {source_file!r}")
+) -> None:
+    """Leave a lake month, and its quarantine, with exactly the lines of the given deliveries.
+
+    ``files`` maps every file of the month to the delivery to load. Lines
+    that cannot be typed go to the quarantine; unknown event types are loaded.
+    """
+    wanted = [(F.col("source_file") == name) & (F.col("delivered_at") == F.lit(at)) for name, at in files.items()]
+    chosen = lines.where(reduce(lambda a, b: a | b, wanted))
     if quarantine_path:
-        bad = quarantine_bad_lines(one).withColumn("source_month", F.lit(month))
-        (
-            bad.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_month")
-            .parquet(quarantine_path)
-        )
-    token = f"{source_file}@{delivered_at.isoformat()}"
-    return lake.replace_month(spark, typed_lake_rows(parsed), lake_path, month, token)
+        bad = quarantine_bad_lines(chosen).where("field != 'event_type'").withColumn("source_month", F.lit(month))
+        lake.write_months(bad, quarantine_path, "replace", [month])
+    lake.replace_months(spark, typed_lake_rows(parse_lines(chosen)), lake_path, {month: _token(files)})
 
 
 def raw_to_lake(
@@ -192,45 +196,40 @@ def raw_to_lake(
     months: Iterable[dt.date] | None = None,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Load the latest delivery of each chosen file month into the lake.
+    """Load the latest delivery of every file of the chosen months into the lake.
 
-    Each file is one job replacing one month. A month already committed from
-    the same delivery is skipped, so a rerun or a restart after a stop
-    finishes the missing months without rewriting finished ones; a month
-    that was being written when the load stopped is redone from scratch.
-    Returns the lake rows of the chosen months.
+    Each month is replaced as a whole, from all files that name it. A month
+    already committed from the same deliveries is skipped, so a rerun or a
+    restart after a stop finishes the missing months without rewriting finished
+    ones; a month that was being written when the load stopped is redone from
+    scratch. Returns the lake rows of the chosen months.
     """
     wanted = None if months is None else set(months)
-    latest = (
-        lines.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
-        .withColumn("source_month", source_month_of())
-        .orderBy("source_month")
-        .collect()
-    )
+    latest = lines.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
+    files: dict[dt.date, dict[str, dt.datetime]] = {}
+    for row in latest.collect():
+        files.setdefault(_file_month(spark, row["source_file"]), {})[row["source_file"]] = row["delivered_at"]
     done = lake.committed(spark, lake_path)
-    chosen = []
-    for row in latest:
-        if wanted is not None and row["source_month"] not in wanted:
-            continue
-        chosen.append(row["source_month"])
-        token = f"{row['source_file']}@{row['delivered_at'].isoformat()}"
-        if done.get(row["source_month"]) == token:
-            continue
-        load_delivery(spark, lines, row["source_file"], row["delivered_at"], lake_path, quarantine_path)
+    chosen = sorted(m for m in files if wanted is None or m in wanted)
+    for month in chosen:
+        if done.get(month) != _token(files[month]):
+            load_month(spark, lines, month, files[month], lake_path, quarantine_path)
     return lake.select_months(lake.read_lake(spark, lake_path), chosen)
 
 
 def apply_deliveries(
     spark: SparkSession, lines: DataFrame, lake_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
-    """Apply every delivery in landing order, each replacing its file's month.
+    """Apply every delivery in landing order; each takes the place of its file's earlier delivery.
 
     Returns the per-delivery ledger: lines, loaded, quarantined, superseded.
     """
     ledger = deliveries(lines)
-    order = ledger.select(*DELIVERY).orderBy("delivered_at", "source_file").collect()
-    for row in order:
-        load_delivery(spark, lines, row["source_file"], row["delivered_at"], lake_path, quarantine_path)
+    files: dict[dt.date, dict[str, dt.datetime]] = {}
+    for row in ledger.select(*DELIVERY).orderBy("delivered_at", "source_file").collect():
+        month = _file_month(spark, row["source_file"])
+        files.setdefault(month, {})[row["source_file"]] = row["delivered_at"]
+        load_month(spark, lines, month, files[month], lake_path, quarantine_path)
     return ledger.select(*DELIVERY, "lines", "loaded", "quarantined", "superseded")
 
 
@@ -266,8 +265,9 @@ def lake_to_warehouse(
     swaps out exactly the loaded months. Months are matched by
     ``source_month``, never by event time. Returns the warehouse afterwards.
     """
-    chosen = lake.select_months(lake_rows, None if months is None else list(months))
-    lake.write_months(clean_events(chosen), warehouse_path, mode)
+    months = None if months is None else list(months)
+    chosen = lake.select_months(lake_rows, months)
+    lake.write_months(clean_events(chosen).select(*EVENT_COLUMNS), warehouse_path, mode, months)
     return lake.read_lake(spark, warehouse_path)
 
 

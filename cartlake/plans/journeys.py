@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.columns import seconds_between
 from cartlake.operators.sequences import (
     collapse_copies,
     hour_bucket,
@@ -122,7 +121,7 @@ def inactivity_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame
     order = ["event_time", "user_session"]
     linked = with_next_key(keys, ["user_id"], order, hour_bucket(), keep_split=True)
     ends = F.col("next").isNull() | (
-        seconds_between("event_time", F.col("next.event_time")) > gap_seconds
+        F.unix_micros("next.event_time") - F.unix_micros("event_time") > gap_seconds * 1_000_000
     )
     numbered = running_count_before(linked, ["user_id"], order, hour_bucket(), ends, "session_no")
     out = numbered.groupBy("user_id", "session_no").agg(

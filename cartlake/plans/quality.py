@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import (
+    BLANK,
     brand_key,
     day_of,
     is_type,
@@ -27,8 +28,6 @@ from cartlake.operators.sequences import collapse_copies, hour_bucket, with_next
 from cartlake.plans.metrics import CLEAN_CTE
 from cartlake.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES, TEXT_FIELDS
 
-BLANK = r"^\s*$"
-
 
 def _unpivot(df: DataFrame, keys: list[str], items: list[tuple[str, list[F.Column]]], names: list[str]) -> DataFrame:
     """Turn one wide row per key into one row per item (a ``stack``)."""

@@ -87,26 +87,36 @@ def read_selected_months(
     return rows
 
 
-def write_months(df: DataFrame, path: str, mode: str) -> None:
+def write_months(df: DataFrame, path: str, mode: str, months: Iterable[dt.date] | None = None) -> None:
     """Write rows partitioned by ``source_month``.
 
-    ``append`` adds to what the folder holds. ``replace`` swaps out exactly
-    the months present in ``df`` and leaves the others untouched.
+    ``append`` adds to what the folder holds. ``replace`` leaves each month of
+    ``months`` with exactly its rows of ``df``, none included, and does not
+    touch other months; without ``months`` it replaces those present in ``df``.
     """
-    out = df.select(*EVENT_COLUMNS)
     if mode == "append":
-        out.write.mode("append").partitionBy("source_month").parquet(path)
+        df.write.mode("append").partitionBy("source_month").parquet(path)
     elif mode == "replace":
+        if months is not None:
+            months = set(months)
+            df = select_months(df, sorted(months))
         (
-            out.write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_month")
             .parquet(path)
         )
+        for month in sorted((months or set()) - _months_of(df)):
+            empty = df.sparkSession.createDataFrame([], df.schema).drop("source_month")
+            empty.write.mode("overwrite").parquet(_join(path, f"source_month={month.isoformat()}"))
     else:
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
 
 
+def _months_of(df: DataFrame) -> set[dt.date]:
+    return {r[0] for r in df.select("source_month").distinct().collect()}
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(_join(path, LEDGER_DIR))
@@ -133,27 +143,6 @@ def record_commit(spark: SparkSession, path: str, month: dt.date, loaded_from: s
     entry.coalesce(1).write.mode("append").parquet(_join(path, LEDGER_DIR))
 
 
-def replace_month(
-    spark: SparkSession, rows: DataFrame, path: str, month: dt.date, loaded_from: str
-) -> int:
-    """Replace one month of a lake folder with ``rows`` and record the commit.
-
-    Returns the month's row count, read back from the committed files (a
-    Parquet metadata count, so the rows are not computed twice). When the
-    new content has no rows, the month's partition is overwritten with an
-    empty file, so the month still equals what was last loaded.
-    """
-    month_rows = rows.where(F.col("source_month") == F.lit(month))
-    if month_rows.limit(1).count():
-        write_months(month_rows, path, "replace")
-    else:
-        empty = spark.createDataFrame([], EVENT_SCHEMA).drop("source_month")
-        empty.write.mode("overwrite").parquet(_join(path, f"source_month={month.isoformat()}"))
-    n = read_lake(spark, path).where(F.col("source_month") == F.lit(month)).count()
-    record_commit(spark, path, month, loaded_from, n)
-    return n
-
-
 def replace_months(spark: SparkSession, rows: DataFrame, path: str, tokens: dict[dt.date, str]) -> None:
     """Replace several months in one job and record each in the ledger.
 
@@ -162,7 +151,7 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, tokens: dict
     months = sorted(tokens)
     if not months:
         return
-    write_months(select_months(rows, months), path, "replace")
+    write_months(rows.select(*EVENT_COLUMNS), path, "replace", months)
     counts = {
         r["source_month"]: r["count"]
         for r in select_months(read_lake(spark, path), months).groupBy("source_month").count().collect()
