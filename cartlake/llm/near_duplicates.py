@@ -284,7 +284,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents, all columns, with one row left of every group of near-duplicates."""
     found = near_duplicates(docs)
     first = found.where("group_key is not null").groupBy("group_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("rows")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("rows")
     )
     surplus = saved(
         found.join(first.where("rows > 1"), "group_key")

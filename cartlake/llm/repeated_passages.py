@@ -234,7 +234,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     )
     same = docs["doc_id"].eqNullSafe(repeated["id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == repeated["key"])
     return join_to_large(docs, repeated, same, "left").select(
-        *(docs[c] for c in docs.columns), F.coalesce("number", F.lit(0)).alias("_copy")
+        *(docs[c] for c in docs.columns), F.coalesce(repeated["number"], F.lit(0)).alias("_copy")
     )
 
 

@@ -9,11 +9,19 @@ from cartlake.session import new_work_dir, prepare
 
 #: Largest table, in bytes of plain rows, that a join may copy to every executor.
 BROADCAST_BYTES = 48 << 20
+#: Rows and bytes that Spark hands to a Python worker at once; texts are long, so its own defaults take much memory.
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20)}
+
+
+def _small_batches(spark: SparkSession) -> None:
+    for key, value in BATCH.items():
+        spark.conf.set(key, value)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
-    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+    _small_batches(prepare(spark))
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,6 +30,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs one task of
     the next step and not the whole history.
     """
+    _small_batches(df.sparkSession)
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,7 +30,7 @@ class _Powers:
 
     up = np.ones(1, np.uint64)
     down = np.ones(1, np.uint64)
-    most_kept = 1 << 22
+    most_kept = 1 << 20
 
     @classmethod
     def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
