@@ -5,12 +5,17 @@ when it landed (the file's modification time), the line number where known,
 and the nine event fields as text, so the same parsing rules and quarantine
 apply (``functions.parsing``).
 
-* Plain CSV is read by Spark's CSV reader, split across tasks. Line numbers
-  are not known to a split reader and are left null.
+* Plain CSV is read by Spark's CSV reader, one file per task, since a quoted
+  field may hold line breaks. Line numbers are left null.
 * ZIP archives cannot be split. Their paths are listed by the ``binaryFile``
   source without reading contents, spread one archive per task, and each
-  task opens its archive and decodes it in Arrow batches
-  (``mapInArrow``). An archive must hold exactly one file.
+  task streams its archive through Arrow's CSV reader (``mapInArrow``). An
+  archive must hold exactly one file.
+
+A record with more or fewer than nine fields is never cut or padded to fit:
+its text stands in ``event_time`` behind ``MALFORMED``, which no time parses
+from, so every load sets it aside in the quarantine with text and reason.
+Blank lines are no records.
 """
 
 from __future__ import annotations
@@ -22,7 +27,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartlake.schema import EVENT_FIELDS, RAW_LINE_SCHEMA
 from cartlake.session import prepare
 
-TEXT_FIELDS_SCHEMA = StructType([StructField(f, StringType()) for f in EVENT_FIELDS])
+#: Stands before the text of a record that does not have one value per field.
+MALFORMED = f"not {len(EVENT_FIELDS)} fields: "
+
+RECORD = "_record"
+TEXT_FIELDS_SCHEMA = StructType([StructField(f, StringType()) for f in [*EVENT_FIELDS, RECORD]])
 
 
 def _file_name(path_col: str) -> F.Column:
@@ -40,7 +49,9 @@ def scan_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         spark.read.schema(TEXT_FIELDS_SCHEMA)
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", RECORD)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
@@ -48,29 +59,32 @@ def scan_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     parent = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
     own = _file_name("_metadata.file_path")
     name = F.when(F.lower(parent).endswith(".csv"), parent).otherwise(own)
+    malformed = F.col(RECORD).isNotNull()
+    fields = {f: F.when(malformed, "").otherwise(F.coalesce(F.col(f), F.lit(""))) for f in EVENT_FIELDS}
+    fields["event_time"] = F.when(malformed, F.concat(F.lit(MALFORMED), RECORD)).otherwise(fields["event_time"])
     return df.select(
         name.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.lit(None).cast("long").alias("line_no"),
-        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in EVENT_FIELDS],
+        *[text.alias(f) for f, text in fields.items()],
     )
 
 
-def _archive_decoder(batch_rows: int):
+def _archive_decoder(block_bytes: int):
     """A self-contained function decoding archives, for executors.
 
     Built by a factory so it is shipped by value and workers need nothing
-    but pyarrow and the standard library.
+    but numpy, pyarrow and the standard library.
     """
-    fields = list(EVENT_FIELDS)
+    fields, malformed = list(EVENT_FIELDS), MALFORMED
 
     def decode(batches):
-        import csv
-        import io
         import os
         import zipfile
 
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.csv as pacsv
         import pyarrow.fs as pafs
 
         def open_file(path):
@@ -82,15 +96,53 @@ def _archive_decoder(batch_rows: int):
             fs, inner = pafs.FileSystem.from_uri(path)
             return fs.open_input_file(inner)
 
-        def emit(name, landed, rows, first_line):
-            cols = {
-                "source_file": pa.array([name] * len(rows), pa.string()),
-                "delivered_at": pa.array([landed] * len(rows), pa.timestamp("us", tz="UTC")),
-                "line_no": pa.array(range(first_line, first_line + len(rows)), pa.int64()),
-            }
-            for i, f in enumerate(fields):
-                cols[f] = pa.array([r[i] for r in rows], pa.string())
-            return pa.RecordBatch.from_pydict(cols)
+        def lines(name, landed, numbers, columns):
+            head = [
+                pa.array([name] * len(numbers), pa.string()),
+                pa.array([landed] * len(numbers), pa.timestamp("us", tz="UTC")),
+                pa.array(numbers, pa.int64()),
+            ]
+            return pa.RecordBatch.from_arrays(head + columns, ["source_file", "delivered_at", "line_no", *fields])
+
+        def records(name, landed, member):
+            """Well-formed records by block, then the malformed ones met in it."""
+            bad = []
+
+            def set_aside(row):
+                bad.append((row.number, row.text))
+                return "skip"
+
+            reader = pacsv.open_csv(
+                member,
+                pacsv.ReadOptions(use_threads=False, block_size=block_bytes, column_names=fields),
+                pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+                pacsv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string()), strings_can_be_null=False),
+            )
+            line = 1
+            for block in reader:
+                skipped = [number for number, _ in bad]
+                numbers = np.arange(line, line + block.num_rows + len(bad))
+                numbers = numbers[~np.isin(numbers, skipped)][: block.num_rows]
+                if line == 1 and block.num_rows:
+                    header = [column[0].as_py().strip() for column in block.columns]
+                    if numbers[0] != 1 or header != fields:
+                        raise ValueError(f"{name}: unexpected header")
+                    block, numbers = block.slice(1), numbers[1:]
+                    line = 2
+                if len(numbers):
+                    yield lines(name, landed, numbers, block.columns)
+                    line = int(numbers[-1]) + 1
+                yield from malformed_lines(name, landed, [row for row in bad if row[0] < line])
+                bad[:] = [row for row in bad if row[0] >= line]
+            if line == 1:
+                raise ValueError(f"{name}: unexpected header")
+            yield from malformed_lines(name, landed, bad)
+
+        def malformed_lines(name, landed, rows):
+            if rows:
+                text = pa.array([malformed + text for _, text in rows], pa.string())
+                empty = pa.array([""] * len(rows), pa.string())
+                yield lines(name, landed, [number for number, _ in rows], [text] + [empty] * (len(fields) - 1))
 
         for batch in batches:
             for path, landed in zip(batch.column("path").to_pylist(), batch.column("modificationTime").to_pylist()):
@@ -99,31 +151,18 @@ def _archive_decoder(batch_rows: int):
                     members = [m for m in archive.infolist() if not m.is_dir()]
                     if len(members) != 1:
                         raise ValueError(f"{name}: expected one file in the archive, found {len(members)}")
-                    with archive.open(members[0]) as member:
-                        reader = csv.reader(io.TextIOWrapper(member, encoding="utf-8", newline=""))
-                        header = next(reader, None)
-                        if header is None:
-                            continue
-                        if [h.strip() for h in header[: len(fields)]] != fields:
-                            raise ValueError(f"{name}: unexpected header {header}")
-                        rows, line = [], 2
-                        for rec in reader:
-                            rows.append((rec + [""] * len(fields))[: len(fields)])
-                            if len(rows) >= batch_rows:
-                                yield emit(name, landed, rows, line)
-                                line += len(rows)
-                                rows = []
-                        if rows:
-                            yield emit(name, landed, rows, line)
+                    if members[0].file_size:
+                        with archive.open(members[0]) as member:
+                            yield from records(name, landed, member)
 
     return decode
 
 
-def scan_zipped_csv(spark: SparkSession, folder: str, batch_rows: int = 50_000) -> DataFrame:
+def scan_zipped_csv(spark: SparkSession, folder: str, block_bytes: int = 8 << 20) -> DataFrame:
     """Landed lines of every ``*.zip`` archive below ``folder``, one task per archive.
 
-    Line numbers count the header as line 1. A short line is padded with
-    empty fields (it then fails parsing and is quarantined, not lost).
+    Lines are numbered by record, the header being line 1. ``block_bytes``
+    is how much text a task decodes at once; no record may be longer.
     """
     prepare(spark)
     files = (
@@ -136,5 +175,5 @@ def scan_zipped_csv(spark: SparkSession, folder: str, batch_rows: int = 50_000)
     n = files.count()
     if n == 0:
         return spark.createDataFrame([], RAW_LINE_SCHEMA)
-    spread = files.repartition(n, "path")
-    return spread.mapInArrow(_archive_decoder(batch_rows), RAW_LINE_SCHEMA)
+    # As many ranges as there are paths: each task gets one archive.
+    return files.repartitionByRange(n, "path").mapInArrow(_archive_decoder(block_bytes), RAW_LINE_SCHEMA)
