@@ -10,9 +10,10 @@ twice.
 Small complete results (hours of the day, days, months) go to versioned
 tables: micro-batch ``n`` writes version ``v=n`` in full (overwriting that
 version if the batch is replayed), and readers take the newest version.
-Results that grow with the data (hourly counts, session summaries) go to
-change logs: batch ``n`` writes only the rows it changed, and readers take
-the newest row of each key.
+Hourly counts grow with the data and go to a change log: batch ``n`` writes
+only the rows it changed, and readers take the newest row of each key.
+Session summaries are kept as parts: batch ``n`` writes what its own events
+add to each session, and readers merge the parts.
 """
 
 from __future__ import annotations
@@ -40,13 +41,13 @@ from cartlake.session import prepare
 
 VERSION = "v"
 
-# State of large streams (every distinct event, every open session) belongs on
-# disk, not on the executors' heap.
+# State of large streams (every distinct event) belongs on disk, not on the
+# executors' heap.
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 # Events can arrive up to about two months behind the newest event seen;
-# hours and sessions stay open for three months so none is dropped as late.
+# hours stay open for three months so none is dropped as late.
 ALLOWED_LATENESS = "93 days"
 
 
@@ -216,102 +217,49 @@ def read_hourly_event_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-SESSION_STATE_SCHEMA = (
-    "user_id long, users array<long>, session_start timestamp, session_end timestamp, "
-    "events long, views long, carts long, removes long, purchases long, "
-    "units long, products array<long>"
-)
-SESSION_ROW_SCHEMA = "user_session string, " + SESSION_STATE_SCHEMA.replace(
-    "users array<long>", "_users array<long>").replace("units long", "_units long").replace(
-    "products array<long>", "_products array<long>")
-
-
-def _session_updater(quiet_ms: int):
-    """Per-session state update for ``applyInPandasWithState`` (shipped by value)."""
-    counted = {"view": "views", "cart": "carts", "remove_from_cart": "removes", "purchase": "purchases"}
-
-    def update(key, batches, state):
-        import pandas as pd
-
-        (session,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            (uid, users, start, end, events, views, carts, removes, purchases, units, products) = state.get
-            users, products = set(users or []), set(products or [])
-        else:
-            uid, users, start, end = None, set(), None, None
-            events = views = carts = removes = purchases = units = 0
-            products = set()
-        got_units = False if not state.exists else units is not None
-        units = units or 0
-        counts = {"views": views, "carts": carts, "removes": removes, "purchases": purchases}
-        for pdf in batches:
-            events += len(pdf)
-            ids = pdf["user_id"].dropna().astype("int64")
-            users.update(int(x) for x in ids)
-            if len(ids):
-                uid = int(ids.min()) if uid is None else min(uid, int(ids.min()))
-            times = pd.to_datetime(pdf["event_time"]).dropna()
-            if len(times):
-                lo, hi = times.min(), times.max()
-                start = lo if start is None else min(start, lo)
-                end = hi if end is None else max(end, hi)
-            for t, col in counted.items():
-                counts[col] += int((pdf["event_type"] == t).sum())
-            bought = pdf[(pdf["event_type"] == "purchase") & pdf["price_units"].notna()]
-            if len(bought):
-                units += int(bought["price_units"].astype("int64").sum())
-                got_units = True
-            products.update(int(x) for x in pdf["product_id"].dropna().astype("int64"))
-        row = (uid, sorted(users), start, end, events, counts["views"], counts["carts"],
-               counts["removes"], counts["purchases"], units if got_units else None, sorted(products))
-        state.update(row)
-        if end is not None:
-            state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000) + quiet_ms)
-        yield pd.DataFrame([(session, *row)], columns=[
-            "user_session", "user_id", "_users", "session_start", "session_end", "events", "views",
-            "carts", "removes", "purchases", "_units", "_products"])
-
-    return update
-
-
-def session_summary(
-    events: DataFrame, out: str, checkpoint: str, quiet_minutes: int = 30
-) -> None:
-    """Per-session summaries; a late row updates its session's row.
-
-    Each session's partial summary lives in the stream's state and its row
-    is upserted whenever new rows arrive. Once the event-time watermark
-    (newest event time minus the allowed lateness) passes the session's
-    last event plus ``quiet_minutes``, the session is closed and its state
-    released. Distinct users and products are kept as sets (a session
-    touches at most the catalog) and counted when read.
+def session_parts(events: DataFrame) -> DataFrame:
+    """What some events add to their sessions, one row per session, user and product."""
+    return clean_events(events).groupBy("user_session", "user_id", "product_id").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_type("view")).alias("views"),
+        F.count_if(is_type("cart")).alias("carts"),
+        F.count_if(is_type("remove_from_cart")).alias("removes"),
+        F.count_if(is_type("purchase")).alias("purchases"),
+        F.sum(F.when(is_type("purchase"), price_units())).alias("_units"),
+    )
+
+
+def session_summary(events: DataFrame, out: str, checkpoint: str) -> None:
+    """Per-session summaries; a late row updates its session, however late it is.
+
+    The stream holds no state: each batch adds its own part of every session
+    it touches, and ``read_session_summary`` merges the parts.
     """
-    rows = clean_events(events).select(
-        "user_session", "user_id", "event_time", "event_type", "product_id",
-        price_units().alias("price_units"),
-    ).withWatermark("event_time", ALLOWED_LATENESS)
-    summaries = rows.groupBy("user_session").applyInPandasWithState(
-        _session_updater(quiet_minutes * 60_000),
-        outputStructType=SESSION_ROW_SCHEMA,
-        stateStructType=SESSION_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf="EventTimeTimeout",
+    write = changelog_sink(out)
+    run_until_caught_up(
+        events, checkpoint, "append", lambda batch, batch_id: write(session_parts(batch), batch_id)
     )
-    run_until_caught_up(summaries, checkpoint, "update", changelog_sink(out))
 
 
 def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = read_changelog(spark, out, ["user_session"])
+    """One row per session, merged from the parts of all batches."""
+    totals = ["events", "views", "carts", "removes", "purchases", "_units"]
+    s = spark.read.parquet(out).groupBy("user_session").agg(
+        F.min("user_id").alias("user_id"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *[F.sum(c).alias(c) for c in totals],
+        F.count_distinct("product_id").alias("products"),
+    )
     return s.select(
-        "user_session", "user_id", F.size("_users").cast("long").alias("users"),
-        "session_start", "session_end",
+        "user_session", "user_id", "users", "session_start", "session_end",
         seconds_between("session_start", "session_end").alias("duration_s"),
         "events", "views", "carts", "removes", "purchases",
         units_to_amount(F.coalesce("_units", F.lit(0))).alias("revenue"),
-        F.size("_products").cast("long").alias("products"),
+        "products",
     )
 
 

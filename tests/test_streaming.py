@@ -102,3 +102,29 @@ def test_lake_ingest_with_restart(spark, sf01):
     assert _same(got, parsed)
     latest = inc.latest_delivery_view(got).drop(*inc.LINE_KEY)
     assert _same(latest, ingest.raw_lines_to_lake_rows(lines))
+
+
+def test_late_rows_update_their_session(spark):
+    # Events made up for the test: a session, a much later one, then rows of the first that come
+    # months late, one of them without a time.
+    work = new_work_dir(spark, "test-stream-late")
+    landing, out, ckpt = work + "/landing", work + "/out", work + "/ckpt"
+    waves = [
+        [("2024-01-05 10:00:00", "view", 1, 2.0, 7, "s"), ("2024-01-05 10:05:00", "purchase", 2, 3.5, 7, "s")],
+        [("2024-12-05 10:00:00", "view", 1, 2.0, 8, "t")],
+        [("2024-01-05 09:59:00", "cart", 2, 3.5, 7, "s"), (None, "view", 3, 1.0, 9, "s")],
+    ]
+    for wave in waves:
+        rows = spark.createDataFrame(
+            wave, "at string, event_type string, product_id long, price double, user_id long, user_session string")
+        rows.select(
+            F.to_timestamp("at").alias("event_time"), "event_type", "product_id", F.lit(None).cast("long").alias("category_id"),
+            F.lit(None).cast("string").alias("category_code"), F.lit(None).cast("string").alias("brand"),
+            "price", "user_id", "user_session", F.lit(None).cast("date").alias("source_month"),
+        ).write.mode("append").parquet(landing)
+        inc.session_summary(inc.event_stream(spark, landing, 8), out, ckpt)
+    s = inc.read_session_summary(spark, out).where("user_session = 's'").collect()
+    assert len(s) == 1
+    s = s[0]
+    assert (s.user_id, s.users, s.duration_s, s.events, s.products, s.revenue) == (7, 2, 360, 4, 3, 3.5)
+    assert (s.views, s.carts, s.removes, s.purchases) == (2, 1, 0, 1)
