@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,33 @@ def stage(warehouse_rows: DataFrame) -> DataFrame:
     return warehouse_rows.withColumn("event_month", month_start())
 
 
+def _replace_table(rows: DataFrame, namespace: str, name: str, buckets: int | None = None) -> None:
+    """Write rows to a new folder as a new table, then let it take the place of ``name``.
+
+    Readers see the old table until the new one is complete, and what a
+    stopped build has left behind is never in the way.
+    """
+    spark = rows.sparkSession
+    fresh = f"{name}_{uuid.uuid4().hex[:12]}"
+    folder = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    writer = rows.write.option("path", f"{folder}/{fresh}")
+    if buckets:
+        writer = writer.partitionBy("event_month").bucketBy(buckets, "user_id").sortBy("user_id", "event_time")
+    writer.saveAsTable(f"{namespace}.{fresh}")
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    spark.sql(f"ALTER TABLE {namespace}.{fresh} RENAME TO {namespace}.{name}")
+
+
+def by_month_and_bucket(staged: DataFrame, buckets: int) -> DataFrame:
+    """Rows of a month and user bucket together, in as many tasks as their size asks for.
+
+    Adaptive execution splits a partition that a heavy user makes too large
+    and joins small ones, so a month and bucket hold few files.
+    """
+    bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
+    return staged.withColumn("_bucket", bucket).hint("rebalance", "event_month", "_bucket").drop("_bucket")
+
+
 def build_marts(
     spark: SparkSession,
     warehouse_rows: DataFrame,
@@ -75,26 +103,14 @@ def build_marts(
     location: str | None = None,
     buckets: int = 64,
 ) -> DataFrame:
-    """Rebuild staging and the ten outputs in ``namespace``; returns the staging table.
-
-    Rows are hash-partitioned by user before the bucketed write, so each task
-    writes one bucket and a month holds one file per bucket.
-    """
+    """Rebuild staging and the ten outputs in ``namespace``; returns the staging table."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+    _replace_table(by_month_and_bucket(stage(warehouse_rows), buckets), namespace, STAGING, buckets)
     staging_name = f"{namespace}.{STAGING}"
-    (
-        stage(warehouse_rows)
-        .repartition(buckets, "user_id")
-        .write.mode("overwrite")
-        .partitionBy("event_month")
-        .bucketBy(buckets, "user_id")
-        .sortBy("user_id", "event_time")
-        .saveAsTable(staging_name)
-    )
     staging = spark.table(staging_name)
     for name, report in REPORT_TABLES.items():
-        report(staging).write.mode("overwrite").saveAsTable(f"{namespace}.{name}")
+        _replace_table(report(staging), namespace, name)
     for name, sql in REPORT_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(staging=staging_name)}")
     return staging

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import statistics
 import uuid
 
+from pyspark.sql import functions as F
+
 from cartlake import jobs
 from cartlake.plans import marts, metrics
 from cartlake.session import new_work_dir
@@ -42,6 +45,35 @@ def test_build_marts(spark, data_root):
     assert spark.table(f"{ns}.daily_traffic").count() == metrics.daily_traffic(e).count()
 
 
+def test_build_after_a_stopped_write(spark, data_root):
+    e = jobs.warehouse_events(spark, os.path.join(data_root, "sf0.001"))
+    ns = f"test_stopped_{uuid.uuid4().hex[:8]}"
+    folder = new_work_dir(spark, "test-stopped") + f"/{ns}.db"
+    # Half-written files made up for the test, where a table of that name would lie.
+    for name in (marts.STAGING, "daily_traffic"):
+        os.makedirs(f"{folder}/{name}/_temporary/0")
+        with open(f"{folder}/{name}/part-00000.parquet", "wb") as f:
+            f.write(b"PAR1")
+    assert marts.build_marts(spark, e, ns, folder).count() == e.count()
+    assert _same(spark.table(f"{ns}.daily_traffic"), metrics.daily_traffic(e))
+
+
+def test_staging_tasks_follow_size(spark, data_root):
+    e = jobs.warehouse_events(spark, os.path.join(data_root, "sf0.01")).repartition(16)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        spread = marts.by_month_and_bucket(marts.stage(e), 1)
+        whole_row = F.max(F.xxhash64(*spread.columns))  # so that no column is left out of the shuffle
+        tasks = spread.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"), whole_row)
+        sizes = [r["rows"] for r in tasks.collect()]
+    finally:
+        spark.conf.set(size, before)
+    # One bucket and a few months would fill at most eight tasks if large partitions were not split.
+    assert len(sizes) > 8 and max(sizes) < 5 * statistics.median(sizes)
+
+
 def test_incremental_refresh_is_idempotent(spark, data_root):
     from cartlake.plans import ingest
     from cartlake.sources import lake
