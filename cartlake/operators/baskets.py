@@ -1,10 +1,10 @@
 """Baskets of products per session and what is bought or viewed together.
 
 A basket is the set of distinct products a session bought (or viewed). Pair
-counts come from an equi-join of baskets on the session, so adaptive
-execution can split an outsized basket over several tasks, and the counts
-are combined map-side before the shuffle on the pair. Frequent sets of any
-size use Spark's distributed FP-growth.
+counts come from an equi-join of baskets on the session, in which an outsized
+basket is cut into blocks, and the counts are combined map-side before the
+shuffle on the pair. Frequent sets of any size use Spark's distributed
+FP-growth.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Items of a basket that are paired in one task.
+BLOCK = 1000
+
 
 def session_products(e: DataFrame, event_type: str) -> DataFrame:
     """Distinct (user_session, product_id) of rows of exactly ``event_type``."""
@@ -25,14 +28,36 @@ def session_products(e: DataFrame, event_type: str) -> DataFrame:
     )
 
 
-def pair_counts(members: DataFrame, key: str = "user_session", item: str = "product_id") -> DataFrame:
-    """For every unordered pair of items sharing a key: (first larger id, second smaller id, keys)."""
-    a = members.select(F.col(key).alias("_k"), F.col(item).alias("first_pid"))
-    b = members.select(F.col(key).alias("_k"), F.col(item).alias("second_pid"))
+def pair_counts(
+    members: DataFrame, key: str = "user_session", item: str = "product_id", block: int = BLOCK
+) -> DataFrame:
+    """For every unordered pair of items sharing a key: (first larger id, second smaller id, keys).
+
+    The pairs of a basket grow with the square of its size, so a basket of
+    more than ``block`` items is dealt into blocks, and each two blocks meet
+    under a join key of their own.
+    """
+    large = (
+        members.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block)
+    )
+    blocks = F.ceil(F.coalesce("_n", F.lit(1)) / block).cast("int")
+    dealt = (
+        members.select(F.col(key).alias("_k"), F.col(item).alias("_item"))
+        .join(large, "_k", "left")
+        .select("_k", "_item", blocks.alias("_blocks"), F.pmod(F.xxhash64("_item"), blocks).cast("int").alias("_block"))
+    )
+    a = dealt.select(
+        "_k", F.col("_item").alias("_a"), F.col("_block").alias("_low"),
+        F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("_high"),
+    )
+    b = dealt.select(
+        "_k", F.col("_item").alias("_b"), F.col("_block").alias("_high"),
+        F.explode(F.sequence(F.lit(0), "_block")).alias("_low"),
+    )
     return (
-        a.join(b, "_k")
-        .where(F.col("first_pid") > F.col("second_pid"))
-        .groupBy("first_pid", "second_pid")
+        a.join(b, ["_k", "_low", "_high"])
+        .where((F.col("_low") < F.col("_high")) | (F.col("_a") > F.col("_b")))
+        .groupBy(F.greatest("_a", "_b").alias("first_pid"), F.least("_a", "_b").alias("second_pid"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 

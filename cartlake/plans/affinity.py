@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
 from cartlake.plans.metrics import CLEAN_CTE
+from cartlake.session import shared_dir
 
 
 def also_viewed_products(e: DataFrame, k: int = 5) -> DataFrame:
@@ -73,8 +74,9 @@ FREQUENT_ITEMSETS_SQL = f"WITH RECURSIVE {ITEMSET_CTES}\nSELECT items, size, fre
 
 def association_rules(e: DataFrame, min_count: int | None = None, min_confidence: float = 0.1) -> DataFrame:
     """'Bought X, also bought Y' rules from the frequent sets, with confidence and lift."""
-    b = baskets.baskets(e)
-    sets = baskets.frequent_itemsets(b, min_count)
+    shared_dir(e.sparkSession)
+    b = baskets.baskets(e).checkpoint()
+    sets = baskets.frequent_itemsets(b, min_count).checkpoint()
     return baskets.association_rules(sets, b.count(), min_confidence)
 
 

@@ -28,6 +28,7 @@ from cartlake.functions.columns import (
     rounded_ratio,
     units_to_amount,
 )
+from cartlake.operators import baskets
 from cartlake.operators.cleaning import CLEAN_EVENTS_SQL
 from cartlake.operators.sequences import collapse_copies, hour_bucket, with_next_key
 
@@ -230,30 +231,9 @@ FROM v JOIN r ON v.day = r.day ORDER BY v.day
 def product_pairs(e: DataFrame) -> DataFrame:
     """Every pair of products bought in the same session, with session counts.
 
-    Baskets are the distinct purchased products of a session. The self-join
-    on the session is an equi-join: adaptive execution splits the partition
-    of an outsized basket across tasks, and the pair counts are combined
-    map-side before the final shuffle.
+    Baskets are the distinct purchased products of a session.
     """
-    basket = (
-        e.where((F.col("event_type") == "purchase") & F.col("product_id").isNotNull())
-        .select("user_session", "product_id")
-        .distinct()
-    )
-    a = basket.alias("a")
-    b = basket.alias("b")
-    return (
-        a.join(
-            b,
-            (F.col("a.user_session") == F.col("b.user_session"))
-            & (F.col("a.product_id") > F.col("b.product_id")),
-        )
-        .groupBy(
-            F.col("a.product_id").alias("first_pid"),
-            F.col("b.product_id").alias("second_pid"),
-        )
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    return baskets.pair_counts(baskets.session_products(e, "purchase"))
 
 
 PRODUCT_PAIR_COUNTS_SQL = f"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -33,6 +33,21 @@ def _pairs(spark, tables):
     return [tuple(r) for r in baskets.pair_counts(baskets.session_products(e, "purchase")).collect()]
 
 
+def test_pairs_of_baskets_cut_into_blocks(spark):
+    members = {("a", i) for i in range(7)} | {("b", i) for i in range(3, 12)} | {("c", 4)}
+    df = spark.createDataFrame(sorted(members), "user_session string, product_id long")
+    expected = Counter((i, j) for k, i in members for m, j in members if k == m and i > j)
+    for block in (1, 2, 5, 100):
+        got = {(r[0], r[1]): r[2] for r in baskets.pair_counts(df, block=block).collect()}
+        assert got == expected
+
+
+def test_one_basket_of_thousands_of_products(spark):
+    df = spark.range(3000).selectExpr("'made up' AS user_session", "id AS product_id")
+    pairs = baskets.pair_counts(df)
+    assert pairs.selectExpr("count(*)", "min(cnt)", "max(cnt)").first() == (3000 * 2999 // 2, 1, 1)
+
+
 def test_components_match_union_find(spark, sf01):
     pairs = _pairs(spark, sf01)
     parent = {}
