@@ -90,13 +90,20 @@ def _join_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _lists([_nearest(ids[a:b], vectors[a:b], NEIGHBOURS // 2) for a, b in zip(at[:-1], at[1:], strict=True) if b - a > 1])
 
 
-def _best(lists: DataFrame) -> DataFrame:
-    """The nearest distinct entries of each node's lists."""
-    entries = lists.select("node", F.explode("near").alias("n")).groupBy("node", "n.other").agg(F.min("n.distance").alias("distance"))
+def _best(found: DataFrame, graph: DataFrame | None = None) -> DataFrame:
+    """The nearest distinct entries of each node's lists, and how many of them are ``fresh``, not in the graph before."""
+
+    def entries(lists: DataFrame, held: bool) -> DataFrame:
+        return lists.select("node", F.explode("near").alias("n")).select("node", "n.other", "n.distance", F.lit(held).alias("held"))
+
+    rows = entries(found, False)
+    if graph is not None:
+        rows = rows.unionByName(entries(graph, True))
+    rows = rows.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.bool_or("held").alias("held"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
     return (
-        entries.withColumn("place", place).where(F.col("place") <= NEIGHBOURS)
-        .groupBy("node").agg(F.collect_list(F.struct("distance", "other")).alias("near"))
+        rows.withColumn("place", place).where(F.col("place") <= NEIGHBOURS)
+        .groupBy("node").agg(F.collect_list(F.struct("distance", "other")).alias("near"), F.count_if(~F.col("held")).alias("fresh"))
     )
 
 
@@ -125,12 +132,10 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
             groups.join(nodes.select(F.col("node").alias("member"), "vector"), "member")
             .groupBy("node", "group").agg(F.collect_list(F.struct(F.col("member").alias("node"), "vector")).alias("members"))
         )
-        after = saved(_best(joined.select("members").mapInArrow(_join_group, _LISTS).unionByName(graph)), "vector-graph")
-        new = after.select("node", F.explode("near.other").alias("other")).join(edges, ["node", "other"], "left_anti").count()
-        graph = after
-        if new < SETTLED * n * NEIGHBOURS:
+        graph = saved(_best(joined.select("members").mapInArrow(_join_group, _LISTS), graph), "vector-graph")
+        if (graph.agg(F.sum("fresh")).first()[0] or 0) < SETTLED * n * NEIGHBOURS:
             break
-    return graph
+    return graph.select("node", "near")
 
 
 def _distance(a: str, b: str) -> Column:
