@@ -1,13 +1,13 @@
 """Benchmark items that documents repeat, also with edits, by seeds and local alignment.
 
-Runs of four words of a test item are its seeds. A stretch of a document that
-holds one of the item's rarer seeds is aligned with the item word by word
-(Smith-Waterman), which bridges changed, added and missing words. The score is
-the share of the best possible alignment; from ``LEAK`` on it counts as a copy.
+Runs of four words of a test item are its seeds. Every stretch of a document
+that holds a seed is aligned with the item word by word (Smith-Waterman), which
+bridges changed, added and missing words. The score is the share of the best
+possible alignment; from ``LEAK`` on it counts as a copy.
 
-How rare a seed is comes from all documents, and is judged within its item, so
-that an item copied a thousand times keeps its seeds. Test items are sent to
-the workers in blocks of bounded size, each of which reads the corpus once.
+Common seeds are followed up like rare ones, as a heavily edited copy may have
+kept no other. Test items are sent to the workers in blocks of bounded size,
+each of which reads the corpus once.
 
 Null or empty texts and items match nothing, and items under four words are
 one seed. Rows that repeat an id are reported on their own.
@@ -19,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.packing import sliced
 from cartlake.llm.tables import join_to_large, read, saved, text_key
-from cartlake.llm.words import ngram_hashes, words
+from cartlake.llm.words import Words, ngram_hashes, words
 
 SEED_WORDS = 4
 MATCH, CHANGE, GAP = 2, -1, -1
@@ -33,7 +33,10 @@ LEAK = 0.5
 #: Bytes of test items that are sent to the workers at once.
 BLOCK_BYTES = 8 << 20
 
-_FOUND = "doc_id long, text_key long, item_id long, seed long, at long, passage array<long>, item array<long>"
+#: Places of seeds, and pairs of a stretch and an item, that are worked on at once.
+PLACES, PAIRS = 200_000, 500
+
+_FOUND = "doc_id long, text_key long, item_id long, item_key long, at long, score double"
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -57,105 +60,89 @@ def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _stretches(items: dict[int, np.ndarray]):
-    """Finds stretches of documents that hold a seed of an item."""
-    seeds = []
-    for item, w in items.items():
-        n = min(SEED_WORDS, len(w))
-        grams, at = ngram_hashes(w, np.array([0, len(w)]), n)
-        seeds += [(int(g), item, int(a), n) for g, a in zip(grams, at, strict=True)]
-    seeds.sort()
-    keys = np.array([s[0] for s in seeds], np.uint64)
-    sizes = sorted({s[3] for s in seeds})
+def _table(rows: list[np.ndarray]) -> np.ndarray:
+    table = np.zeros((len(rows), max(map(len, rows))), np.uint64)
+    for row, values in zip(table, rows, strict=True):
+        row[: len(values)] = values
+    return table
+
+
+def _scores(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, items: list[np.ndarray], item: np.ndarray) -> np.ndarray:
+    """Share of the best possible alignment that each stretch of words reaches with its item."""
+    length = np.array([len(i) for i in items])[item]
+    score = np.zeros(len(item))
+    order = np.argsort(length, kind="stable")  # so that the rows of one table have about the same size
+    for k in range(0, len(order), PAIRS):
+        part = order[k : k + PAIRS]
+        best = align(_table([hashes[begin[p] : end[p]] for p in part]), _table([items[item[p]] for p in part]))
+        score[part] = best / (MATCH * length[part])
+    return score
+
+
+def _copies(items: list[np.ndarray], ids: pa.Array, keys: pa.Array):
+    """Finds the stretches of documents that hold a seed of an item, and keeps those that are copies."""
+    lengths = np.array([len(i) for i in items])
+    seeds = {}
+    for n in np.unique(np.minimum(lengths, SEED_WORDS)).tolist():
+        own = np.flatnonzero(np.minimum(lengths, SEED_WORDS) == n)
+        found = [ngram_hashes(items[k], np.array([0, lengths[k]]), n) for k in own]
+        grams, offsets = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(grams, kind="stable")
+        seeds[n] = grams[order], np.repeat(own, [len(g) for g, _ in found])[order], offsets[order]
+
+    def stretches(w: Words) -> Iterator[np.ndarray]:
+        """Document, item, begin and end; neighbouring seeds of one copy share their stretch."""
+        for n, (known, owner, offset) in seeds.items():
+            grams, at = ngram_hashes(w.hashes, w.offsets, n)
+            low, high = np.searchsorted(known, grams), np.searchsorted(known, grams, "right")
+            hits = np.flatnonzero(high > low)
+            part = np.cumsum((high - low)[hits]) // PLACES
+            for p in np.unique(part):
+                some = hits[part == p]
+                many = (high - low)[some]
+                seed = np.arange(many.sum()) + np.repeat(low[some] - np.cumsum(many) + many, many)
+                place, item = np.repeat(at[some], many), owner[seed]
+                doc = np.searchsorted(w.offsets, place, "right") - 1
+                slack = 2 + lengths[item] // 4
+                begin = place - offset[seed]
+                end = np.minimum(w.offsets[doc + 1], begin + lengths[item] + slack)
+                yield np.unique(np.stack([doc, item, np.maximum(w.offsets[doc], begin - slack), end]), axis=1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             w = words(batch.column("text"))
-            rows: list[tuple] = []
-            for n in sizes:
-                grams, at = ngram_hashes(w.hashes, w.offsets, n)
-                low = np.searchsorted(keys, grams)
-                hits = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == grams)
-                doc = np.searchsorted(w.offsets, at[hits], "right") - 1
-                for h, d in zip(hits.tolist(), doc.tolist(), strict=True):
-                    k = int(low[h])
-                    while k < len(seeds) and seeds[k][0] == int(grams[h]):
-                        _, item, offset, size = seeds[k]
-                        k += 1
-                        if size != n:
-                            continue
-                        length = len(items[item])
-                        slack = 2 + length // 4
-                        begin = max(int(w.offsets[d]), int(at[h]) - offset - slack)
-                        end = min(int(w.offsets[d + 1]), int(at[h]) - offset + length + slack)
-                        rows.append((d, item, int(grams[h]), begin - int(w.offsets[d]), begin, end))
-            seen, kept = set(), []
-            for r in rows:  # neighbouring seeds of one copy share their stretch
-                if (key := (r[0], r[1], r[2], r[3])) not in seen:
-                    seen.add(key)
-                    kept.append(r)
-            signed = w.hashes.view(np.int64)
-            take = pa.array([r[0] for r in kept], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(take), batch.column("text_key").take(take),
-                    pa.array([r[1] for r in kept], pa.int64()),
-                    pa.array([np.uint64(r[2]).astype(np.int64) for r in kept], pa.int64()),
-                    pa.array([r[3] for r in kept], pa.int64()),
-                    pa.array([signed[r[4] : r[5]] for r in kept], pa.list_(pa.int64())),
-                    pa.array([items[r[1]].view(np.int64) for r in kept], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "text_key", "item_id", "seed", "at", "passage", "item"],
-            )
+            for doc, item, begin, end in stretches(w):
+                score = _scores(w.hashes, begin, end, items, item)
+                copy = score >= LEAK
+                doc, item = doc[copy], item[copy]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(doc)), batch.column("text_key").take(pa.array(doc)),
+                        ids.take(pa.array(item)), keys.take(pa.array(item)), pa.array(begin[copy] - w.offsets[doc]), pa.array(score[copy]),
+                    ],
+                    ["doc_id", "text_key", "item_id", "item_key", "at", "score"],
+                )
 
     return find
 
 
-def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, 500):
-            part = batch.slice(k, 500)
-            passages, items = (part.column(c).to_pylist() for c in ("passage", "item"))
-            tables = []
-            for lists in (passages, items):
-                table = np.zeros((len(lists), max(map(len, lists))), np.int64)
-                for row, values in zip(table, lists, strict=True):
-                    row[: len(values)] = values
-                tables.append(table)
-            score = align(*tables) / (MATCH * np.array([len(i) for i in items]))
-            columns = [part.column(c) for c in ("doc_id", "text_key", "item_id", "at")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(score)], ["doc_id", "text_key", "item_id", "at", "score"])
-
-
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Copies of test items: ``doc_id``, ``text_key``, ``item_id``, ``score`` and ``at``, the word where the best passage starts."""
-    items = benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct()
+    items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text", text_key().alias("item_key")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(size) // BLOCK_BYTES
     rows = docs.select("doc_id", "text", text_key().alias("text_key"))
-    found = []
+    found = docs.sparkSession.createDataFrame([], _FOUND)
     for b in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).orderBy("item_id", "text").toPandas()
-        w = words(pa.array(block["text"], pa.string()))
-        own = {int(i): w.hashes[x:y] for i, x, y in zip(block["item_id"], w.offsets[:-1], w.offsets[1:], strict=True) if y > x}
-        if own:
-            found.append(saved(rows.mapInArrow(_stretches(own), _FOUND), "benchmark-seeds"))
-    if not found:
-        return docs.sparkSession.createDataFrame([], "doc_id long, text_key long, item_id long, score double, at long")
-    hits = found[0]
-    for more in found[1:]:
-        hits = hits.unionByName(more)
-    counts = hits.groupBy("item_id", "seed").agg(F.count(F.lit(1)).alias("copies"))
-    rare = counts.withColumn("place", F.percent_rank().over(Window.partitionBy("item_id").orderBy("copies"))).where("place <= 0.5")
-    stretches = (
-        hits.join(rare.select("item_id", "seed"), ["item_id", "seed"], "left_semi")
-        .drop("seed")
-        .dropDuplicates(["doc_id", "text_key", "item_id", "at"])
-    )
+        block = items.where(F.pmod("item_key", F.lit(blocks)) == b).orderBy("item_id", "text").toArrow().combine_chunks()
+        w = words(block.column("text"))
+        block = block.filter(pa.array(np.diff(w.offsets) > 0))
+        if block.num_rows:
+            own = [w.hashes[x:y] for x, y in zip(w.offsets[:-1], w.offsets[1:], strict=True) if y > x]
+            ids, keys = (block.column(c).combine_chunks() for c in ("item_id", "item_key"))
+            found = found.unionByName(rows.mapInArrow(_copies(own, ids, keys), _FOUND))
     return (
-        stretches.mapInArrow(_scores, "doc_id long, text_key long, item_id long, at long, score double")
-        .where(F.col("score") >= LEAK)
-        .groupBy("doc_id", "text_key", "item_id")
+        found.groupBy("doc_id", "text_key", "item_id", "item_key")
         .agg(F.max(F.struct("score", -F.col("at"))).alias("best"))
         .select("doc_id", "text_key", "item_id", F.col("best.score").alias("score"), (-F.col("best.col2")).alias("at"))
     )

@@ -131,6 +131,14 @@ def test_leaks_survive_edits(spark, docs):
     assert benchmark_leaks.without_leaks(more, tests).count() == docs.count()
 
 
+def test_leaks_find_heavily_edited_copies_beside_exact_ones(spark):
+    item = _text(30).split()
+    edited = [f"changed{k}" if k % 6 == 5 else w for k, w in enumerate(item)]
+    docs = spark.createDataFrame([_row(k, " ".join([_text(50), *copy, _text(50)])) for k, copy in enumerate((item, edited, []))], SCHEMA)
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in benchmark_leaks.leaks(docs, tests).collect()) == [0, 1]
+
+
 def test_licences_are_found_across_line_breaks(spark, docs):
     notice = 'Released under\nthe "MIT License".'
     found = licence_scan.licences(docs.unionByName(spark.createDataFrame([_row(20, _text(9) + "\n" + notice)], SCHEMA))).collect()
