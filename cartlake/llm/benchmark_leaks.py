@@ -10,7 +10,8 @@ kept no other. Test items are sent to the workers in blocks of bounded size,
 each of which reads the corpus once.
 
 Null or empty texts and items match nothing, and items under four words are
-one seed. Rows that repeat an id are reported on their own.
+one seed. Rows that repeat an id are reported on their own, and so are items
+that share an id or have none.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ def _copies(items: list[np.ndarray], ids: pa.Array, keys: pa.Array):
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Copies of test items: ``doc_id``, ``text_key``, ``item_id``, ``score`` and ``at``, the word where the best passage starts."""
-    items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text", text_key().alias("item_key")).distinct()
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text", text_key().alias("item_key")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(size) // BLOCK_BYTES
     rows = docs.select("doc_id", "text", text_key().alias("text_key"))

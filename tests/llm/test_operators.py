@@ -139,6 +139,15 @@ def test_leaks_find_heavily_edited_copies_beside_exact_ones(spark):
     assert sorted(r["doc_id"] for r in benchmark_leaks.leaks(docs, tests).collect()) == [0, 1]
 
 
+def test_leaks_of_items_that_share_an_id_or_have_none(spark):
+    items = [_text(30) for _ in range(4)]
+    docs = spark.createDataFrame([_row(k, f"{_text(20)} {item} {_text(20)}") for k, item in enumerate(items)], SCHEMA)
+    tests = spark.createDataFrame(list(zip((1, 1, None, None), items, strict=True)), "item_id long, text string")
+    found = benchmark_leaks.leaks(docs, tests).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (2, None), (3, None)]
+    assert benchmark_leaks.without_leaks(docs, tests).isEmpty()
+
+
 def test_licences_are_found_across_line_breaks(spark, docs):
     notice = 'Released under\nthe "MIT License".'
     found = licence_scan.licences(docs.unionByName(spark.createDataFrame([_row(20, _text(9) + "\n" + notice)], SCHEMA))).collect()
