@@ -7,6 +7,10 @@ each other, and blocks in the same element, are joined by edges, so a short
 paragraph between two long ones stays with them. The minimum cut then labels
 all blocks of the page at once.
 
+A class name such as "sidebar" speaks against an element the more, the less of
+the page's text it holds: on an element around the whole page it is about the
+layout. An article or main element inside starts afresh.
+
 Null and empty pages, and pages without content, give an empty text. A tag or
 comment that the end of the page cuts off is dropped. Rows that repeat an id
 are extracted on their own.
@@ -18,6 +22,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +37,9 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without readable text.
 SILENT = frozenset("script style noscript template svg math head title iframe object canvas select textarea button".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog fieldset".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog".split())
+#: Elements that count like a name below, as some pages stand in one form.
+FORMS = frozenset(("form", "fieldset"))
 MAIN = frozenset(("article", "main"))
 #: Words in class, id and role that name parts around the main text.
 NAMES = frozenset(
@@ -41,27 +48,50 @@ NAMES = frozenset(
     "pagination popup promo promoted promotion related reply replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-SURE, FOLLOWS, SIBLING = 1000, 2, 1
+#: Words that, before such a name, make it a topic or feature of the page: "category-social", "with-sidebar".
+ABOUT = frozenset("category has no tag topic with without".split())
+SURE, NAMED, IN_MAIN, FOLLOWS, SIBLING = 1000, 60, 20, 2, 1
 
 _NAME = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
 
 
+class _Block(NamedTuple):
+    text: str
+    boiler: bool
+    named: int
+    main: bool
+    linked: int
+    parent: int
+
+
+def _is_named(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether class, id or role name a part around the main text."""
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                parts = _NAME.findall(name)
+                if not NAMES.isdisjoint(parts) and parts[0] not in ABOUT:
+                    return True
+    return False
+
+
 class _Blocks(HTMLParser):
-    """Collects text blocks with the costs that their surroundings give them."""
+    """Collects text blocks with what their surroundings say about them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool]] = []  # tag, boilerplate, inside the main element
-        self.blocks: list[tuple[str, bool, bool, int, int]] = []  # text, boilerplate, main, linked characters, parent
+        self.stack: list[tuple[str, bool, int, bool]] = []  # tag, boilerplate, innermost named element, inside the main element
+        self.around = [0]  # for each named element the one around it; 0 is none
+        self.blocks: list[_Block] = []
         self.text: list[str] = []
         self.linked = self.silent = self.links = self.parent = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            boiler, main = self.stack[-1][1:] if self.stack else (False, False)
-            self.blocks.append((text, boiler, main, self.linked, self.parent))
+            boiler, named, main = self.stack[-1][1:] if self.stack else (False, 0, False)
+            self.blocks.append(_Block(text, boiler, named, main, self.linked, self.parent))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -73,13 +103,17 @@ class _Blocks(HTMLParser):
         self.flush()
         if tag in VOID:
             return
-        boiler, main = self.stack[-1][1:] if self.stack else (False, False)
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())}
-        boiler = boiler or tag in BOILERPLATE or (tag == "header" and not main) or bool(names & NAMES and tag not in ("html", "body"))
+        boiler, named, main = self.stack[-1][1:] if self.stack else (False, 0, False)
+        if tag in MAIN:
+            boiler, named = boiler and tag != "main", 0
+        boiler = boiler or tag in BOILERPLATE or (tag == "header" and not main)
+        if tag in FORMS or (tag not in ("html", "body") and _is_named(attrs)):
+            self.around.append(named)
+            named = len(self.around) - 1
         if tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
             self.parent += 1
         self.silent += tag in SILENT
-        self.stack.append((tag, boiler, main or tag in MAIN))
+        self.stack.append((tag, boiler, named, main or tag in MAIN))
 
     def handle_startendtag(self, tag, attrs):
         if tag in INLINE:
@@ -94,7 +128,7 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - (tag == "a"))
             return
         self.flush()
-        if any(t == tag for t, _, _ in self.stack):
+        if any(e[0] == tag for e in self.stack):
             while True:
                 last = self.stack.pop()[0]
                 self.silent -= last in SILENT
@@ -109,14 +143,29 @@ class _Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def costs(text: str, boiler: bool, main: bool, linked: int, has_main: bool) -> tuple[int, int]:
+def name_costs(blocks: list[_Block], around: list[int]) -> list[int]:
+    """For each named element the capacity towards boilerplate: the share of the page's text outside it."""
+    inside = [0] * len(around)
+    for block in blocks:
+        element = 0 if block.boiler else block.named
+        while element:
+            inside[element] += len(block.text)
+            element = around[element]
+    total = sum(len(b.text) for b in blocks if not b.boiler)
+    return [0, *(NAMED * (total - n) // max(total, 1) for n in inside[1:])]
+
+
+def costs(block: _Block, name_cost: int, has_main: bool) -> tuple[int, int]:
     """Capacities towards content and towards boilerplate."""
-    if boiler:
+    if block.boiler:
         return 0, SURE
-    content = 3 + min(len(text) // 20, 12)
-    if main:
-        return SURE, 0 if 2 * linked < len(text) else content
-    return content, 4 + 12 * linked // len(text) + 20 * has_main
+    size = len(block.text)
+    content = 3 + min(size // 20, 12)
+    if block.main and not name_cost:
+        return SURE, 0 if 2 * block.linked < size else content
+    if block.main:
+        return content + IN_MAIN, name_cost + 12 * block.linked // size
+    return content, 4 + 12 * block.linked // size + IN_MAIN * has_main + name_cost
 
 
 def min_cut(capacities: list[tuple[int, int]], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -160,16 +209,17 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    has_main = any(b[2] for b in blocks)
+    has_main = any(b.main for b in blocks)
     edges, last = [], {}
     for k, block in enumerate(blocks):
         if k:
             edges.append((k - 1, k, FOLLOWS))
-        if block[4] in last:
-            edges.append((last[block[4]], k, SIBLING))
-        last[block[4]] = k
-    keep = min_cut([costs(t, boiler, main, linked, has_main) for t, boiler, main, linked, _ in blocks], edges)
-    return "\n".join(b[0] for b, k in zip(blocks, keep, strict=True) if k)
+        if block.parent in last:
+            edges.append((last[block.parent], k, SIBLING))
+        last[block.parent] = k
+    named = name_costs(blocks, parser.around)
+    keep = min_cut([costs(b, named[b.named], has_main) for b in blocks], edges)
+    return "\n".join(b.text for b, k in zip(blocks, keep, strict=True) if k)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

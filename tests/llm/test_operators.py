@@ -161,6 +161,11 @@ def test_licences_are_found_across_line_breaks(spark, docs):
         ("<nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two  <b>three</b></p><script>x('</p>')</script></article><footer>F</footer>", "A & B\nOne two three"),
         ("<article><p>Text of the page</p><div class='comments'><p>Nice one</p></div></article>", "Text of the page"),
         ("<article><p>Cut off in a ta<", "Cut off in a ta"),
+        ("<div class='with-sidebar'><article><p>Short text</p></article><div class='sidebar'><p>Latest</p></div></div>", "Short text"),
+        ("<article class='post category-social'><h1>Title</h1><p>Short text</p></article><p>Imprint</p>", "Title\nShort text"),
+        ("<div id='search-page'><main><p>Short text</p></main></div>", "Short text"),
+        (f"<div class='notice'><h1>Title</h1><p>{'long text ' * 30}</p></div><div class='ad'><p>Buy</p></div>", "Title\n" + ("long text " * 30).strip()),
+        (f"<article><p>{'long text ' * 60}</p></article><ol class='comments'><li><article class='comment-body'><p>{'I agree ' * 30}</p></article></li></ol>", ("long text " * 60).strip()),
     ],
 )
 def test_main_text(html, text):
