@@ -6,8 +6,9 @@ against a passage of similar length that holds enough of its bigrams; these
 bounds discard almost every template before any passage is scored.
 
 Null and empty texts match nothing. Rows that repeat an id are reported on
-their own. A document can carry several licences; a passage counts for the one
-that fits it best, and of equally good passages the first is reported.
+their own. A document can carry several licences; each passage counts for the
+one that fits it best. Of a licence's passages the best is reported, and of
+equally good ones the first.
 """
 
 from __future__ import annotations
@@ -74,56 +75,66 @@ def _bigrams(text: str) -> np.ndarray:
     return ngram_hashes(w.hashes, w.offsets, 2)[0]
 
 
-def best_passage(at: np.ndarray, grams: np.ndarray, size: int) -> tuple[float, int, int]:
-    """Best Dice score of a passage with a template of ``size`` bigrams, its first bigram and its length.
+def passages(at: np.ndarray, grams: np.ndarray, size: int) -> Iterator[tuple[float, int, int]]:
+    """Passages that reach ``SCORE`` with a template of ``size`` bigrams: score, first bigram and length.
 
     ``at`` and ``grams`` are the places and values of the document's bigrams
-    that the template has. A best passage starts and ends with such a bigram.
+    that the template has. A passage starts and ends with such a bigram.
     """
     need = SCORE / (2 - SCORE)
-    best = (0.0, 0, 0)
-    for i in range(len(at) - int(np.ceil(need * size)) + 1):
-        end = np.searchsorted(at, at[i] + size / need, "right")
+    least = int(np.ceil(need * size))
+    dense = np.flatnonzero(at[least - 1 :] - at[: len(at) - least + 1] <= size / need)
+    ends = np.searchsorted(at, at[dense] + size / need, "right")
+    for i, end in zip(dense.tolist(), ends.tolist(), strict=True):
         seen: set[int] = set()
-        for j in range(i, end):
-            seen.add(int(grams[j]))
-            length = int(at[j] - at[i]) + 1
-            score = 2 * len(seen) / (length + size)
-            if score > best[0]:
-                best = (score, int(at[i]), length)
-        if best[0] == 1:
-            break
-    return best
+        for place, gram in zip(at[i:end].tolist(), grams[i:end].tolist(), strict=True):
+            if gram not in seen:
+                seen.add(gram)
+                length = place - int(at[i]) + 1
+                score = 2 * len(seen) / (length + size)
+                if score >= SCORE:
+                    yield score, int(at[i]), length
 
 
 def _scan(templates: tuple[tuple[str, str], ...]):
     sets = [np.unique(_bigrams(text)) for _, text in templates]
-    known = np.unique(np.concatenate(sets))
-    need = [int(np.ceil(SCORE / (2 - SCORE) * len(s))) for s in sets]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    known = np.concatenate(sets)
+    order = np.argsort(known, kind="stable")
+    known, owner = known[order], owner[order]
+    need = np.array([int(np.ceil(SCORE / (2 - SCORE) * len(s))) for s in sets])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             w = words(batch.column("text"), punctuation=False)
             grams, at = ngram_hashes(w.hashes, w.offsets, 2)
-            hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
-            doc = np.searchsorted(w.offsets, at[hits], "right") - 1
-            cuts = np.append(np.flatnonzero(np.diff(doc, prepend=-1)), len(doc))
+            low = np.searchsorted(known, grams)
+            hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == grams)
+            low = low[hits]
+            many = np.searchsorted(known, grams[hits], "right") - low
+            template = owner[np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)]
+            hits = np.repeat(hits, many)
+            pair = (np.searchsorted(w.offsets, at[hits], "right") - 1) * len(sets) + template
+            order = np.argsort(pair, kind="stable")
+            pair, hits = pair[order], hits[order]
+            cuts = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
+            enough = np.flatnonzero(np.diff(cuts) >= need[pair[cuts[:-1]] % len(sets)])
+            found: dict[int, list[tuple[float, str, int, int]]] = {}
+            for a, b in zip(cuts[enough].tolist(), cuts[enough + 1].tolist(), strict=True):
+                doc, k = divmod(int(pair[a]), len(sets))
+                mine = hits[a:b]
+                for score, first, length in passages(at[mine], grams[mine], len(sets[k])):
+                    found.setdefault(doc, []).append((-score, templates[k][0], first - int(w.offsets[doc]), length + 1))
             rows = []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                found: dict[str, tuple[float, int, int]] = {}
-                for (name, _), own, least in zip(templates, sets, need, strict=True):
-                    if b - a < least:
-                        continue
-                    mine = hits[a:b][np.isin(grams[hits[a:b]], own)]
-                    if len(mine) >= least:
-                        score, first, length = best_passage(at[mine], grams[mine], len(own))
-                        if score >= SCORE and score > found.get(name, (0.0,))[0]:
-                            found[name] = (score, first - int(w.offsets[doc[a]]), length + 1)
-                taken: list[tuple[int, int]] = []
-                for name, (score, first, size) in sorted(found.items(), key=lambda f: (-f[1][0], f[0])):
-                    if all(first >= y or first + size <= x for x, y in taken):  # else another licence fits this passage better
-                        taken.append((first, first + size))
-                        rows.append((int(doc[a]), name, score, first, size))
+            for doc, candidates in found.items():
+                taken = np.zeros(int(w.offsets[doc + 1] - w.offsets[doc]), bool)
+                reported = set()
+                for score, name, first, size in sorted(candidates):
+                    if not taken[first : first + size].any():  # else another passage fits these words better
+                        taken[first : first + size] = True
+                        if name not in reported:
+                            reported.add(name)
+                            rows.append((doc, name, -score, first, size))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())),

@@ -154,6 +154,15 @@ def test_licences_are_found_across_line_breaks(spark, docs):
     assert [(r["doc_id"], r["licence"], r["first_word"], r["n_words"]) for r in found] == [(20, "MIT", 9, 5)]
 
 
+def test_licences_of_similar_wording_stand_side_by_side(spark):
+    text = (
+        "This work is licensed under the GNU General Public License, version 2. "
+        "This project is licensed under the GNU General Public License, version 3."
+    )
+    found = licence_scan.licences(spark.createDataFrame([_row(1, text)], SCHEMA)).collect()
+    assert [(r["licence"], r["first_word"]) for r in found] == [("GPL-2.0", 0), ("GPL-3.0", 14)]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
