@@ -42,29 +42,91 @@ SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
-_GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-later version."""
+_GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+_GNU_ONLY = """This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {licence}
+version {version} as published by the Free Software Foundation."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. """
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission. """
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+#: Without the names of author and work, which differ.
+_CC0 = "waived all copyright and related or neighboring rights to"
+_CC0_SOFTWARE = """dedicated all copyright and related and neighboring rights to this software to the public domain
+worldwide."""
+
+#: Short name, full name and version of the GNU licences.
+_GNU_LICENCES = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    for name, licence, version in _GNU_LICENCES:
+        yield name, f"This work is licensed under the GNU {licence}, version {version}."
+        for work in ("program", "library"):
+            yield name, _GNU.format(work=work, licence=licence, version=version)
+            yield name, _GNU_ONLY.format(work=work, licence=licence, version=version)
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for version, region in _CC_VERSIONS.items():
+        for short, terms in _CC_TERMS.items():
+            if version != "4.0":
+                terms = terms.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {terms} {version} {region} License."
+
+
 #: Licence and wording: notices that pages and files carry, and licence texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", _APACHE),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", _GPL),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", _BSD_START + _BSD_END),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", _BSD_START + _BSD_NAMES + _BSD_END),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License."),
+    ("CC0-1.0", _CC0),
+    ("CC0-1.0", _CC0_SOFTWARE),
+    *_creative_commons(),
+    *_gnu(),
+    ("ISC", "Licensed under the ISC License."),
     ("ISC", _ISC),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", _MIT),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("MPL-2.0", _MPL),
     ("Unlicense", _UNLICENSE),
 )

@@ -154,6 +154,24 @@ def test_licences_are_found_across_line_breaks(spark, docs):
     assert [(r["doc_id"], r["licence"], r["first_word"], r["n_words"]) for r in found] == [(20, "MIT", 9, 5)]
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cc = "This work is licensed under a Creative Commons Attribution-{} License."
+    bsd = licence_scan._BSD_START + "{}" + licence_scan._BSD_END.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS AND CONTRIBUTORS")
+    notices = {
+        "GPL-2.0": gnu.format("program", "General Public License", 2), "GPL-3.0": gnu.format("program", "General Public License", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", 2.1), "LGPL-3.0": gnu.format("program", "Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", 3),
+        "CC-BY-NC-4.0": cc.format("NonCommercial 4.0 International"), "CC-BY-ND-4.0": cc.format("NoDerivatives 4.0 International"),
+        "CC-BY-NC-SA-3.0": cc.format("NonCommercial-ShareAlike 3.0 Unported"), "CC-BY-SA-3.0": cc.format("ShareAlike 3.0 United States"),
+        "CC0-1.0": "To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this work.",
+        "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(licence_scan._BSD_NAMES),
+    }
+    docs = spark.createDataFrame([_row(k, f"{_text(20)}\n{notice}\n{_text(20)}") for k, notice in enumerate(notices.values())], SCHEMA)
+    found = sorted((r["doc_id"], r["licence"]) for r in licence_scan.licences(docs).collect())
+    assert found == list(enumerate(notices))
+
+
 def test_licences_of_similar_wording_stand_side_by_side(spark):
     text = (
         "This work is licensed under the GNU General Public License, version 2. "
