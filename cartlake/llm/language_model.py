@@ -6,10 +6,13 @@ missing. The filter is a fixed number of bits for each entry and far smaller
 than a table, so every worker holds all of it.
 
 N-grams are single words, and pairs of a word with the last frequent word before
-it, which carries the language and the phrase past rare words in between. An
-n-gram enters from a fixed share of the corpus on, so however large the corpus,
-the number of entries has a bound. The probability of a word mixes its share
-after that frequent word with its overall share.
+it, which carries the language and the phrase past rare words in between. The
+probability of a word mixes its share after that frequent word with its overall
+share.
+
+An n-gram enters the filter from a fixed share of the corpus on, so however large
+the corpus, the filter has a bound. Rarer n-grams stay in a table divided by their
+hashes, and words whose pair is not in the filter meet their counts there.
 
 Beside the model's score stands an exact unigram score. The few most frequent
 words, again by share, are sent to the workers with their exact counts; all
@@ -29,13 +32,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.packing import runs, slices, split, unpack
+from cartlake.llm.packing import pack, runs, slices, split, unpack
 from cartlake.llm.tables import read, saved, text_key
 from cartlake.llm.words import mix, words
 
 #: Added to every count of the unigram score.
 SMOOTHING = 0.1
-#: N-grams below these shares of all tokens are not kept: context words, words with exact counts, filter entries.
+#: Least shares of all tokens for context words, words whose exact counts the workers hold, and filter entries.
 CONTEXT_SHARE, EXACT_SHARE, FILTER_SHARE = 2**-11, 2**-20, 2**-26
 #: Ratio of two steps of a quantised count, and bits and probes of each entry.
 STEP, BITS, PROBES = 1.25, 14, 7
@@ -47,6 +50,8 @@ PART_BYTES = 16 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _STEPS = 2 ** np.arange(7)[::-1]
+#: The upper bits of an n-gram's hash choose its part.
+_LOWER = np.uint64(40)
 
 
 class Tokens(NamedTuple):
@@ -68,15 +73,31 @@ def tokens(texts: pa.Array) -> Tokens:
     return Tokens(out, offsets)
 
 
-def pairs(t: Tokens, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the hash of its pair with the last context word before it, and that word (0 at the start)."""
-    is_context = context[np.minimum(np.searchsorted(context, t.hashes), len(context) - 1)] == t.hashes
+def _parts(grams: np.ndarray, parts: int) -> np.ndarray:
+    return (grams >> _LOWER) % np.uint64(parts)
+
+
+def _within(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash is or would be in a sorted array, and whether it is there."""
+    low = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return low, known[low] == hashes
+
+
+def _pair(before: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Hash of each pair. Pairs of a rare word are in the word's part; those of a frequent one are spread over all parts."""
+    grams = mix(before * _PAIR + hashes)
+    beside = (hashes >> _LOWER << _LOWER) | (grams & np.uint64((1 << 40) - 1))
+    return np.where(frequent, grams, beside)
+
+
+def contexts(t: Tokens, context: np.ndarray) -> np.ndarray:
+    """For each token the last context word before it, 0 at the start."""
+    _, is_context = _within(context, t.hashes)
     place = np.where(is_context, np.arange(len(t.hashes)), -1)
     last = np.maximum.accumulate(place)
     last = np.concatenate([[-1], last[:-1]]) if len(last) else last
     starts = np.repeat(t.offsets[:-1], np.diff(t.offsets))
-    before = np.where(last >= starts, t.hashes[last], np.uint64(0))
-    return mix(before * _PAIR + t.hashes), before
+    return np.where(last >= starts, t.hashes[last], np.uint64(0))
 
 
 class CountFilter(NamedTuple):
@@ -89,7 +110,7 @@ class CountFilter(NamedTuple):
     def count(self, grams: np.ndarray) -> np.ndarray:
         """Estimated counts; 0 for n-grams that are not held."""
         grams, which = np.unique(grams, return_inverse=True)
-        part = (grams % np.uint64(len(self.starts) - 1)).astype(np.int64)
+        part = _parts(grams, len(self.starts) - 1).astype(np.int64)
         base, size = self.starts[part], (self.starts[part + 1] - self.starts[part]).astype(np.uint64)
         step = np.zeros(len(grams), np.int64)
         held = self._holds(grams, base, size, np.flatnonzero(size), 1)
@@ -134,7 +155,7 @@ def _counted(grams: np.ndarray, parts: int) -> pa.RecordBatch:
     heads = runs(grams) if len(grams) else np.empty(0, np.int64)
     counts = np.diff(np.append(heads, len(grams)))
     grams = grams[heads]
-    return split(grams % np.uint64(parts), gram=grams, count=counts.astype(np.int64))
+    return split(_parts(grams, parts), gram=grams, count=counts.astype(np.int64))
 
 
 def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -173,12 +194,13 @@ def _frequent(least: float):
     return pick
 
 
-def _count_pairs(parts: int, context: np.ndarray):
+def _count_pairs(parts: int, context: np.ndarray, frequent: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 t = tokens(part.column("text"))
-                grams, before = pairs(t, context)
+                before = contexts(t, context)
+                grams = _pair(before, t.hashes, _within(frequent, t.hashes)[1])
                 yield _counted(np.concatenate([grams, mix(before + _PAIR)]), parts)
 
     return count
@@ -186,7 +208,11 @@ def _count_pairs(parts: int, context: np.ndarray):
 
 def _build_filter(least: float):
     def build(group: pa.Table) -> pa.Table:
-        return pa.table({"part": group.column("part")[:1], "bits": pa.array([filter_part(*_merged(group), least)], pa.binary())})
+        grams, counts = _merged(group)
+        table = pack(gram=grams, count=counts) if least > 1 else None  # else the filter holds them all
+        return pa.table({
+            "part": group.column("part")[:1], "bits": pa.array([filter_part(grams, counts, least)], pa.binary()), "records": pa.array([table], pa.binary()),
+        })
 
     return build
 
@@ -201,18 +227,26 @@ class Model(NamedTuple):
     tokens: int
     distinct: int
 
-    def log_probabilities(self, t: Tokens) -> np.ndarray:
-        """log10 of each token's probability."""
-        grams, before = pairs(t, self.context)
-        total = self.tokens + SMOOTHING * (self.distinct + 1)
-        alone = (self.filter.count(mix(t.hashes)) + SMOOTHING) / total
-        contexts, which = np.unique(before, return_inverse=True)
-        after = self.filter.count(mix(contexts + _PAIR))[which]
-        share = np.minimum(1.0, np.divide(self.filter.count(grams), after, out=np.zeros(len(grams)), where=after > 0))
-        return np.log10(np.minimum(1.0, np.where(after > 0, CONTEXT_WEIGHT * share + (1 - CONTEXT_WEIGHT) * alone, alone)))
+    @property
+    def smoothed_total(self) -> float:
+        return self.tokens + SMOOTHING * (self.distinct + 1)
+
+    def log_probabilities(self, t: Tokens, before: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of each token's probability, and whether its pair may be among the rarer ones outside the filter."""
+        known, which = np.unique(before, return_inverse=True)
+        after = self.filter.count(mix(known + _PAIR))[which]
+        pair = self.filter.count(_pair(before, t.hashes, frequent))
+        return _log_probability(pair, after, self.filter.count(t.hashes), self.smoothed_total), (pair == 0) & (self.filter.least > 1)
+
 
+def _log_probability(pair: np.ndarray, after: np.ndarray, alone: np.ndarray, total: float) -> np.ndarray:
+    """From the counts of the pair, of all pairs with its context word, and of the word."""
+    alone = (alone + SMOOTHING) / total
+    share = np.minimum(1.0, np.divide(pair, after, out=np.zeros(len(pair)), where=after > 0))
+    return np.log10(np.minimum(1.0, np.where(after > 0, CONTEXT_WEIGHT * share + (1 - CONTEXT_WEIGHT) * alone, alone)))
 
-_SCORED = "doc_id long, held_out boolean, text_key long, n_tokens long, n_rare long, known long, base double, score double, part long, records binary"
+
+_SCORED = "doc_id long, held_out boolean, text_key long, n_tokens long, n_asked long, known long, base double, score double, part long, records binary"
 
 
 def _score(model, parts: int):
@@ -221,23 +255,29 @@ def _score(model, parts: int):
         for batch in batches:
             for part in slices(batch):
                 t = tokens(part.column("text"))
-                low = np.minimum(np.searchsorted(m.frequent, t.hashes), len(m.frequent) - 1)
-                exact = m.frequent[low] == t.hashes
+                low, exact = _within(m.frequent, t.hashes)
                 base = np.where(exact, np.log10(m.counts[low] + SMOOTHING), 0.0)
+                before = contexts(t, m.context)
+                log, rare_pair = m.log_probabilities(t, before, exact)
                 starts = t.offsets[:-1]
                 n = np.diff(t.offsets)
-                known = np.add.reduceat(exact.astype(np.int64), starts)
+                ask = ~exact | rare_pair
                 rows = part.num_rows
                 yield _rows(
                     [
-                        part.column("doc_id"), part.column("held_out"), part.column("text_key"), pa.array(n), pa.array(n - known),
-                        pa.array(known), pa.array(np.add.reduceat(base, starts)),
-                        pa.array(np.add.reduceat(m.log_probabilities(t), starts)), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary()),
+                        part.column("doc_id"), part.column("held_out"), part.column("text_key"), pa.array(n),
+                        pa.array(np.add.reduceat(ask.astype(np.int64), starts)), pa.array(np.add.reduceat(exact.astype(np.int64), starts)),
+                        pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.where(rare_pair, 0.0, log), starts)),
+                        pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary()),
                     ]
                 )
-                rare = np.flatnonzero(~exact)
-                key = np.repeat(part.column("text_key").to_numpy(), n)[rare]
-                asked = split(t.hashes[rare] % np.uint64(parts), gram=t.hashes[rare], text=key)
+                at = np.flatnonzero(ask)
+                word, exact = t.hashes[at], exact[at]
+                context = np.where(rare_pair[at], np.searchsorted(m.context, before[at]) + (before[at] > 0), -1)
+                asked = split(
+                    _parts(np.where(exact, _pair(before[at], word, exact), word), parts), gram=word,
+                    text=np.repeat(part.column("text_key").to_numpy(), n)[at], context=context.astype(np.int16), count=np.where(exact, m.counts[low[at]], -1),
+                )
                 k = asked.num_rows
                 kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
                 yield _rows([*(pa.nulls(k, kind) for kind in kinds), *asked.columns])
@@ -249,34 +289,48 @@ def _rows(columns: list[pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SCORED.split(", ")])
 
 
-def _answer(parts: int):
+def _answer(parts: int, context: np.ndarray, after: np.ndarray, total: float):
+    """``context`` are the context words after a 0 for the start, and ``after`` how many pairs each has."""
+
     def answer(key, asked: pa.Table, held: pa.Table) -> pa.Table:
-        """For each text the sum over its rare words, how many there are and how many are known."""
+        """For each text the sums over the words it asked for, how many there are and how many are known."""
         if not asked.num_rows:
             return pa.table({"part": pa.array([], pa.int64()), "records": pa.array([], pa.binary())})
         a = unpack(asked.column("records"))
-        counts = np.zeros(len(a["gram"]))
-        if held.num_rows:
-            h = unpack(held.column("records"))
-            low = np.minimum(np.searchsorted(h["gram"], a["gram"]), len(h["gram"]) - 1)
-            counts = np.where(h["gram"][low] == a["gram"], h["count"][low], 0)
-        return pa.Table.from_batches([_summed(a["text"], np.log10(counts + SMOOTHING), np.ones(len(counts), np.int64), (counts > 0).astype(np.int64), parts)])
+        h = unpack(held.column("records")) if held.num_rows else {"gram": np.zeros(1, np.uint64), "count": np.zeros(1, np.int64)}
+
+        def count(grams: np.ndarray) -> np.ndarray:
+            low, there = _within(h["gram"], grams)
+            return np.where(there, h["count"][low], 0)
+
+        frequent = a["count"] >= 0
+        counts = np.where(frequent, a["count"], count(a["gram"]))
+        score = np.zeros(len(counts))
+        k = np.flatnonzero(a["context"] >= 0)
+        before = a["context"][k]
+        score[k] = _log_probability(count(_pair(context[before], a["gram"][k], frequent[k])), after[before], counts[k], total)
+        return pa.Table.from_batches([
+            _summed(
+                a["text"], parts, base=np.where(frequent, 0.0, np.log10(counts + SMOOTHING)), score=score,
+                asked=np.ones(len(counts), np.int64), known=(~frequent & (counts > 0)).astype(np.int64),
+            )
+        ])
 
     return answer
 
 
-def _summed(text, base, rare, known, parts: int) -> pa.RecordBatch:
+def _summed(text: np.ndarray, parts: int, **values: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(text, kind="stable")
     heads = runs(text[order])
-    sums = {k: np.add.reduceat(v[order], heads) for k, v in (("base", base), ("rare", rare), ("known", known))}
+    sums = {k: np.add.reduceat(v[order], heads) for k, v in values.items()}
     text = text[order][heads]
     return split(mix(text.view(np.uint64)) % np.uint64(parts), text=text, **sums)
 
 
 def _texts(group: pa.Table) -> pa.Table:
     r = unpack(group.column("records"))
-    total = unpack(_summed(r["text"], r["base"], r["rare"], r["known"], 1).column("records"))
-    return pa.table({"text_key": total["text"], "rare_base": total["base"], "rare": total["rare"], "rare_known": total["known"]})
+    total = unpack(_summed(r.pop("text"), 1, **r).column("records"))
+    return pa.table({"text_key": total["text"], "more_base": total["base"], "more_score": total["score"], "asked": total["asked"], "more_known": total["known"]})
 
 
 def scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -304,9 +358,11 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
     context = grams[(counts >= CONTEXT_SHARE * total) & (grams != END)]
     context = context if len(context) else np.array([END])
     least = max(1.0, FILTER_SHARE * total)
-    counted = train.mapInArrow(_count_pairs(parts, context), packed)
-    alone = vocabulary.select("part", "records").mapInArrow(_remixed(parts), packed)
-    built = counted.unionByName(alone).groupBy("part").applyInArrow(_build_filter(least), "part long, bits binary").toArrow().to_pydict()
+    counted = train.mapInArrow(_count_pairs(parts, context, grams), packed)
+    ngrams = counted.unionByName(vocabulary.select("part", "records")).groupBy("part").applyInArrow(_build_filter(least), "part long, bits binary, records binary")
+    if least > 1:
+        ngrams = saved(ngrams, "n-grams")
+    built = ngrams.select("part", "bits").toArrow().to_pydict()
     bits = dict(zip(built["part"], built["bits"], strict=True))
     pieces = [np.frombuffer(bits.get(p, b""), np.uint8) for p in range(parts)]
     starts = np.concatenate([[0], np.cumsum([8 * len(p) for p in pieces])]).astype(np.int64)
@@ -315,38 +371,28 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
 
     scored = saved(rows.mapInArrow(_score(model, parts), _SCORED), "text-scores")
     asked = scored.where("part is not null").select("part", "records")
-    rare = (
-        asked.groupBy("part").cogroup(vocabulary.select("part", "records").groupBy("part")).applyInArrow(_answer(parts), packed)
-        .groupBy("part").applyInArrow(_texts, "text_key long, rare_base double, rare long, rare_known long")
+    held = (ngrams if least > 1 else vocabulary).select("part", "records")
+    before = np.concatenate([np.zeros(1, np.uint64), context])
+    answer = _answer(parts, before, whole.count(mix(before + _PAIR)), model.value.smoothed_total)
+    more = (
+        asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, packed)
+        .groupBy("part").applyInArrow(_texts, "text_key long, more_base double, more_score double, asked long, more_known long")
     )
     # Copies of a text add up under its key, so each takes its share.
-    share = F.coalesce(F.col("n_rare") / F.col("rare"), F.lit(0.0))
+    share = F.coalesce(F.col("n_asked") / F.col("asked"), F.lit(0.0))
     log_total = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return (
-        scored.where("part is null").drop("part", "records").join(rare, "text_key", "left")
+        scored.where("part is null").drop("part", "records").join(more, "text_key", "left")
         .select(
             "doc_id", "held_out", "n_tokens",
-            (F.col("known") + F.round(F.coalesce("rare_known", F.lit(0)) * share).cast("long")).alias("n_known"),
+            (F.col("known") + F.round(F.coalesce("more_known", F.lit(0)) * share).cast("long")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) * share - F.col("n_tokens") * log_total).alias("base_score"),
-            "score",
+            (F.col("base") + F.coalesce("more_base", F.lit(0.0)) * share - F.col("n_tokens") * log_total).alias("base_score"),
+            (F.col("score") + F.coalesce("more_score", F.lit(0.0)) * share).alias("score"),
         )
     )
 
 
-def _remixed(parts: int):
-    """Single words under hashes of their own, apart from pairs."""
-
-    def remix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                r = unpack(pa.chunked_array([batch.column("records")]))
-                grams = mix(r["gram"])
-                yield split(grams % np.uint64(parts), gram=grams, count=r["count"])
-
-    return remix
-
-
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the whole ``documents`` table; a tenth of the rows, by a checksum of the id, is held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))

@@ -215,6 +215,20 @@ def test_exact_part_of_the_language_model(docs, rows):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def test_rare_ngrams_count_in_a_large_corpus(docs, monkeypatch):
+    def found():
+        rows = language_model.scores(docs, F.coalesce(F.col("doc_id") == 4, F.lit(False))).collect()
+        return sorted((repr(r["doc_id"]), r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in rows)
+
+    monkeypatch.setattr(language_model, "EXACT_SHARE", 2**-9)
+    whole = found()
+    monkeypatch.setattr(language_model, "FILTER_SHARE", 2**-12)  # most n-grams are rarer, starts of texts are not
+    for a, b in zip(whole, found(), strict=True):
+        assert a[:3] == b[:3] and b[3] == pytest.approx(a[3])
+        # The pair's count is off by half a step in one filter, the context word's in both.
+        assert abs(b[4] - a[4]) <= 1.5 * a[1] * np.log10(language_model.STEP)
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
