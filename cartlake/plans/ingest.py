@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from cartlake.functions.parsing import parse_lines, quarantine_fields, source_month_of
 from cartlake.operators.cleaning import clean_events
 from cartlake.schema import EVENT_COLUMNS, EVENT_FIELDS
-from cartlake.sources import lake
+from cartlake.session import new_work_dir, remove_work_dir
+from cartlake.sources import archives, lake
 
 DELIVERY = ["source_file", "delivered_at"]
 
@@ -217,6 +218,43 @@ def raw_to_lake(
     return lake.select_months(lake.read_lake(spark, lake_path), chosen)
 
 
+def archives_to_lake(
+    spark: SparkSession,
+    folder: str,
+    lake_path: str,
+    months: dict[int, Iterable[int]] | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Load zipped monthly archives below ``folder`` into the lake, all months or those of a year-to-months map.
+
+    Of archives with one name only the latest counts, and only archives of months
+    that the lake does not yet hold from them are opened. Each of them is decoded
+    once, into lines divided by file, from which its month is replaced; these
+    lines are deleted afterwards. A chosen month without an archive is an error,
+    raised before anything is loaded. Returns the lake rows of the chosen months.
+    """
+    found = archives.archive_files(spark, folder).withColumn("source_file", F.regexp_extract("path", r"([^/]+)$", 1))
+    latest = found.groupBy("source_file").agg(F.max(F.struct("modificationTime", "path")).alias("last"))
+    latest = latest.select("source_file", source_month_of().alias("source_month"), "last.*")
+    files: dict[dt.date, dict[str, dt.datetime]] = {}
+    for row in latest.drop("path").collect():
+        files.setdefault(row["source_month"], {})[row["source_file"]] = row["modificationTime"]
+    chosen = sorted(m for m in files if m) if months is None else lake.month_dates(months)
+    missing = [m.isoformat() for m in chosen if m not in files]
+    if missing:
+        raise FileNotFoundError(f"no archive for months {missing} below {folder}")
+    done = lake.committed(spark, lake_path)
+    stale = [m for m in chosen if done.get(m) != _token(files[m])]
+    if stale:
+        work = new_work_dir(spark, "archives")
+        text = archives.kept(archives.zipped_lines(latest.where(F.col("source_month").isin(stale))), f"{work}/text")
+        lines = archives.kept(archives.records(text), f"{work}/records")
+        for month in stale:
+            load_month(spark, lines, month, files[month], lake_path, quarantine_path)
+        remove_work_dir(spark, work)
+    return lake.select_months(lake.read_lake(spark, lake_path), chosen)
+
+
 def apply_deliveries(
     spark: SparkSession, lines: DataFrame, lake_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -271,6 +309,20 @@ def lake_to_warehouse(
     return lake.read_lake(spark, warehouse_path)
 
 
+def lake_to_table(
+    spark: SparkSession,
+    lake_rows: DataFrame,
+    table: str,
+    months: Iterable[dt.date] | None = None,
+    mode: str = "append",
+) -> DataFrame:
+    """``lake_to_warehouse`` into the catalog table ``table``, which is made if missing."""
+    months = None if months is None else list(months)
+    chosen = lake.select_months(lake_rows, months)
+    lake.write_table_months(clean_events(chosen).select(*EVENT_COLUMNS), table, mode, months)
+    return spark.table(table).select(*EVENT_COLUMNS)
+
+
 def month_reload(
     spark: SparkSession,
     lake_rows: DataFrame,

@@ -18,7 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from cartlake.functions.columns import MONEY_SCALE, month_start
 from cartlake.operators.cleaning import clean_events
 from cartlake.plans import ingest, metrics
+from cartlake.schema import EVENT_COLUMNS
 from cartlake.sources import lake
 
 STAGING = "staging_events"
@@ -69,21 +73,32 @@ def stage(warehouse_rows: DataFrame) -> DataFrame:
     return warehouse_rows.withColumn("event_month", month_start())
 
 
+def _drop_with_files(spark: SparkSession, table: str) -> None:
+    """Drop a table whose files would outlive it; overwriting it with no rows removes them first."""
+    spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+    spark.sql(f"DROP TABLE {table}")
+
+
 def _replace_table(rows: DataFrame, namespace: str, name: str, buckets: int | None = None) -> None:
     """Write rows to a new folder as a new table, then let it take the place of ``name``.
 
-    Readers see the old table until the new one is complete, and what a
-    stopped build has left behind is never in the way.
+    Readers see the old table until the new one is complete and takes over its
+    name. The old one's files are removed, and so are those that a stopped build
+    has left; builds of one namespace must not run at the same time.
     """
     spark = rows.sparkSession
-    fresh = f"{name}_{uuid.uuid4().hex[:12]}"
+    fresh, old = (f"{name}_{uuid.uuid4().hex[:12]}" for _ in range(2))
     folder = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
     writer = rows.write.option("path", f"{folder}/{fresh}")
     if buckets:
         writer = writer.partitionBy("event_month").bucketBy(buckets, "user_id").sortBy("user_id", "event_time")
     writer.saveAsTable(f"{namespace}.{fresh}")
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        spark.sql(f"ALTER TABLE {namespace}.{name} RENAME TO {namespace}.{old}")
     spark.sql(f"ALTER TABLE {namespace}.{fresh} RENAME TO {namespace}.{name}")
+    for row in spark.sql(f"SHOW TABLES IN {namespace}").collect():
+        if re.fullmatch(f"{name}_[0-9a-f]{{12}}", row["tableName"]):
+            _drop_with_files(spark, f"{namespace}.{row['tableName']}")
 
 
 def by_month_and_bucket(staged: DataFrame, buckets: int) -> DataFrame:
@@ -122,6 +137,60 @@ FROM ({ingest.LAKE_TO_WAREHOUSE_SQL})
 """
 
 
+#: Key columns of reports that have more than their first column as key.
+REPORT_KEYS = {"monthly_active_users": 2, "top10_products_by_affinity": 2}
+
+
+def report_values(spark: SparkSession, namespace: str) -> DataFrame:
+    """All ten reports of a namespace in one shape: report, one or two labels, measure and value."""
+    parts = []
+    for name in [*REPORT_TABLES, *REPORT_VIEWS]:
+        report = spark.table(f"{namespace}.{name}")
+        keys, measures = report.columns[: REPORT_KEYS.get(name, 1)], report.columns[REPORT_KEYS.get(name, 1) :]
+        labels = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")]
+        values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+        part = report.select(labels[0].alias("label_1"), labels[1].alias("label_2"), values.alias("m"))
+        parts.append(part.select(F.lit(name).alias("report"), "label_1", "label_2", "m.measure", "m.value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def archives_to_marts(
+    spark: SparkSession,
+    folder: str,
+    lake_path: str,
+    table: str,
+    namespace: str,
+    months: dict[int, Iterable[int]] | None = None,
+    mode: str = "append",
+    quarantine_path: str | None = None,
+    location: str | None = None,
+    state_path: str | None = None,
+    run: str | None = None,
+) -> DataFrame:
+    """From archives to reports in one run: lake, the warehouse table ``table``, then the marts of ``namespace``.
+
+    ``months`` maps years to month numbers, by default every delivered month.
+    ``mode`` "append" adds the chosen months to the table, so a second run holds
+    them twice; "replace" swaps them out. A run that has a name in ``run`` and keeps
+    its steps in ``state_path`` goes on, when started again, after its last finished
+    step. Returns ``report_values``.
+    """
+    if bool(state_path) != bool(run):
+        raise ValueError("a run that can go on needs both run and state_path")
+    done = _steps_done(spark, state_path, run) if run else set()
+    lake_rows = ingest.archives_to_lake(spark, folder, lake_path, months, quarantine_path)
+    if "warehouse" not in done:
+        chosen = None if months is None else lake.month_dates(months)
+        ingest.lake_to_table(spark, lake_rows, table, chosen, mode)
+        if run:
+            _mark_done(spark, state_path, run, "warehouse")
+    if "marts" not in done:
+        build_marts(spark, spark.table(table).select(*EVENT_COLUMNS), namespace, location)
+        if run:
+            _mark_done(spark, state_path, run, "marts")
+    return report_values(spark, namespace)
+
+
 # --- the monthly run ----------------------------------------------------------------
 
 STEPS_SCHEMA = StructType(

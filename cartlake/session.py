@@ -53,13 +53,28 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+_made: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     base = shared_dir(spark)
     name = f"cartlake-{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" in base and not base.startswith("file:"):
-        return base.rstrip("/") + "/" + name
+        path = base.rstrip("/") + "/" + name
+        _made.add(path)
+        return path
     local = base[len("file:"):] if base.startswith("file:") else base
     path = os.path.join(local, name)
     os.makedirs(path, exist_ok=True)
+    _made.add(path)
     return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` has made in this process, with all it holds."""
+    if path not in _made:
+        raise ValueError(f"not a working folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)

@@ -113,6 +113,31 @@ def write_months(df: DataFrame, path: str, mode: str, months: Iterable[dt.date]
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
 
 
+def write_table_months(df: DataFrame, table: str, mode: str, months: Iterable[dt.date] | None = None) -> None:
+    """``write_months`` into a catalog table, which is made if missing."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        # As a table option, the overwrite mode holds for this table and leaves the session's alone.
+        empty = spark.createDataFrame([], df.schema).write.option("partitionOverwriteMode", "dynamic")
+        empty.partitionBy("source_month").saveAsTable(table)
+    columns = spark.table(table).columns
+    if mode == "append":
+        df.select(columns).write.insertInto(table)
+    elif mode == "replace":
+        if months is not None:
+            months = set(months)
+            df = select_months(df, sorted(months))
+        df.select(columns).write.insertInto(table, overwrite=True)
+        for month in sorted((months or set()) - _months_of(df)):
+            rest = ", ".join(f"`{c}`" for c in columns if c != "source_month")
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (source_month = DATE'{month.isoformat()}') "
+                f"SELECT {rest} FROM {{empty}}", empty=spark.createDataFrame([], df.schema)
+            )
+    else:
+        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+
+
 def _months_of(df: DataFrame) -> set[dt.date]:
     return {r[0] for r in df.select("source_month").distinct().collect()}
 
