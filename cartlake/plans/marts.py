@@ -177,17 +177,17 @@ def archives_to_marts(
     """
     if bool(state_path) != bool(run):
         raise ValueError("a run that can go on needs both run and state_path")
-    done = _steps_done(spark, state_path, run) if run else set()
+    done = steps_done(spark, state_path, run) if run else set()
     lake_rows = ingest.archives_to_lake(spark, folder, lake_path, months, quarantine_path)
     if "warehouse" not in done:
         chosen = None if months is None else lake.month_dates(months)
         ingest.lake_to_table(spark, lake_rows, table, chosen, mode)
         if run:
-            _mark_done(spark, state_path, run, "warehouse")
+            mark_done(spark, state_path, run, "warehouse")
     if "marts" not in done:
         build_marts(spark, spark.table(table).select(*EVENT_COLUMNS), namespace, location)
         if run:
-            _mark_done(spark, state_path, run, "marts")
+            mark_done(spark, state_path, run, "marts")
     return report_values(spark, namespace)
 
 
@@ -202,7 +202,7 @@ STEPS_SCHEMA = StructType(
 )
 
 
-def _steps_done(spark: SparkSession, state_path: str, run_key: str) -> set[str]:
+def steps_done(spark: SparkSession, state_path: str, run_key: str) -> set[str]:
     try:
         done = spark.read.schema(STEPS_SCHEMA).parquet(state_path)
     except AnalysisException:
@@ -210,7 +210,7 @@ def _steps_done(spark: SparkSession, state_path: str, run_key: str) -> set[str]:
     return {r["step"] for r in done.where(F.col("run_key") == run_key).select("step").collect()}
 
 
-def _mark_done(spark: SparkSession, state_path: str, run_key: str, step: str) -> None:
+def mark_done(spark: SparkSession, state_path: str, run_key: str, step: str) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(run_key, step, now)], STEPS_SCHEMA).coalesce(1).write.mode(
         "append"
@@ -246,19 +246,19 @@ def incremental_month_refresh(
     ingest.raw_to_lake(spark, raw_lines, lake_path)
     lake_tokens = lake.committed(spark, lake_path)
     run_key = _fingerprint(lake_tokens)
-    done = _steps_done(spark, state_path, run_key)
+    done = steps_done(spark, state_path, run_key)
     lake_rows = lake.read_lake(spark, lake_path)
 
     if "warehouse" not in done:
         have = lake.committed(spark, warehouse_path)
         stale = {m: t for m, t in lake_tokens.items() if have.get(m) != t}
         lake.replace_months(spark, clean_events(lake_rows), warehouse_path, stale)
-        _mark_done(spark, state_path, run_key, "warehouse")
+        mark_done(spark, state_path, run_key, "warehouse")
     warehouse_rows = lake.read_lake(spark, warehouse_path)
 
     if "marts" not in done:
         build_marts(spark, warehouse_rows, namespace, location)
-        _mark_done(spark, state_path, run_key, "marts")
+        mark_done(spark, state_path, run_key, "marts")
 
     lake_counts = lake_rows.groupBy("source_month").agg(F.count(F.lit(1)).alias("lake_rows"))
     wh_counts = warehouse_rows.groupBy("source_month").agg(

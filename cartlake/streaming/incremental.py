@@ -245,8 +245,13 @@ def session_summary(events: DataFrame, out: str, checkpoint: str) -> None:
 
 def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
     """One row per session, merged from the parts of all batches."""
+    return merged_sessions(spark.read.parquet(out))
+
+
+def merged_sessions(parts: DataFrame) -> DataFrame:
+    """One summary per session from its ``session_parts``."""
     totals = ["events", "views", "carts", "removes", "purchases", "_units"]
-    s = spark.read.parquet(out).groupBy("user_session").agg(
+    s = parts.groupBy("user_session").agg(
         F.min("user_id").alias("user_id"),
         F.count_distinct("user_id").alias("users"),
         F.min("session_start").alias("session_start"),
