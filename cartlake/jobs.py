@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import clean_events
 from cartlake.plans import (
@@ -26,7 +27,7 @@ from cartlake.plans import (
     quality,
     reports,
 )
-from cartlake.session import new_work_dir
+from cartlake.session import new_work_dir, shared_dir
 from cartlake.sources import lake
 from cartlake.sources.tables import (
     EVENTS,
@@ -113,6 +114,20 @@ def sessions_by_end_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sessions_by_end_date(warehouse_events(spark, tables_dir))
 
 
+def sessions_by_start_month_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sessions_by_start_month_funnel(warehouse_events(spark, tables_dir))
+
+
+def monthly_kpi_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_kpi_changes(warehouse_events(spark, tables_dir))
+
+
+def feature_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature's users are those with an odd id, which stands in for a real assignment."""
+    has_feature = F.pmod("user_id", F.lit(2)) == 1
+    return reports.feature_effect_test(warehouse_events(spark, tables_dir), has_feature)
+
+
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.session_summary(warehouse_events(spark, tables_dir))
 
@@ -272,6 +287,10 @@ RELOAD_MONTHS = [dt.date(2024, 6, 1), dt.date(2024, 12, 1)]
 DEFAULT_MONTHS = {2023: [11, 12], 2024: [1, 2, 3]}
 
 
+def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.redelivery_diff(read_raw_lines(spark, tables_dir))
+
+
 def parse_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_raw_lines(read_raw_lines(spark, tables_dir))
 
@@ -381,19 +400,35 @@ def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFr
 # --- models ---------------------------------------------------------------------
 
 
+def _keep_quality(spark: SparkSession, model: str, figures: dict[str, float | None]) -> None:
+    """Append a model's figures for held-out rows to the table ``model_quality`` in the shared folder."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(model, figure, value, now) for figure, value in figures.items() if value is not None]
+    table = spark.createDataFrame(rows, "model string, figure string, value double, measured_at timestamp")
+    table.coalesce(1).write.mode("append").parquet(f"{shared_dir(spark)}/model_quality")
+
+
 def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, _ = models.churn_prediction(
+    scores, area = models.churn_prediction(
         warehouse_events(spark, tables_dir), read_churn_labels(spark, tables_dir)
     )
+    _keep_quality(spark, "churn_prediction", {"test_roc_area": area})
     return scores
 
 
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    forecast, quality = models.customer_value_forecast(warehouse_events(spark, tables_dir))
+    _keep_quality(spark, "customer_value_forecast", quality or {})
+    return forecast
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.customer_segments(warehouse_events(spark, tables_dir))
 
 
 def purchase_propensity_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, _ = models.purchase_propensity_session(warehouse_events(spark, tables_dir))
+    scores, area = models.purchase_propensity_session(warehouse_events(spark, tables_dir))
+    _keep_quality(spark, "purchase_propensity_session", {"test_roc_area": area})
     return scores
 
 

@@ -287,6 +287,48 @@ def raw_lake_reconciliation(lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_diff(lines: DataFrame) -> DataFrame:
+    """Lines that a delivery holds more or less often than the delivery of its file before it.
+
+    Lines are the same if all nine fields are equal as text; a null is equal to a null
+    only. Each delivery's copies are counted once and then stand on both sides: as the
+    new state of their own delivery and as the old state of the next one.
+    """
+    copies = lines.groupBy(*DELIVERY, *EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    in_order = Window.partitionBy("source_file").orderBy("delivered_at")
+    neighbours = lines.select(*DELIVERY).distinct().select(
+        *DELIVERY,
+        F.lag("delivered_at").over(in_order).alias("previous_delivered_at"),
+        F.lead("delivered_at").over(in_order).alias("next_delivered_at"),
+    )
+    placed = copies.join(neighbours, DELIVERY)
+    after = placed.where("previous_delivered_at IS NOT NULL").select(
+        *DELIVERY, "previous_delivered_at", *EVENT_FIELDS, F.lit(0).cast("long").alias("copies_before"), F.col("copies").alias("copies_after")
+    )
+    before = placed.where("next_delivered_at IS NOT NULL").select(
+        "source_file", F.col("next_delivered_at").alias("delivered_at"), F.col("delivered_at").alias("previous_delivered_at"),
+        *EVENT_FIELDS, F.col("copies").alias("copies_before"), F.lit(0).cast("long").alias("copies_after"),
+    )
+    both = after.unionByName(before).groupBy(*DELIVERY, "previous_delivered_at", *EVENT_FIELDS)
+    sums = both.agg(F.sum("copies_before").alias("copies_before"), F.sum("copies_after").alias("copies_after"))
+    return sums.where("copies_before <> copies_after")
+
+
+_FIELD_LIST = ", ".join(EVENT_FIELDS)
+REDELIVERY_DIFF_SQL = f"""
+WITH d AS (SELECT *, lag(delivered_at) OVER (PARTITION BY source_file ORDER BY delivered_at) AS previous_delivered_at
+           FROM (SELECT DISTINCT source_file, delivered_at FROM raw_event_lines)),
+x AS (
+  SELECT d.*, {_FIELD_LIST}, 0 AS b, 1 AS a FROM d JOIN raw_event_lines USING (source_file, delivered_at)
+  WHERE previous_delivered_at IS NOT NULL
+  UNION ALL
+  SELECT d.*, {_FIELD_LIST}, 1, 0 FROM d JOIN raw_event_lines r
+  ON r.source_file = d.source_file AND r.delivered_at = d.previous_delivered_at)
+SELECT source_file, delivered_at, previous_delivered_at, {_FIELD_LIST}, sum(b)::BIGINT AS copies_before, sum(a)::BIGINT AS copies_after
+FROM x GROUP BY ALL HAVING sum(a) <> sum(b)
+"""
+
+
 # --- warehouse -----------------------------------------------------------------------
 
 

@@ -50,8 +50,8 @@ def _purchases(e: DataFrame) -> DataFrame:
     return e.where(is_type(PURCHASE))
 
 
-def _amount_or_zero(units: str) -> F.Column:
-    return units_to_amount(F.coalesce(F.col(units), F.lit(0)))
+def _amount_or_zero(units: str | F.Column) -> F.Column:
+    return units_to_amount(F.coalesce(units, F.lit(0)))
 
 
 # --- daily conversion ----------------------------------------------------------
@@ -827,3 +827,146 @@ p AS (SELECT c.user_session, c.product_id, c.cart_time, min(r.event_time) AS pur
       WHERE r.event_type = 'purchase' AND r.event_time >= c.cart_time GROUP BY 1, 2, 3)
 SELECT *, CAST(epoch(purchase_time) - epoch(cart_time) AS BIGINT) AS latency_s FROM p
 """
+
+
+# --- headline metrics over time, and comparisons of groups -------------------------
+
+
+def sessions_by_start_month_funnel(e: DataFrame) -> DataFrame:
+    """Sessions that viewed, carted and bought, by the month the session starts.
+
+    A session counts in each step it has a row of, whenever and in whatever
+    order, so a rate can exceed 1.
+    """
+    s = e.groupBy("user_session").agg(
+        F.min("event_time").alias("start"),
+        *[F.max(is_type(t).cast("int")).alias(n) for n, t in (("viewed", "view"), ("carted", "cart"), ("bought", PURCHASE))],
+    )
+    out = s.where(F.col("start").isNotNull()).groupBy(month_start("start").alias("month")).agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(c).cast("long").alias(c) for c in ("viewed", "carted", "bought")]
+    )
+    return out.withColumn("cart_rate", safe_ratio("carted", "viewed")).withColumn("purchase_rate", safe_ratio("bought", "viewed"))
+
+
+SESSIONS_BY_START_MONTH_FUNNEL_SQL = f"""
+WITH {CLEAN_CTE},
+s AS (SELECT user_session, min(t) AS start, coalesce(bool_or(event_type = 'view'), false) AS v,
+        coalesce(bool_or(event_type = 'cart'), false) AS c, coalesce(bool_or(event_type = 'purchase'), false) AS p
+      FROM e GROUP BY 1),
+m AS (SELECT CAST(date_trunc('month', start) AS DATE) AS month, count(*) AS sessions,
+        count(*) FILTER (WHERE v) AS viewed, count(*) FILTER (WHERE c) AS carted, count(*) FILTER (WHERE p) AS bought
+      FROM s WHERE start IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN viewed > 0 THEN carted::DOUBLE / viewed END AS cart_rate,
+  CASE WHEN viewed > 0 THEN bought::DOUBLE / viewed END AS purchase_rate
+FROM m
+"""
+
+
+def monthly_retention_rate(e: DataFrame) -> DataFrame:
+    """Per month, the share of the preceding month's users who are active again."""
+    active = _user_timed(e).select("user_id", month_start().alias("month")).distinct()
+    both = (
+        active.select("user_id", "month", F.lit(1).alias("now"), F.lit(0).alias("before"))
+        .unionByName(active.select("user_id", F.add_months("month", 1).alias("month"), F.lit(0).alias("now"), F.lit(1).alias("before")))
+        .groupBy("user_id", "month").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    )
+    counts = both.groupBy("month").agg(F.sum(F.col("now") * F.col("before")).alias("kept"), F.sum("before").alias("users"))
+    return counts.select("month", safe_ratio("kept", "users").alias("retention_rate"))
+
+
+def monthly_kpi_changes(e: DataFrame) -> DataFrame:
+    """Retention, conversion and average order value per month, each beside the month before.
+
+    Every month from the first to the last event has a row for each metric; where
+    a month has no value, its change and the next month's are null.
+    """
+    ends = _timed(e).agg(F.min(month_start()).alias("first"), F.max(month_start()).alias("last"))
+    calendar = ends.where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    metrics = {
+        "retention_rate": monthly_retention_rate(e),
+        "conversion_rate": session_conversion_rate_monthly(e),
+        "avg_order_value": average_purchase_value(e),
+    }
+    for name, report in metrics.items():
+        calendar = calendar.join(report.select("month", name), "month", "left")
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in metrics]))
+    before = F.lag("value").over(Window.partitionBy("metric").orderBy("month"))  # one row per month
+    out = calendar.select("month", values.alias("m")).select("month", "m.*").withColumn("previous", before)
+    out = out.withColumn("change", F.col("value") - F.col("previous"))
+    return out.withColumn("change_rate", safe_ratio("change", "previous"))
+
+
+MONTHLY_KPI_CHANGES_SQL = f"""
+WITH {CLEAN_CTE},
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(t)), date_trunc('month', max(t)), INTERVAL 1 MONTH)) AS DATE) AS month FROM e),
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', t) AS DATE) AS month FROM e WHERE t IS NOT NULL AND user_id IS NOT NULL),
+retention AS (
+  SELECT m.month, (SELECT count(*) FROM active a WHERE a.month = m.month - INTERVAL 1 MONTH) AS users,
+    (SELECT count(*) FROM active a JOIN active b USING (user_id)
+     WHERE a.month = m.month - INTERVAL 1 MONTH AND b.month = m.month) AS kept
+  FROM months m),
+v AS (
+  SELECT month, 'retention_rate' AS metric, CASE WHEN users > 0 THEN kept::DOUBLE / users END AS value FROM retention
+  UNION ALL
+  SELECT month, 'conversion_rate', conversion_rate FROM months LEFT JOIN ({SESSION_CONVERSION_RATE_MONTHLY_SQL}) USING (month)
+  UNION ALL
+  SELECT month, 'avg_order_value', avg_order_value FROM months LEFT JOIN ({AVERAGE_PURCHASE_VALUE_SQL}) USING (month)),
+p AS (SELECT *, lag(value) OVER (PARTITION BY metric ORDER BY month) AS previous FROM v)
+SELECT *, value - previous AS change, CASE WHEN previous <> 0 THEN (value - previous) / previous END AS change_rate
+FROM p
+"""
+
+
+def feature_effect_test(e: DataFrame, treated: F.Column, launch: str = "2024-10-01") -> DataFrame:
+    """What a feature does to conversion, revenue and visits of the users who have it.
+
+    ``treated`` says whether a row's user has the feature. Users with a row from
+    ``launch`` (UTC) on count once each. Returns, for each of the three metrics, both
+    groups' sizes and means, the difference, its standard error and its 95% interval.
+    """
+    since = _user_timed(e).where(F.col("event_time") >= F.lit(launch).cast("timestamp"))
+    visits = since.withColumn("treated", treated).groupBy("user_id", "treated", "user_session").agg(
+        F.max(is_type(PURCHASE).cast("int")).alias("bought"), F.sum(F.when(is_type(PURCHASE), price_units())).alias("units")
+    )
+    users = visits.groupBy("user_id", "treated").agg(
+        F.max("bought").cast("double").alias("conversion"),
+        _amount_or_zero(F.sum("units")).alias("revenue"),
+        F.count("user_session").cast("double").alias("sessions"),
+    )
+    rows = []
+    for metric in ("conversion", "revenue", "sessions"):
+        fields = [F.lit(metric).alias("metric")]
+        for group, inside in (("control", ~F.col("treated")), ("treated", F.col("treated"))):
+            value = F.when(inside, F.col(metric))
+            fields += [F.count(value).alias(f"{group}_users"), F.avg(value).alias(f"{group}_mean"), F.var_samp(value).alias(f"{group}_variance")]
+        rows.append(F.struct(*fields))
+    m = users.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    error = F.sqrt(F.col("control_variance") / F.col("control_users") + F.col("treated_variance") / F.col("treated_users"))
+    both = (F.col("control_users") > 1) & (F.col("treated_users") > 1)
+    m = m.withColumn("effect", F.col("treated_mean") - F.col("control_mean")).withColumn("std_error", F.when(both, error))
+    return m.select(
+        "metric", "control_users", "treated_users", "control_mean", "treated_mean", "effect", "std_error",
+        (F.col("effect") - 1.96 * F.col("std_error")).alias("ci_low"),
+        (F.col("effect") + 1.96 * F.col("std_error")).alias("ci_high"),
+    )
+
+
+# For a feature that users with an odd id have.
+FEATURE_EFFECT_TEST_SQL = f"""
+WITH {CLEAN_CTE},
+u AS (SELECT user_id, user_id % 2 <> 0 AS treated, coalesce(max((event_type = 'purchase')::INT), 0)::DOUBLE AS conversion,
+        coalesce(sum(CAST(price AS DECIMAL(18,4))) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE AS revenue,
+        count(DISTINCT user_session)::DOUBLE AS sessions
+      FROM e WHERE user_id IS NOT NULL AND t >= TIMESTAMP '2024-10-01' GROUP BY 1),
+v AS (SELECT treated, unnest(['conversion', 'revenue', 'sessions']) AS metric, unnest([conversion, revenue, sessions]) AS value FROM u),
+g AS (SELECT metric, count(*) FILTER (WHERE NOT treated) AS control_users, count(*) FILTER (WHERE treated) AS treated_users,
+        avg(value) FILTER (WHERE NOT treated) AS control_mean, avg(value) FILTER (WHERE treated) AS treated_mean,
+        var_samp(value) FILTER (WHERE NOT treated) AS cv, var_samp(value) FILTER (WHERE treated) AS tv
+      FROM v GROUP BY 1),
+s AS (SELECT *, treated_mean - control_mean AS effect, sqrt(cv / control_users + tv / treated_users) AS std_error FROM g)
+SELECT metric, control_users, treated_users, control_mean, treated_mean, effect, std_error,
+  effect - 1.96 * std_error AS ci_low, effect + 1.96 * std_error AS ci_high
+FROM s
+"""

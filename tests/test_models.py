@@ -34,6 +34,26 @@ def test_churn_auc_on_held_out_users(spark, sf1):
     assert test_ids == 0
 
 
+def test_value_forecast_finds_the_spenders(spark, sf1):
+    e = jobs.warehouse_events(spark, sf1)
+    forecast, quality = models.customer_value_forecast(e)
+    known = e.where("user_id IS NOT NULL AND event_time < TIMESTAMP'2024-10-01'").select("user_id").distinct()
+    assert forecast.count() == known.count() and forecast.where("predicted_revenue IS NULL").count() == 0
+    assert forecast.where("split = 'test'").count() >= 2000
+    assert quality["top_share"] >= 0.55 and abs(quality["total_ratio"] - 1) <= 0.3, quality
+
+
+def test_value_forecast_learns_nothing_from_test_users_later_rows(spark, sf01):
+    e = jobs.warehouse_events(spark, sf01)
+    later_test_rows = models.is_test_user() & (F.col("event_time") >= F.lit("2024-10-01").cast("timestamp"))
+    with_them, _ = models.customer_value_forecast(e)
+    without, quality = models.customer_value_forecast(e.where(~F.coalesce(later_test_rows, F.lit(False))))
+    assert quality is None
+    both = with_them.join(without.withColumnRenamed("predicted_revenue", "other"), ["user_id", "split"])
+    assert both.count() == with_them.count()
+    assert both.where("abs(predicted_revenue - other) > 1e-6").count() == 0
+
+
 def test_propensity_auc_and_no_leak(spark, sf1):
     e = jobs.warehouse_events(spark, sf1)
     scores, auc = models.purchase_propensity_session(e)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cartlake import jobs
-from cartlake.plans import journeys, quality, reports
+from cartlake.plans import ingest, journeys, quality, reports
 from conftest import assert_same_rows, duck
 
 CASES = {
@@ -16,6 +16,10 @@ CASES = {
     "cart_abandonment_daily": (jobs.cart_abandonment_daily, reports.CART_ABANDONMENT_DAILY_SQL),
     "true_bounce_rate": (jobs.true_bounce_rate, reports.TRUE_BOUNCE_RATE_SQL),
     "sessions_by_end_date": (jobs.sessions_by_end_date, reports.SESSIONS_BY_END_DATE_SQL),
+    "sessions_by_start_month_funnel": (jobs.sessions_by_start_month_funnel, reports.SESSIONS_BY_START_MONTH_FUNNEL_SQL),
+    "monthly_kpi_changes": (jobs.monthly_kpi_changes, reports.MONTHLY_KPI_CHANGES_SQL),
+    "feature_effect_test": (jobs.feature_effect_test, reports.FEATURE_EFFECT_TEST_SQL),
+    "redelivery_diff": (jobs.redelivery_diff, ingest.REDELIVERY_DIFF_SQL),
     "session_summary": (jobs.session_summary, reports.SESSION_SUMMARY_SQL),
     "average_purchase_value": (jobs.average_purchase_value, reports.AVERAGE_PURCHASE_VALUE_SQL),
     "purchase_revenue_per_visitor": (jobs.purchase_revenue_per_visitor, reports.PURCHASE_REVENUE_PER_VISITOR_SQL),
