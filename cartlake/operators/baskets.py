@@ -1,9 +1,8 @@
 """Baskets of products per session and what is bought or viewed together.
 
-A basket is the set of distinct products a session bought (or viewed). Pair
-counts come from an equi-join of baskets on the session, in which an outsized
-basket is cut into blocks, and the counts are combined map-side before the
-shuffle on the pair. Frequent sets of any size use Spark's distributed
+A basket is the set of distinct products a session bought (or viewed). Pairs
+are formed inside each basket, an outsized one cut into blocks, and their counts
+are combined map-side before the shuffle on the pair. Frequent sets of any size use Spark's distributed
 FP-growth.
 """
 
@@ -19,13 +18,19 @@ from pyspark.sql import functions as F
 BLOCK = 1000
 
 
+def _products(e: DataFrame, event_type: str) -> DataFrame:
+    """(user_session, product_id) of rows of exactly ``event_type``, repeats kept."""
+    return e.where((F.col("event_type") == event_type) & F.col("product_id").isNotNull()).select("user_session", "product_id")
+
+
+def session_pairs(e: DataFrame, event_type: str) -> DataFrame:
+    """``pair_counts`` of the products that sessions have rows of ``event_type`` for."""
+    return pair_counts(_products(e, event_type))
+
+
 def session_products(e: DataFrame, event_type: str) -> DataFrame:
     """Distinct (user_session, product_id) of rows of exactly ``event_type``."""
-    return (
-        e.where((F.col("event_type") == event_type) & F.col("product_id").isNotNull())
-        .select("user_session", "product_id")
-        .distinct()
-    )
+    return _products(e, event_type).distinct()
 
 
 def pair_counts(
@@ -33,31 +38,34 @@ def pair_counts(
 ) -> DataFrame:
     """For every unordered pair of items sharing a key: (first larger id, second smaller id, keys).
 
-    The pairs of a basket grow with the square of its size, so a basket of
-    more than ``block`` items is dealt into blocks, and each two blocks meet
-    under a join key of their own.
+    ``members`` may repeat rows. They are gathered once, into one sorted list per
+    key, at most the catalog. The pairs of a list grow with the square of its
+    length, so a list of more than ``block`` items is cut into blocks, and each two
+    blocks are paired in a task of their own.
     """
-    large = (
-        members.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block)
-    )
-    blocks = F.ceil(F.coalesce("_n", F.lit(1)) / block).cast("int")
-    dealt = (
-        members.select(F.col(key).alias("_k"), F.col(item).alias("_item"))
-        .join(large, "_k", "left")
-        .select("_k", "_item", blocks.alias("_blocks"), F.pmod(F.xxhash64("_item"), blocks).cast("int").alias("_block"))
-    )
-    a = dealt.select(
-        "_k", F.col("_item").alias("_a"), F.col("_block").alias("_low"),
-        F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("_high"),
+    lists = members.groupBy(F.col(key).alias("_k")).agg(F.array_sort(F.collect_set(item)).alias("_items"))
+    whole = lists.where(F.size("_items").between(2, block)).select(
+        F.col("_items").alias("_low"), F.col("_items").alias("_high"), F.lit(True).alias("_same")
     )
-    b = dealt.select(
-        "_k", F.col("_item").alias("_b"), F.col("_block").alias("_high"),
-        F.explode(F.sequence(F.lit(0), "_block")).alias("_low"),
+
+    def cut(number: str) -> F.Column:
+        return F.slice("_items", F.col(number) * block + 1, F.lit(block))
+
+    last = F.ceil(F.size("_items") / block).cast("int") - 1
+    large = (
+        lists.where(F.size("_items") > block)
+        .select("_k", "_items", F.explode(F.sequence(F.lit(0), last)).alias("_i"))
+        .select("_k", "_items", "_i", F.explode(F.sequence("_i", last)).alias("_j"))
+        .select("_k", "_i", "_j", cut("_i").alias("_low"), cut("_j").alias("_high"))
+        .repartition("_k", "_i", "_j")
+        .select("_low", "_high", (F.col("_i") == F.col("_j")).alias("_same"))
     )
+    smaller = F.when(F.col("_same"), F.slice("_low", F.lit(1), F.col("_place"))).otherwise(F.col("_low"))
     return (
-        a.join(b, ["_k", "_low", "_high"])
-        .where((F.col("_low") < F.col("_high")) | (F.col("_a") > F.col("_b")))
-        .groupBy(F.greatest("_a", "_b").alias("first_pid"), F.least("_a", "_b").alias("second_pid"))
+        whole.unionByName(large)
+        .select("_low", "_same", F.posexplode("_high").alias("_place", "first_pid"))
+        .select("first_pid", F.explode(smaller).alias("second_pid"))
+        .groupBy("first_pid", "second_pid")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 

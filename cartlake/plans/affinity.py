@@ -12,8 +12,7 @@ from cartlake.session import shared_dir
 
 def also_viewed_products(e: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` other products viewed in the most of the same sessions."""
-    viewed = baskets.session_products(e, "view")
-    return baskets.top_partners(baskets.pair_counts(viewed), k)
+    return baskets.top_partners(baskets.session_pairs(e, "view"), k)
 
 
 ALSO_VIEWED_PRODUCTS_SQL = f"""
@@ -30,7 +29,7 @@ SELECT product_id, CAST(rk AS INTEGER) AS rank, other_id, sessions FROM r WHERE
 
 def product_copurchase_components(e: DataFrame, min_sessions: int = 1) -> DataFrame:
     """Products grouped into families connected by co-purchases in ``min_sessions`` sessions or more."""
-    pairs = baskets.pair_counts(baskets.session_products(e, "purchase"))
+    pairs = baskets.session_pairs(e, "purchase")
     edges = pairs.where(F.col("cnt") >= min_sessions).select(
         F.col("first_pid").alias("src"), F.col("second_pid").alias("dst")
     )
@@ -43,7 +42,7 @@ def product_copurchase_components(e: DataFrame, min_sessions: int = 1) -> DataFr
 
 def product_pagerank(e: DataFrame) -> DataFrame:
     """Weighted PageRank of products in the co-purchase graph (weights: shared sessions)."""
-    pairs = baskets.pair_counts(baskets.session_products(e, "purchase"))
+    pairs = baskets.session_pairs(e, "purchase")
     edges = pairs.select(
         F.col("first_pid").alias("src"), F.col("second_pid").alias("dst"), F.col("cnt").alias("w")
     )

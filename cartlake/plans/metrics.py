@@ -233,7 +233,7 @@ def product_pairs(e: DataFrame) -> DataFrame:
 
     Baskets are the distinct purchased products of a session.
     """
-    return baskets.pair_counts(baskets.session_products(e, "purchase"))
+    return baskets.session_pairs(e, "purchase")
 
 
 PRODUCT_PAIR_COUNTS_SQL = f"""

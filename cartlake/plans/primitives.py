@@ -8,7 +8,6 @@ ratio, a union of months, or a sink written and read back. The reports in
 
 from __future__ import annotations
 
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,14 +215,8 @@ SORT_ROWS_SQL = f"{AGG_COUNT_ROWS_SQL} ORDER BY cnt DESC, event_type NULLS FIRST
 
 
 def union_months(spark: SparkSession, lake_path: str) -> DataFrame:
-    """All lake months read one by one and concatenated, repeats kept."""
-    months = [
-        r[0] for r in lake.read_lake(spark, lake_path).select("source_month").distinct().collect()
-    ]
-    reads = [lake.select_months(lake.read_lake(spark, lake_path), [m]) for m in sorted(months)]
-    if not reads:
-        return lake.read_lake(spark, lake_path)
-    return functools.reduce(DataFrame.unionByName, reads)
+    """All lake months concatenated, repeats kept: one scan over the partitions of every month."""
+    return lake.read_lake(spark, lake_path).where(F.col("source_month").isNotNull())
 
 
 UNION_MONTHS_SQL = "SELECT * FROM shop_events WHERE source_month IS NOT NULL"
@@ -334,9 +327,14 @@ def sink_month_partitioned(spark: SparkSession, rows: DataFrame, path: str) -> D
 
 
 def sink_user_clustered(spark: SparkSession, rows: DataFrame, table: str, buckets: int = 16) -> DataFrame:
-    """Rows in a table bucketed and sorted by user, read back."""
+    """Rows in a table bucketed and sorted by user, read back.
+
+    Rows of a bucket come together, and adaptive execution splits a bucket that a
+    heavy user makes too large for one task.
+    """
+    bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
     (
-        rows.repartition(buckets, "user_id").write.mode("overwrite")
+        rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket").write.mode("overwrite")
         .bucketBy(buckets, "user_id").sortBy("user_id", "event_time").saveAsTable(table)
     )
     return spark.table(table).select(*rows.columns)
