@@ -9,7 +9,8 @@ all blocks of the page at once.
 
 A class name such as "sidebar" speaks against an element the more, the less of
 the page's text it holds: on an element around the whole page it is about the
-layout. An article or main element inside starts afresh.
+layout. An article or main element inside starts afresh. On a page without such
+an element, plain text counts as content unless links or names speak against it.
 
 Null and empty pages, and pages without content, give an empty text. A tag or
 comment that the end of the page cuts off is dropped. Rows that repeat an id
@@ -19,7 +20,6 @@ are extracted on their own.
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -51,6 +51,9 @@ NAMES = frozenset(
 #: Words that, before such a name, make it a topic or feature of the page: "category-social", "with-sidebar".
 ABOUT = frozenset("category has no tag topic with without".split())
 SURE, NAMED, IN_MAIN, FOLLOWS, SIBLING = 1000, 60, 20, 2, 1
+#: Capacity towards content on pages without a main element; it outweighs all edges of a block, so that
+#: plain text stays, however short, unless links or names speak against it.
+PLAIN = 2 * FOLLOWS + 2 * SIBLING
 
 _NAME = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
@@ -147,10 +150,10 @@ def name_costs(blocks: list[_Block], around: list[int]) -> list[int]:
     """For each named element the capacity towards boilerplate: the share of the page's text outside it."""
     inside = [0] * len(around)
     for block in blocks:
-        element = 0 if block.boiler else block.named
-        while element:
-            inside[element] += len(block.text)
-            element = around[element]
+        if not block.boiler:
+            inside[block.named] += len(block.text)
+    for element in range(len(around) - 1, 0, -1):  # inner elements come after those around them
+        inside[around[element]] += inside[element]
     total = sum(len(b.text) for b in blocks if not b.boiler)
     return [0, *(NAMED * (total - n) // max(total, 1) for n in inside[1:])]
 
@@ -165,41 +168,64 @@ def costs(block: _Block, name_cost: int, has_main: bool) -> tuple[int, int]:
         return SURE, 0 if 2 * block.linked < size else content
     if block.main:
         return content + IN_MAIN, name_cost + 12 * block.linked // size
-    return content, 4 + 12 * block.linked // size + IN_MAIN * has_main + name_cost
+    if has_main:
+        return content, 4 + 12 * block.linked // size + IN_MAIN + name_cost
+    return PLAIN + content, 2 + 24 * block.linked // size + name_cost
 
 
 def min_cut(capacities: list[tuple[int, int]], edges: list[tuple[int, int, int]]) -> list[bool]:
-    """Whether each node stays on the content side of a minimum cut, by shortest augmenting paths."""
-    room = [[c - min(c, b), b - min(c, b)] for c, b in capacities]
-    if not any(c for c, _ in room):
-        return [False] * len(room)
-    near: list[dict[int, int]] = [{} for _ in room]
-    for a, b, c in edges:
-        near[a][b] = near[a].get(b, 0) + c
-        near[b][a] = near[b].get(a, 0) + c
+    """Whether each node stays on the content side of a minimum cut.
+
+    Rounds of shortest augmenting paths: each round numbers the nodes by their
+    distance from free capacity towards content and fills all paths along rising
+    numbers. Edges are thin, so paths are short and rounds are few.
+    """
+    content = [c - min(c, b) for c, b in capacities]
+    boilerplate = [b - min(c, b) for c, b in capacities]
+    out: list[list[int]] = [[] for _ in capacities]
+    to, room = [], []
+    for a, b, c in edges:  # an edge and its way back are neighbours in the lists
+        for start, end in ((a, b), (b, a)):
+            out[start].append(len(to))
+            to.append(end)
+            room.append(c)
     while True:
-        via = {k: -1 for k, (c, _) in enumerate(room) if c}
-        queue, end = deque(via), -1
-        while queue:
-            node = queue.popleft()
-            if room[node][1]:
-                end = node
-                break
-            for to, c in near[node].items():
-                if c and to not in via:
-                    via[to] = node
-                    queue.append(to)
-        if end < 0:
-            return [k in via for k in range(len(room))]
-        path = [end]
-        while via[path[-1]] >= 0:
-            path.append(via[path[-1]])
-        flow = min([room[end][1], room[path[-1]][0], *(near[b][a] for a, b in zip(path, path[1:], strict=False))])
-        room[end][1] -= flow
-        room[path[-1]][0] -= flow
-        for a, b in zip(path, path[1:], strict=False):
-            near[b][a] -= flow
-            near[a][b] = near[a].get(b, 0) + flow
+        queue = [k for k, c in enumerate(content) if c]
+        sources, distance, found = len(queue), [-1] * len(out), False
+        for node in queue:
+            distance[node] = 0
+        for node in queue:
+            found = found or boilerplate[node] > 0
+            for edge in out[node]:
+                if room[edge] and distance[to[edge]] < 0:
+                    distance[to[edge]] = distance[node] + 1
+                    queue.append(to[edge])
+        if not found:
+            return [d >= 0 for d in distance]
+        tried = [0] * len(out)
+        for source in queue[:sources]:
+            node, path = source, []
+            while content[source]:
+                if boilerplate[node]:
+                    flow = min([content[source], boilerplate[node], *(room[edge] for edge in path)])
+                    content[source] -= flow
+                    boilerplate[node] -= flow
+                    for edge in path:
+                        room[edge] -= flow
+                        room[edge ^ 1] += flow
+                    node, path = source, []
+                elif tried[node] < len(out[node]):
+                    edge = out[node][tried[node]]
+                    if room[edge] and distance[to[edge]] == distance[node] + 1:
+                        path.append(edge)
+                        node = to[edge]
+                    else:
+                        tried[node] += 1
+                elif path:
+                    node = to[path.pop() ^ 1]
+                    tried[node] += 1
+                else:
+                    break
 
 
 def main_text(html: str | None) -> str:

@@ -1,24 +1,25 @@
 """Exact removal of repeated passages by longest previous factors in suffix order.
 
 Every 50-byte stretch that also starts in a document with a smaller id is cut,
-so the first copy of a passage stays. In suffix order, suffixes that share
-their first 50 bytes are neighbours, and the previous smaller document among
-them tells whether the longest earlier match reaches 50 bytes.
+so the first copy of a passage stays. In suffix order, the longest match of a
+suffix in an earlier document lies at the nearest suffix before or after it that
+starts in such a document. If one of the two shares 50 bytes, its longest previous
+factor is long enough to be cut.
 
 One suffix array over a whole corpus would not fit a cluster's disks, so the
 order is built in parts. Each suffix goes to the part of its anchor, the
 16 bytes with the smallest hash among its first 50. Equal suffixes have equal
 anchors and so always meet. Neighbouring suffixes mostly share an anchor and
-travel as one short piece of text. Inside a part, suffixes are ordered by the
-hash of their first 50 bytes, which keeps equal ones together as alphabetical
-order would.
+travel as one short piece of text. Inside a part, a hash of their first 50 bytes
+leaves out suffixes that only one document has; the others are sorted by their
+text.
 
 A passage that very many documents share does not crowd its part: copies inside
 one batch are settled there, and only the first of them is sent on.
 
 Null texts count as empty and are not changed. Rows that repeat an id are
 judged as documents of equal rank: they lose nothing to one another. Rows
-without an id rank after all others.
+without an id rank after all others. Other columns are kept, whatever they are called.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.packing import pack, runs, unpack
-from cartlake.llm.tables import join_to_large, read, saved, text_key
+from cartlake.llm.tables import join_to_large, read, saved, text_key, unused
 from cartlake.llm.words import prefix_sums, text_bytes, window_hashes
 
 #: Shortest passage that is cut, in bytes.
@@ -40,6 +41,8 @@ LENGTH = 50
 ANCHOR = 16
 #: Text bytes that are cut into pieces at once, and bytes of pieces in one part.
 CHUNK, PART = 3 << 20, 20 << 20
+#: Suffixes that are sorted at once; more only if they share their first 8 bytes.
+SORTED = 1 << 18
 NO_ID = np.int64(2**63 - 1)
 
 
@@ -66,6 +69,54 @@ def _first_copies(hashes: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return least
 
 
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the place of the nearest smaller one before it, or -1."""
+    at = np.arange(len(values)) - 1
+    left = np.flatnonzero((at >= 0) & (values[at] >= values)) if len(values) else at
+    while len(left):  # what lies between a value and its place so far is never smaller
+        at[left] = at[at[left]]
+        left = left[(at[left] >= 0) & (values[at[left]] >= values[left])]
+    return at
+
+
+def has_previous_factor(text: np.ndarray, places: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """Whether the first bytes of each suffix also start in a smaller document.
+
+    ``places`` are where the suffixes start in ``text``, ``document`` the rank of each.
+    """
+    found = np.zeros(len(places), bool)
+    if not len(places):
+        return found
+    head = np.zeros(len(places), np.uint64)
+    for k in range(8):
+        head = head << np.uint64(8) | text[places + k]
+    order = np.argsort(head, kind="stable")
+    heads = runs(head[order])
+    # Cut the order into runs of about equal length, never between suffixes with the same head.
+    cuts = heads[np.unique(np.searchsorted(heads, np.arange(0, len(order), SORTED)).clip(max=len(heads) - 1))]
+    for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
+        some = order[a:b]
+        starts = text[places[some][:, None] + np.arange(LENGTH)].view(f"S{LENGTH}").ravel()
+        by_text = np.argsort(starts, kind="stable")
+        some, starts = some[by_text], starts[by_text]
+        alike = np.cumsum(np.concatenate([[True], starts[1:] != starts[:-1]]))
+        before = previous_smaller(document[some])
+        after = len(some) - 1 - previous_smaller(document[some][::-1])[::-1]
+        found[some] = ((before >= 0) & (alike[before] == alike)) | (
+            (after < len(some)) & (alike[after.clip(max=len(some) - 1)] == alike)
+        )
+    return found
+
+
+def _shared(keys: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Entries whose key stands at more than one rank, in ascending order."""
+    order = np.argsort(keys)
+    heads = runs(keys[order])
+    ends = np.append(heads[1:], len(order))
+    shared = np.minimum.reduceat(rank[order], heads) < np.maximum.reduceat(rank[order], heads)
+    return np.sort(order[_stretches(heads[shared], (ends - heads)[shared])])
+
+
 def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of stretches given by start and size, one after another."""
     before = np.cumsum(sizes) - sizes
@@ -165,16 +216,12 @@ def _earlier(texts, rank, copy, first, size, anchor):
     anchors, wholes, text = np.concatenate(anchors), np.concatenate(wholes), np.concatenate(texts)
     start = np.cumsum(length) - length
 
-    order = np.argsort(anchors)
-    heads = runs(anchors[order])
-    ends = np.append(heads[1:], len(order))
-    shared = np.minimum.reduceat(rank[order], heads) < np.maximum.reduceat(rank[order], heads)
-    use = np.sort(order[_stretches(heads[shared], (ends - heads)[shared])])
+    use = _shared(anchors, rank)
     if not len(use):
         return rank[:0], copy[:0], first[:0], first[:0]
     least = _first_copies(wholes[use], rank[use])
 
-    # Suffixes of one copy of each distinct piece, in suffix order with documents ascending.
+    # Suffixes of one copy of each distinct piece, which counts for the smallest document that has it.
     _, one, piece = np.unique(wholes[use], return_index=True, return_inverse=True)
     suffixes = size[use[one]]
     hashes = []
@@ -184,7 +231,9 @@ def _earlier(texts, rank, copy, first, size, anchor):
         at = _stretches(np.cumsum(length[pieces]) - length[pieces], size[pieces])
         hashes.append(window_hashes(sums, at, at + LENGTH))
     document = np.repeat(least[one], suffixes)
-    earlier = _first_copies(np.concatenate(hashes), document) < document
+    repeated = _shared(np.concatenate(hashes), document)
+    earlier = np.zeros(len(document), bool)
+    earlier[repeated] = has_previous_factor(text, _stretches(start[use[one]], suffixes)[repeated], document[repeated])
 
     # Each piece takes what its copy found; all of it if the piece itself has an earlier copy.
     begin = np.cumsum(suffixes) - suffixes
@@ -224,8 +273,8 @@ def _merge_spans(group: pa.Table) -> pa.Table:
     })
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``copy``, which tells apart different texts under one id."""
+def _numbered(docs: DataFrame, copy: str) -> DataFrame:
+    """``docs`` with a column ``copy``, which tells apart different texts under one id."""
     keys = docs.select("doc_id", text_key().alias("key")).distinct()
     repeated = saved(
         keys.join(keys.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id")), F.col("doc_id").eqNullSafe(F.col("id")))
@@ -234,17 +283,21 @@ def _numbered(docs: DataFrame) -> DataFrame:
     )
     same = docs["doc_id"].eqNullSafe(repeated["id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == repeated["key"])
     return join_to_large(docs, repeated, same, "left").select(
-        *(docs[c] for c in docs.columns), F.coalesce(repeated["number"], F.lit(0)).alias("_copy")
+        *(docs[c] for c in docs.columns), F.coalesce(repeated["number"], F.lit(0)).alias(copy)
     )
 
 
 def with_cuts(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` and ``_cuts``: start and end of each run of bytes to cut, as 32-bit numbers; null if none."""
-    numbered = _numbered(docs)
+    """All columns of ``docs`` and, last, start and end of each run of bytes to cut, as 32-bit numbers; null if none.
+
+    The last column is called ``_cuts``, with more underscores if ``docs`` has such a column.
+    """
+    copy, cuts = unused(docs.columns, "_copy"), unused(docs.columns, "_cuts")
+    numbered = _numbered(docs, copy)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + int(size) * 7 // 2 // PART
     spans = saved(
-        numbered.select("doc_id", "text", F.col("_copy").alias("copy"))
+        numbered.select("doc_id", "text", F.col(copy).alias("copy"))
         .mapInArrow(_cut_pieces(parts), "part long, pieces binary, bytes int, places binary, settled binary")
         .groupBy("part")
         .applyInArrow(_find_earlier(parts), "home long, spans binary")
@@ -252,10 +305,10 @@ def with_cuts(docs: DataFrame) -> DataFrame:
         .applyInArrow(_merge_spans, "rank long, copy int, cuts binary"),
         "repeated-passages",
     )
-    spans = spans.select("rank", "copy", F.col("cuts").alias("_cuts"))
-    same = (F.coalesce(numbered["doc_id"], F.lit(int(NO_ID))) == spans["rank"]) & (numbered["_copy"] == spans["copy"])
+    spans = spans.select("rank", "copy", F.col("cuts").alias(cuts))
+    same = (F.coalesce(numbered["doc_id"], F.lit(int(NO_ID))) == spans["rank"]) & (numbered[copy] == spans["copy"])
     return join_to_large(numbered, spans, same, "left", row_bytes=100).select(
-        *(numbered[c] for c in docs.columns), "_cuts"
+        *(numbered[c] for c in docs.columns), spans[cuts]
     )
 
 
@@ -274,7 +327,7 @@ def _kept(text: str | None, cuts: bytes | None) -> tuple[bytes, bytes, int, int]
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, cuts in zip(batch.column("text"), batch.column("_cuts"), strict=True):
+        for text, cuts in zip(batch.column("text"), batch.column(batch.num_columns - 1), strict=True):
             data, rest, removed, heads = _kept(text.as_py(), cuts.as_py())
             rows.append((len(data), removed, heads, hashlib.sha256(rest).hexdigest()))
         n, removed, heads, digest = zip(*rows, strict=True) if rows else ((), (), (), ())
@@ -289,12 +342,12 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
             t.as_py() if not c.is_valid else _kept(t.as_py(), c.as_py())[1].decode(errors="ignore")
-            for t, c in zip(batch.column("text"), batch.column("_cuts"), strict=True)
+            for t, c in zip(batch.column("text"), batch.column(batch.num_columns - 1), strict=True)
         ]
         at = batch.schema.get_field_index("text")
-        columns = [c for k, c in enumerate(batch.columns) if batch.schema.names[k] != "_cuts"]
+        columns = batch.columns[:-1]
         columns[at] = pa.array(texts, pa.string())
-        yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "_cuts"])
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -51,3 +51,11 @@ def join_to_large(large: DataFrame, small: DataFrame, on, how: str = "inner", ro
 def text_key(text: str = "text"):
     """A hash that tells apart rows which repeat an id with another text."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def unused(columns: list[str], name: str) -> str:
+    """``name``, with underscores added until no column is called so; case does not count."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

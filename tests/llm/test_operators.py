@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -104,6 +106,35 @@ def test_repeated_passages_match_all_windows(docs, rows):
     assert repeated_passages.without_repeats(docs).columns == docs.columns
 
 
+def test_repeated_passages_beside_clashing_columns(docs):
+    clashing = docs.withColumn("_copy", F.lit("mine")).withColumn("_CUTS", F.lit(1)).withColumn("rank", F.lit(2))
+    left = repeated_passages.without_repeats(clashing)
+    assert left.columns == clashing.columns
+    want = repeated_passages.without_repeats(docs)
+    assert left.select(docs.columns).exceptAll(want).count() == 0 and left.where("_copy = 'mine' AND rank = 2").count() == docs.count()
+
+
+def test_smaller_neighbours(draw=np.random.default_rng(3)):
+    for n in (0, 1, 2, 50, 400):
+        values = draw.integers(0, 1 + n // 3, n)
+        want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(n)]
+        assert repeated_passages.previous_smaller(values).tolist() == want
+
+
+def test_previous_factors_match_all_pairs(monkeypatch, draw=np.random.default_rng(4)):
+    """Suffixes of a text of few letters; the runs that are sorted at once are small."""
+    monkeypatch.setattr(repeated_passages, "SORTED", 40)
+    text = draw.integers(97, 99, 700).astype(np.uint8)
+    text[300:400] = text[100:200]
+    places, document = np.arange(650), draw.integers(0, 9, 650)
+    found = repeated_passages.has_previous_factor(text, places, document)
+    windows = [text[p : p + repeated_passages.LENGTH].tobytes() for p in places]
+    first = {}
+    for window, d in zip(windows, document):
+        first[window] = min(d, first.get(window, d))
+    assert found.tolist() == [first[w] < d for w, d in zip(windows, document)] and found.any()
+
+
 def test_mix_meets_the_targets(docs):
     found = source_mix.mix(docs, F.array("source")).collect()
     taken, target = {}, {}
@@ -199,6 +230,47 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+SHORT = [f"Short paragraph {k}." for k in range(40)]
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<nav><a href='/'>Home</a></nav><h1>Title</h1><p>One short line.</p><footer>Imprint</footer>", "Title\nOne short line."),
+        ("<div class='ad'>Buy</div><p>Hi.</p><div class='ad'>Buy</div>", "Hi."),
+        ("".join(f"<p>{t}</p>" for t in SHORT), "\n".join(SHORT)),
+        ("<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul><h1>News</h1><p>Rain fell.</p><form><p>Sign up now</p></form>", "News\nRain fell."),
+    ],
+)
+def test_plain_pages_keep_their_text(html, text):
+    """No article or main element says where the text is."""
+    assert page_text.main_text(f"<html><body>{html}</body></html>") == text
+
+
+def test_time_grows_with_the_page():
+    """A page of 50,000 blocks, some of them adverts, takes seconds."""
+    blocks = ["<div class='ad'><a href='/'>Buy now</a></div>" if k % 3 == 0 else f"<p>{'word ' * (k % 90)}end</p>" for k in range(50_000)]
+    start = time.monotonic()
+    assert len(page_text.main_text("".join(blocks)).split("\n")) == sum("<p>" in b for b in blocks)
+    assert time.monotonic() - start < 20
+
+
+def test_cut_is_the_smallest(draw=random.Random(5)):
+    """Against all labellings of small networks; of equal cuts, the one with the least content."""
+    for _ in range(150):
+        n = draw.randint(1, 7)
+        capacities = [(draw.randint(0, 9), draw.randint(0, 9)) for _ in range(n)]
+        edges = [(draw.randrange(n), draw.randrange(n), draw.randint(1, 3)) for _ in range(draw.randint(0, 9))]
+        edges = [e for e in edges if e[0] != e[1]]
+
+        def cost(keep):
+            own = sum(b if k else c for k, (c, b) in zip(keep, capacities))
+            return own + sum(c for a, b, c in edges if keep[a] != keep[b]), sum(keep)
+
+        best = min(itertools.product([False, True], repeat=n), key=cost)
+        assert tuple(page_text.min_cut(capacities, edges)) == best
+
+
 def test_exact_part_of_the_language_model(docs, rows):
     found = {(r["doc_id"], r["n_tokens"]): r for r in language_model.scores(docs, F.coalesce(F.col("doc_id") == 4, F.lit(False))).collect()}
     counts: dict = {}
