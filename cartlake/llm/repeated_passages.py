@@ -41,6 +41,8 @@ LENGTH = 50
 ANCHOR = 16
 #: Text bytes that are cut into pieces at once, and bytes of pieces in one part.
 CHUNK, PART = 3 << 20, 20 << 20
+#: Suffixes whose anchors are found at once.
+BLOCK = 1 << 18
 #: Suffixes that are sorted at once; more only if they share their first 8 bytes.
 SORTED = 1 << 18
 NO_ID = np.int64(2**63 - 1)
@@ -48,7 +50,11 @@ NO_ID = np.int64(2**63 - 1)
 
 def _anchors(sums: np.ndarray, n: int) -> np.ndarray:
     """For each of n suffixes the place of its anchor; of equal hashes the first counts."""
-    at = np.arange(n + LENGTH - ANCHOR)
+    return np.concatenate([_some_anchors(sums, a, min(BLOCK, n - a)) for a in range(0, n, BLOCK)])
+
+
+def _some_anchors(sums: np.ndarray, first: int, n: int) -> np.ndarray:
+    at = np.arange(first, first + n + LENGTH - ANCHOR)
     low = window_hashes(sums, at, at + ANCHOR)
     low = (low & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     width, wanted = 1, LENGTH - ANCHOR + 1
@@ -57,7 +63,7 @@ def _anchors(sums: np.ndarray, n: int) -> np.ndarray:
         width *= 2
     if width < wanted:
         low = np.minimum(low[: n + wanted - width][:n], low[wanted - width :][:n])
-    return (low[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (low[:n] & np.uint64(0xFFFFFFFF)).astype(np.int32)
 
 
 def _first_copies(hashes: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -131,6 +137,7 @@ def _cut_pieces(parts: int):
             copy = batch.column("copy").to_numpy(zero_copy_only=False)
             for a in range(0, max(0, len(data) - LENGTH + 1), CHUNK):
                 yield from _chunk(data, offsets, rank, copy, a, min(a + CHUNK, len(data) - LENGTH + 1), parts)
+                pa.default_memory_pool().release_unused()  # workers stay alive, and later stages need the room
 
     return cut
 
@@ -140,17 +147,16 @@ def _chunk(data, offsets, rank, copy, a, b, parts) -> Iterator[pa.RecordBatch]:
     near = data[a : b + LENGTH - 1]
     sums = prefix_sums(near)
     anchor = _anchors(sums, b - a)
-    place = np.arange(a, b)
-    row = np.searchsorted(offsets, place[[0, -1]], "right") - 1
-    edges = np.clip(offsets[row[0] : row[1] + 2], a, b)
-    own = np.repeat(np.arange(row[0], row[1] + 1), np.diff(edges))
-    inside = np.flatnonzero(place + LENGTH <= offsets[own + 1])
+    row = np.arange(*(np.searchsorted(offsets, [a, b - 1], "right") + [-1, 0]), dtype=np.int32)
+    low = np.clip(offsets[row], a, b)
+    sizes = np.maximum(np.minimum(offsets[row + 1] - LENGTH + 1, b) - low, 0)
+    inside, own = _stretches(low - a, sizes), np.repeat(row, sizes)
     if not len(inside):
         return
-    begins = runs(anchor[inside], own[inside], inside - np.arange(len(inside)))
-    start = inside[begins]
+    begins = runs(anchor[inside], own, inside - np.arange(len(inside)))
+    start, own = inside[begins], own[begins]
     size = np.diff(np.append(begins, len(inside)))
-    at, own = anchor[start], own[start]
+    at = anchor[start]
     part = (window_hashes(sums, at, at + ANCHOR) % np.uint64(parts)).astype(np.int64)
     whole = window_hashes(sums, start, start + size + LENGTH - 1)
     first = a + start - offsets[own]
