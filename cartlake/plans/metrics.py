@@ -134,18 +134,6 @@ def bounce_rate(e: DataFrame) -> DataFrame:
     )
 
 
-# Written in its window form, so the aggregate rewrite above is tested.
-BOUNCE_RATE_SQL = f"""
-WITH {CLEAN_CTE},
-ordered AS (
-  SELECT t, lead(t) OVER (PARTITION BY user_session ORDER BY t NULLS FIRST) AS after_t
-  FROM e)
-SELECT strftime(t, '%m-%d') AS day, count(*) AS cnt
-FROM ordered WHERE after_t IS NULL
-GROUP BY 1
-"""
-
-
 def event_types(e: DataFrame) -> DataFrame:
     """How often each event type is a user's event right before a purchase.
 
@@ -169,18 +157,6 @@ def event_types(e: DataFrame) -> DataFrame:
     )
 
 
-EVENT_TYPES_SQL = f"""
-WITH {CLEAN_CTE},
-steps AS (
-  SELECT event_type AS before_event,
-         lead(event_type) OVER (PARTITION BY user_id
-                                ORDER BY t NULLS FIRST, event_type NULLS FIRST) AS after_event
-  FROM e)
-SELECT before_event, count(*) AS cnt FROM steps WHERE after_event = 'purchase'
-GROUP BY 1 ORDER BY cnt DESC, before_event NULLS FIRST
-"""
-
-
 def revenue_by_hour(e: DataFrame) -> DataFrame:
     """Exact purchase revenue per UTC hour of day over all dates."""
     return (

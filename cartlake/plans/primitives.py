@@ -195,13 +195,13 @@ AGG_MULTI_KEY_SQL = (
 def window_next_event_time(e: DataFrame) -> DataFrame:
     """Each row's next event time in its session (times ascending, nulls first)."""
     r = successor_rows(e, ["user_session"], ["event_time"], hour_bucket())
-    return r.select("user_session", "event_time", F.col("next.event_time").alias("after_event_time"))
+    return r.select("user_session", "event_time", F.col("next.event_time").alias("next_event_time"))
 
 
 WINDOW_NEXT_EVENT_TIME_SQL = f"""
 WITH {CLEAN_CTE}
 SELECT user_session, event_time,
-  lead(event_time) OVER (PARTITION BY user_session ORDER BY event_time NULLS FIRST) AS after_event_time
+  lead(event_time) OVER (PARTITION BY user_session ORDER BY event_time NULLS FIRST) AS next_event_time
 FROM e
 """
 
