@@ -1,25 +1,24 @@
 """Text probabilities from a log-frequency Bloom filter of n-gram counts.
 
-The filter holds, for each n-gram, one entry for every step of its quantised
-count. A count is read back by probing for higher and higher steps until one is
-missing. The filter is a fixed number of bits for each entry and far smaller
-than a table, so every worker holds all of it.
+The filter holds, for each pair of neighbouring words, one entry for every step
+of its quantised count. A count is read back by probing for higher and higher
+steps until one is missing. Counts are rounded down, so the probabilities of the
+words after a given word add up to at most one, false hits of the filter aside.
 
-N-grams are single words, and pairs of a word with the last frequent word before
-it, which carries the language and the phrase past rare words in between. The
-probability of a word mixes its share after that frequent word with its overall
-share.
+The probability of word w after word v is smoothed towards the share of w:
+``(count(v w) + PRIOR * share(w)) / (count(v) + PRIOR)``. Over a whole text
+every factor needs counts of one word and one pair only: the divisor of v is
+taken where v itself is counted.
 
-An n-gram enters the filter from a fixed share of the corpus on, so however large
-the corpus, the filter has a bound. Rarer n-grams stay in a table divided by their
-hashes, and words whose pair is not in the filter meet their counts there.
+The filter holds every pair of the corpus. Pairs and words from a fixed share of
+all tokens on are few, however large the corpus, and every worker holds them. The
+rest of the filter is divided by hash, and the probes for it are brought to its
+parts. Both use the same steps, so a score does not depend on where it was found.
 
-Beside the model's score stands an exact unigram score. The few most frequent
-words, again by share, are sent to the workers with their exact counts; all
-other words of the texts meet their counts in a shuffle.
+Beside the model's score stands an exact unigram score.
 
 Null and empty texts have one token, the end of the text. Rows that repeat an id
-are scored on their own.
+are scored on their own. Columns other than ``doc_id`` and ``text`` play no part.
 """
 
 from __future__ import annotations
@@ -29,27 +28,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.packing import pack, runs, slices, split, unpack
+from cartlake.llm.packing import runs, sliced, split, unpack
 from cartlake.llm.tables import read, saved, text_key
 from cartlake.llm.words import mix, words
 
 #: Added to every count of the unigram score.
 SMOOTHING = 0.1
-#: Least shares of all tokens for context words, words whose exact counts the workers hold, and filter entries.
-CONTEXT_SHARE, EXACT_SHARE, FILTER_SHARE = 2**-11, 2**-20, 2**-26
-#: Ratio of two steps of a quantised count, and bits and probes of each entry.
-STEP, BITS, PROBES = 1.25, 14, 7
-#: Weight of the share after the context word.
-CONTEXT_WEIGHT = 0.85
+#: Least share of all tokens for words and pairs whose counts every worker holds.
+COMMON_SHARE = 2**-20
+#: Ratio of two steps of a quantised count, and probes of each entry.
+STEP, PROBES = 1.25, 7
+#: Bits of each entry. A false hit among common pairs gives a large count, so they take more.
+RARE_BITS, COMMON_BITS = 14, 28
+#: Weight of a word's overall share, in occurrences of the word before it.
+PRIOR = 100.0
 #: Text bytes for each part into which counting is divided.
 PART_BYTES = 16 << 20
 
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD1342543DE82EF95)
-_STEPS = 2 ** np.arange(7)[::-1]
 #: The upper bits of an n-gram's hash choose its part.
 _LOWER = np.uint64(40)
 
@@ -83,21 +84,14 @@ def _within(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return low, known[low] == hashes
 
 
-def _pair(before: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Hash of each pair. Pairs of a rare word are in the word's part; those of a frequent one are spread over all parts."""
-    grams = mix(before * _PAIR + hashes)
-    beside = (hashes >> _LOWER << _LOWER) | (grams & np.uint64((1 << 40) - 1))
-    return np.where(frequent, grams, beside)
-
-
-def contexts(t: Tokens, context: np.ndarray) -> np.ndarray:
-    """For each token the last context word before it, 0 at the start."""
-    _, is_context = _within(context, t.hashes)
-    place = np.where(is_context, np.arange(len(t.hashes)), -1)
-    last = np.maximum.accumulate(place)
-    last = np.concatenate([[-1], last[:-1]]) if len(last) else last
-    starts = np.repeat(t.offsets[:-1], np.diff(t.offsets))
-    return np.where(last >= starts, t.hashes[last], np.uint64(0))
+def pairs(t: Tokens, common: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it. Pairs of a rare word are in the word's part; those of a common one are spread over all parts."""
+    before = np.zeros(len(t.hashes), np.uint64)
+    before[1:] = t.hashes[:-1]
+    before[t.offsets[:-1]] = 0
+    grams = mix(before * _PAIR + t.hashes)
+    beside = (t.hashes >> _LOWER << _LOWER) | (grams & np.uint64((1 << 40) - 1))
+    return np.where(common, grams, beside)
 
 
 class CountFilter(NamedTuple):
@@ -108,16 +102,16 @@ class CountFilter(NamedTuple):
     least: float
 
     def count(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts; 0 for n-grams that are not held."""
+        """Counts rounded down to a step; 0 for n-grams that are not held."""
         grams, which = np.unique(grams, return_inverse=True)
         part = _parts(grams, len(self.starts) - 1).astype(np.int64)
         base, size = self.starts[part], (self.starts[part + 1] - self.starts[part]).astype(np.uint64)
         step = np.zeros(len(grams), np.int64)
-        held = self._holds(grams, base, size, np.flatnonzero(size), 1)
-        step[held] = 1
-        for more in _STEPS:
-            step[self._holds(grams, base, size, held, step[held] + more)] += more
-        return np.where(step > 0, self.least * STEP ** (step - 0.5), 0.0)[which]
+        held = np.flatnonzero(size)
+        while len(held):
+            held = self._holds(grams, base, size, held, step[held] + 1)
+            step[held] += 1
+        return np.where(step > 0, self.least * STEP ** (step - 1.0), 0.0)[which]
 
     def _holds(self, grams, base, size, asked, step) -> np.ndarray:
         """Those of the asked n-grams that are held at the given step."""
@@ -137,11 +131,11 @@ def _probe(entries: np.ndarray, k: int, size: np.ndarray | np.uint64) -> np.ndar
     return ((entries + np.uint64(k) * (entries >> np.uint64(31) | np.uint64(1))) % size).astype(np.int64)
 
 
-def filter_part(grams: np.ndarray, counts: np.ndarray, least: float) -> bytes:
-    """Bits of one part of the filter."""
+def filter_part(grams: np.ndarray, counts: np.ndarray, least: float, entry_bits: int) -> bytes:
+    """Bits of one part of the filter, for the n-grams counted ``least`` times or more."""
     held = counts >= least
     steps = 1 + np.floor(np.log(counts[held] / least) / np.log(STEP) + 1e-9).astype(np.int64)
-    size = -(-int(steps.sum()) * BITS // 8) * 8
+    size = -(-int(steps.sum()) * entry_bits // 8) * 8
     bits = np.zeros(size, np.uint8)
     for step in range(1, int(steps.max(initial=0)) + 1):
         entries = _entry(grams[held][steps >= step], step)
@@ -168,9 +162,8 @@ def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                yield _counted(tokens(part.column("text")).hashes, parts)
+        for part in sliced(batches):
+            yield _counted(tokens(part.column("text")).hashes, parts)
 
     return count
 
@@ -184,24 +177,22 @@ def _merge_words(group: pa.Table) -> pa.Table:
     })
 
 
-def _frequent(least: float):
+def _common_words(least: float):
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            r = unpack(pa.chunked_array([batch.column("records")])) if batch.num_rows else {"gram": np.empty(0, np.uint64), "count": np.empty(0, np.int64)}
-            use = r["count"] >= least
-            yield pa.RecordBatch.from_arrays([pa.array(r["gram"][use].view(np.int64)), pa.array(r["count"][use])], ["gram", "count"])
+            for blob in batch.column("records"):
+                r = unpack([blob])
+                use = (r["count"] >= least) | (r["gram"] == END)
+                yield pa.RecordBatch.from_arrays([pa.array(r["gram"][use].view(np.int64)), pa.array(r["count"][use])], ["gram", "count"])
 
     return pick
 
 
-def _count_pairs(parts: int, context: np.ndarray, frequent: np.ndarray):
+def _count_pairs(parts: int, common: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                t = tokens(part.column("text"))
-                before = contexts(t, context)
-                grams = _pair(before, t.hashes, _within(frequent, t.hashes)[1])
-                yield _counted(np.concatenate([grams, mix(before + _PAIR)]), parts)
+        for part in sliced(batches):
+            t = tokens(part.column("text"))
+            yield _counted(pairs(t, _within(common, t.hashes)[1]), parts)
 
     return count
 
@@ -209,21 +200,22 @@ def _count_pairs(parts: int, context: np.ndarray, frequent: np.ndarray):
 def _build_filter(least: float):
     def build(group: pa.Table) -> pa.Table:
         grams, counts = _merged(group)
-        table = pack(gram=grams, count=counts) if least > 1 else None  # else the filter holds them all
+        rare = counts < least
         return pa.table({
-            "part": group.column("part")[:1], "bits": pa.array([filter_part(grams, counts, least)], pa.binary()), "records": pa.array([table], pa.binary()),
+            "part": group.column("part")[:1],
+            "common": pa.array([filter_part(grams[~rare], counts[~rare], least, COMMON_BITS)], pa.binary()),
+            "rare": pa.array([filter_part(grams[rare], counts[rare], 1.0, RARE_BITS)], pa.binary()),
         })
 
     return build
 
 
 class Model(NamedTuple):
-    """What the workers need: exact counts of frequent words, context words, the filter and the corpus totals."""
+    """What every worker holds: exact counts of common words, the filter of common pairs and the corpus totals."""
 
-    frequent: np.ndarray
+    words: np.ndarray
     counts: np.ndarray
-    context: np.ndarray
-    filter: CountFilter
+    pairs: CountFilter
     tokens: int
     distinct: int
 
@@ -231,90 +223,72 @@ class Model(NamedTuple):
     def smoothed_total(self) -> float:
         return self.tokens + SMOOTHING * (self.distinct + 1)
 
-    def log_probabilities(self, t: Tokens, before: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability, and whether its pair may be among the rarer ones outside the filter."""
-        known, which = np.unique(before, return_inverse=True)
-        after = self.filter.count(mix(known + _PAIR))[which]
-        pair = self.filter.count(_pair(before, t.hashes, frequent))
-        return _log_probability(pair, after, self.filter.count(t.hashes), self.smoothed_total), (pair == 0) & (self.filter.least > 1)
 
+def log_factors(pair: np.ndarray, alone: np.ndarray, total: float) -> np.ndarray:
+    """log10 of what each token adds to its text's probability, from the counts of its pair and of itself.
 
-def _log_probability(pair: np.ndarray, after: np.ndarray, alone: np.ndarray, total: float) -> np.ndarray:
-    """From the counts of the pair, of all pairs with its context word, and of the word."""
-    alone = (alone + SMOOTHING) / total
-    share = np.minimum(1.0, np.divide(pair, after, out=np.zeros(len(pair)), where=after > 0))
-    return np.log10(np.minimum(1.0, np.where(after > 0, CONTEXT_WEIGHT * share + (1 - CONTEXT_WEIGHT) * alone, alone)))
+    That is its own dividend and the divisor of the word after it. The end of a
+    text stands for the start, which is counted as often.
+    """
+    share = (alone + SMOOTHING) / total
+    return np.log10((np.minimum(pair, alone) + PRIOR * share) / (alone + PRIOR))
 
 
-_SCORED = "doc_id long, held_out boolean, text_key long, n_tokens long, n_asked long, known long, base double, score double, part long, records binary"
+_PROBES = "part long, records binary, sums binary"
 
 
 def _score(model, parts: int):
+    """Sums over the tokens that the worker can score, and the others as probes for their parts."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = model.value
-        for batch in batches:
-            for part in slices(batch):
-                t = tokens(part.column("text"))
-                low, exact = _within(m.frequent, t.hashes)
-                base = np.where(exact, np.log10(m.counts[low] + SMOOTHING), 0.0)
-                before = contexts(t, m.context)
-                log, rare_pair = m.log_probabilities(t, before, exact)
-                starts = t.offsets[:-1]
-                n = np.diff(t.offsets)
-                ask = ~exact | rare_pair
-                rows = part.num_rows
-                yield _rows(
-                    [
-                        part.column("doc_id"), part.column("held_out"), part.column("text_key"), pa.array(n),
-                        pa.array(np.add.reduceat(ask.astype(np.int64), starts)), pa.array(np.add.reduceat(exact.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.where(rare_pair, 0.0, log), starts)),
-                        pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary()),
-                    ]
-                )
-                at = np.flatnonzero(ask)
-                word, exact = t.hashes[at], exact[at]
-                context = np.where(rare_pair[at], np.searchsorted(m.context, before[at]) + (before[at] > 0), -1)
-                asked = split(
-                    _parts(np.where(exact, _pair(before[at], word, exact), word), parts), gram=word,
-                    text=np.repeat(part.column("text_key").to_numpy(), n)[at], context=context.astype(np.int16), count=np.where(exact, m.counts[low[at]], -1),
-                )
-                k = asked.num_rows
-                kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-                yield _rows([*(pa.nulls(k, kind) for kind in kinds), *asked.columns])
+        for part in sliced(batches):
+            t = tokens(part.column("text"))
+            low, common = _within(m.words, t.hashes)
+            grams, counts = pairs(t, common), m.counts[low]
+            pair = np.zeros(len(grams))
+            pair[common] = m.pairs.count(grams[common])
+            here = pair > 0
+            text = part.column("text_key").to_numpy()
+            sums = _summed(
+                np.repeat(text, np.diff(t.offsets)), parts, copies=(t.hashes == END).astype(np.int64), n=np.ones(len(grams), np.int64), known=(common & (counts > 0)).astype(np.int64),
+                base=np.where(common, np.log10(counts + SMOOTHING), 0.0), score=np.where(here, log_factors(pair, counts, m.smoothed_total), 0.0),
+            )
+            yield pa.RecordBatch.from_arrays([sums.column("part"), pa.nulls(sums.num_rows, pa.binary()), sums.column("records")], ["part", "records", "sums"])
+            # Rare words first: then the columns compress well.
+            at = np.concatenate([np.flatnonzero(~common), np.flatnonzero(common & ~here)])
+            asked = split(
+                _parts(grams[at], parts), gram=grams[at], word=np.where(common, np.uint64(0), t.hashes)[at],
+                count=np.where(common, counts, -1)[at], text=np.repeat(text, np.diff(t.offsets))[at],
+            )
+            yield pa.RecordBatch.from_arrays([*asked.columns, pa.nulls(asked.num_rows, pa.binary())], ["part", "records", "sums"])
 
     return score
 
 
-def _rows(columns: list[pa.Array]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SCORED.split(", ")])
-
-
-def _answer(parts: int, context: np.ndarray, after: np.ndarray, total: float):
-    """``context`` are the context words after a 0 for the start, and ``after`` how many pairs each has."""
-
+def _answer(parts: int, total: float):
     def answer(key, asked: pa.Table, held: pa.Table) -> pa.Table:
-        """For each text the sums over the words it asked for, how many there are and how many are known."""
-        if not asked.num_rows:
-            return pa.table({"part": pa.array([], pa.int64()), "records": pa.array([], pa.binary())})
-        a = unpack(asked.column("records"))
-        h = unpack(held.column("records")) if held.num_rows else {"gram": np.zeros(1, np.uint64), "count": np.zeros(1, np.int64)}
-
-        def count(grams: np.ndarray) -> np.ndarray:
-            low, there = _within(h["gram"], grams)
-            return np.where(there, h["count"][low], 0)
-
-        frequent = a["count"] >= 0
-        counts = np.where(frequent, a["count"], count(a["gram"]))
-        score = np.zeros(len(counts))
-        k = np.flatnonzero(a["context"] >= 0)
-        before = a["context"][k]
-        score[k] = _log_probability(count(_pair(context[before], a["gram"][k], frequent[k])), after[before], counts[k], total)
-        return pa.Table.from_batches([
-            _summed(
-                a["text"], parts, base=np.where(frequent, 0.0, np.log10(counts + SMOOTHING)), score=score,
-                asked=np.ones(len(counts), np.int64), known=(~frequent & (counts > 0)).astype(np.int64),
-            )
-        ])
+        """Look up the probes of one part, and add up the results and the sums that came along by text."""
+        found = asked.filter(pc.is_valid(asked.column("sums"))).select(["part", "sums"]).rename_columns(["part", "records"]).to_batches()
+        probes = asked.column("records").drop_null()
+        if len(probes):
+            a = unpack(probes)
+            counts = a["count"]
+            rare = np.flatnonzero(counts < 0)
+            known = held.column("records").drop_null()
+            if len(known):
+                h = unpack(known)
+                low, there = _within(h["gram"], a["word"][rare])
+                counts[rare] = np.where(there, h["count"][low], 0)
+            else:
+                counts[rare] = 0
+            bits = np.frombuffer(b"".join(held.column("rare").drop_null().to_pylist()) + b"\0", np.uint8)
+            pair = CountFilter(bits, np.array([0, 8 * (len(bits) - 1)]), 1.0).count(a["gram"])
+            base, is_known = np.zeros(len(counts)), np.zeros(len(counts), np.int64)
+            base[rare], is_known[rare] = np.log10(counts[rare] + SMOOTHING), counts[rare] > 0
+            none = np.zeros(len(counts), np.int64)
+            found.append(_summed(a["text"], parts, copies=none, n=none, known=is_known, base=base, score=log_factors(pair, counts, total)))
+        return pa.Table.from_batches(found, pa.schema([("part", pa.int64()), ("records", pa.binary())]))
 
     return answer
 
@@ -330,7 +304,11 @@ def _summed(text: np.ndarray, parts: int, **values: np.ndarray) -> pa.RecordBatc
 def _texts(group: pa.Table) -> pa.Table:
     r = unpack(group.column("records"))
     total = unpack(_summed(r.pop("text"), 1, **r).column("records"))
-    return pa.table({"text_key": total["text"], "more_base": total["base"], "more_score": total["score"], "asked": total["asked"], "more_known": total["known"]})
+    # Copies of a text add up under its key, so each takes its share.
+    n = total["copies"]
+    return pa.table({
+        "text_key": total["text"], "n_tokens": total["n"] // n, "n_known": total["known"] // n, "base": total["base"] / n, "score": total["score"] / n,
+    })
 
 
 def scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -350,46 +328,33 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
         "vocabulary",
     )
     total, distinct = (int(x or 0) for x in vocabulary.agg(F.sum("tokens"), F.sum("distinct")).first())
-    frequent = vocabulary.select("records").mapInArrow(_frequent(EXACT_SHARE * total), "gram long, count long").toPandas()
-    frequent = frequent.assign(gram=frequent["gram"].to_numpy(np.int64).view(np.uint64)).sort_values("gram")
-    grams, counts = frequent["gram"].to_numpy(np.uint64), frequent["count"].to_numpy(np.int64)
-    if not len(grams):
-        grams, counts = np.array([END]), np.zeros(1, np.int64)
-    context = grams[(counts >= CONTEXT_SHARE * total) & (grams != END)]
-    context = context if len(context) else np.array([END])
-    least = max(1.0, FILTER_SHARE * total)
-    counted = train.mapInArrow(_count_pairs(parts, context, grams), packed)
-    ngrams = counted.unionByName(vocabulary.select("part", "records")).groupBy("part").applyInArrow(_build_filter(least), "part long, bits binary, records binary")
-    if least > 1:
-        ngrams = saved(ngrams, "n-grams")
-    built = ngrams.select("part", "bits").toArrow().to_pydict()
-    bits = dict(zip(built["part"], built["bits"], strict=True))
+    common = vocabulary.select("records").mapInArrow(_common_words(COMMON_SHARE * total), "gram long, count long").toPandas()
+    words, counts = common["gram"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.int64)
+    order = np.argsort(words)
+    words, counts = (words[order], counts[order]) if len(words) else (np.array([END]), np.zeros(1, np.int64))
+
+    # Common pairs start at a whole step, so that their counts are rounded as those of rare ones.
+    least = STEP ** max(0.0, np.ceil(np.log(max(1.0, COMMON_SHARE * total)) / np.log(STEP)))
+    ngrams = saved(
+        train.mapInArrow(_count_pairs(parts, words), packed).groupBy("part").applyInArrow(_build_filter(least), "part long, common binary, rare binary"),
+        "n-grams",
+    )
+    built = ngrams.select("part", "common").toArrow().to_pydict()
+    bits = dict(zip(built["part"], built["common"], strict=True))
     pieces = [np.frombuffer(bits.get(p, b""), np.uint8) for p in range(parts)]
     starts = np.concatenate([[0], np.cumsum([8 * len(p) for p in pieces])]).astype(np.int64)
     whole = CountFilter(np.concatenate([*pieces, np.zeros(1, np.uint8)]), starts, least)
-    model = spark.sparkContext.broadcast(Model(grams, counts, context, whole, total, distinct))
-
-    scored = saved(rows.mapInArrow(_score(model, parts), _SCORED), "text-scores")
-    asked = scored.where("part is not null").select("part", "records")
-    held = (ngrams if least > 1 else vocabulary).select("part", "records")
-    before = np.concatenate([np.zeros(1, np.uint64), context])
-    answer = _answer(parts, before, whole.count(mix(before + _PAIR)), model.value.smoothed_total)
-    more = (
-        asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, packed)
-        .groupBy("part").applyInArrow(_texts, "text_key long, more_base double, more_score double, asked long, more_known long")
+    model = Model(words, counts, whole, total, distinct)
+
+    probes = rows.select("text", "text_key").mapInArrow(_score(spark.sparkContext.broadcast(model), parts), _PROBES)
+    held = vocabulary.select("part", "records").unionByName(ngrams.select("part", "rare"), allowMissingColumns=True)
+    texts = (
+        probes.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(_answer(parts, model.smoothed_total), packed)
+        .groupBy("part").applyInArrow(_texts, "text_key long, n_tokens long, n_known long, base double, score double")
     )
-    # Copies of a text add up under its key, so each takes its share.
-    share = F.coalesce(F.col("n_asked") / F.col("asked"), F.lit(0.0))
-    log_total = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return (
-        scored.where("part is null").drop("part", "records").join(more, "text_key", "left")
-        .select(
-            "doc_id", "held_out", "n_tokens",
-            (F.col("known") + F.round(F.coalesce("more_known", F.lit(0)) * share).cast("long")).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base") + F.coalesce("more_base", F.lit(0.0)) * share - F.col("n_tokens") * log_total).alias("base_score"),
-            (F.col("score") + F.coalesce("more_score", F.lit(0.0)) * share).alias("score"),
-        )
+    return rows.select("doc_id", "held_out", "text_key").join(texts, "text_key").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(model.smoothed_total))).alias("base_score"), "score",
     )
 
 

@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -271,34 +272,46 @@ def test_cut_is_the_smallest(draw=random.Random(5)):
         assert tuple(page_text.min_cut(capacities, edges)) == best
 
 
-def test_exact_part_of_the_language_model(docs, rows):
+def _counted(texts):
+    """Counts of tokens and of pairs with the token before; None ends a text and stands before its first word."""
+    alone, pairs = Counter(), Counter()
+    for text in texts:
+        tokens = [*_words(text), None]
+        alone.update(tokens)
+        pairs.update(zip([None, *tokens], tokens))
+    return alone, pairs
+
+
+@pytest.mark.parametrize("common_share", [2**-20, 2**-6, 1.0])
+def test_language_model_matches_plain_counts(docs, rows, monkeypatch, common_share):
+    """Wherever a pair's count is held, with every worker or in a part, the score is the same."""
+    monkeypatch.setattr(language_model, "COMMON_SHARE", common_share)
     found = {(r["doc_id"], r["n_tokens"]): r for r in language_model.scores(docs, F.coalesce(F.col("doc_id") == 4, F.lit(False))).collect()}
-    counts: dict = {}
-    for row in rows:
-        if row[0] != 4:
-            for w in [*_words(row[1]), None]:
-                counts[w] = counts.get(w, 0) + 1
-    total = sum(counts.values())
+    alone, pairs = _counted(row[1] for row in rows if row[0] != 4)
+    total = sum(alone.values())
+    smoothed = total + 0.1 * (len(alone) + 1)
+    step, prior = language_model.STEP, language_model.PRIOR
+
+    def probability(before, word):
+        n = pairs[before, word]
+        held = step ** np.floor(np.log(n) / np.log(step) + 1e-9) if n else 0
+        return (held + prior * (alone[word] + 0.1) / smoothed) / (alone[before] + prior)
+
     for row in rows:
         tokens = [*_words(row[1]), None]
         r = found[row[0], len(tokens)]
-        base = sum(np.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
-        assert (r["train_tokens"], r["n_known"]) == (total, sum(w in counts for w in tokens))
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0
-
-
-def test_rare_ngrams_count_in_a_large_corpus(docs, monkeypatch):
-    def found():
-        rows = language_model.scores(docs, F.coalesce(F.col("doc_id") == 4, F.lit(False))).collect()
-        return sorted((repr(r["doc_id"]), r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in rows)
-
-    monkeypatch.setattr(language_model, "EXACT_SHARE", 2**-9)
-    whole = found()
-    monkeypatch.setattr(language_model, "FILTER_SHARE", 2**-12)  # most n-grams are rarer, starts of texts are not
-    for a, b in zip(whole, found(), strict=True):
-        assert a[:3] == b[:3] and b[3] == pytest.approx(a[3])
-        # The pair's count is off by half a step in one filter, the context word's in both.
-        assert abs(b[4] - a[4]) <= 1.5 * a[1] * np.log10(language_model.STEP)
+        assert (r["train_tokens"], r["n_known"]) == (total, sum(w in alone for w in tokens))
+        assert r["base_score"] == pytest.approx(sum(np.log10((alone[w] + 0.1) / smoothed) for w in tokens))
+        # A false hit of the filter, about one in a thousand probes, can only raise a score, and mostly by less than one.
+        expected = sum(np.log10(probability(*pair)) for pair in zip([None, *tokens], tokens))
+        assert expected - 1e-6 <= r["score"] <= expected + 1 + 0.002 * len(tokens)
+
+
+def test_texts_that_occur_twice_are_likelier(spark):
+    texts = [_text(60) for _ in range(60)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts + texts[:30])], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] - r["base_score"] for r in language_model.scores(docs, F.lit(False)).collect()}
+    assert min(found[k] for k in range(30)) > max(found[k] for k in range(30, 60))
 
 
 def test_nearest_vectors_match_all_pairs(spark):
