@@ -114,6 +114,11 @@ def brand_key(brand: str | Column = "brand") -> Column:
     return F.lower(F.regexp_replace(col(brand), OUTER_SPACE, ""))
 
 
+def top_category(code: str | Column = "category_code") -> Column:
+    """The part of a dotted category code before its first dot; null for an empty code."""
+    return F.when(col(code) != "", F.substring_index(col(code), ".", 1))
+
+
 def is_type(event_type: str) -> Column:
     """Rows whose event_type is exactly the given type (a missing type is no type)."""
     return F.col("event_type").eqNullSafe(F.lit(event_type))

@@ -18,6 +18,8 @@ from cartlake.operators.cleaning import clean_events
 from cartlake.plans import (
     affinity,
     approx,
+    campaigns,
+    dashboard,
     ingest,
     journeys,
     marts,
@@ -351,6 +353,28 @@ def build_marts(spark: SparkSession, tables_dir: str, namespace: str | None = No
     return marts.build_marts(spark, warehouse_events(spark, tables_dir), ns, work + f"/{ns}.db")
 
 
+def dashboard_cube(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Build the cube as a table, by default in a fresh development namespace."""
+    ns = namespace or f"cartlake_dev_{uuid.uuid4().hex[:8]}"
+    cube = dashboard.dashboard_cube(warehouse_events(spark, tables_dir))
+    return marts.publish(cube, ns, "dashboard_cube", new_work_dir(spark, "marts") + f"/{ns}.db")
+
+
+def daily_metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.daily_metric_alerts(warehouse_events(spark, tables_dir))
+
+
+# --- whom to write to, what to offer -------------------------------------------
+
+
+def abandoned_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.abandoned_cart_reminders(warehouse_events(spark, tables_dir))
+
+
+def discount_sales_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.discount_sales_effect(warehouse_events(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
 # --- products bought or viewed together -------------------------------------
 
 

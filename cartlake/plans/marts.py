@@ -101,6 +101,15 @@ def _replace_table(rows: DataFrame, namespace: str, name: str, buckets: int | No
             _drop_with_files(spark, f"{namespace}.{row['tableName']}")
 
 
+def publish(rows: DataFrame, namespace: str, name: str, location: str | None = None) -> DataFrame:
+    """Write a further report as table ``name`` of ``namespace``, in place of the one before; returns the table."""
+    spark = rows.sparkSession
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+    _replace_table(rows, namespace, name)
+    return spark.table(f"{namespace}.{name}")
+
+
 def by_month_and_bucket(staged: DataFrame, buckets: int) -> DataFrame:
     """Rows of a month and user bucket together, in as many tasks as their size asks for.
 

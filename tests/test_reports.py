@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cartlake import jobs
-from cartlake.plans import ingest, journeys, quality, reports
+from cartlake.plans import campaigns, dashboard, ingest, journeys, quality, reports
 from conftest import assert_same_rows, duck
 
 CASES = {
@@ -19,6 +19,10 @@ CASES = {
     "sessions_by_start_month_funnel": (jobs.sessions_by_start_month_funnel, reports.SESSIONS_BY_START_MONTH_FUNNEL_SQL),
     "monthly_kpi_changes": (jobs.monthly_kpi_changes, reports.MONTHLY_KPI_CHANGES_SQL),
     "feature_effect_test": (jobs.feature_effect_test, reports.FEATURE_EFFECT_TEST_SQL),
+    "dashboard_cube": (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    "daily_metric_alerts": (jobs.daily_metric_alerts, dashboard.DAILY_METRIC_ALERTS_SQL),
+    "abandoned_cart_reminders": (jobs.abandoned_cart_reminders, campaigns.ABANDONED_CART_REMINDERS_SQL),
+    "discount_sales_effect": (jobs.discount_sales_effect, campaigns.DISCOUNT_SALES_EFFECT_SQL),
     "redelivery_diff": (jobs.redelivery_diff, ingest.REDELIVERY_DIFF_SQL),
     "session_summary": (jobs.session_summary, reports.SESSION_SUMMARY_SQL),
     "average_purchase_value": (jobs.average_purchase_value, reports.AVERAGE_PURCHASE_VALUE_SQL),
