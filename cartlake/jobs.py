@@ -371,6 +371,10 @@ def abandoned_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.abandoned_cart_reminders(warehouse_events(spark, tables_dir))
 
 
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.purchase_sequences(warehouse_events(spark, tables_dir))
+
+
 def discount_sales_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.discount_sales_effect(warehouse_events(spark, tables_dir), read_catalog(spark, tables_dir))
 

@@ -1,15 +1,18 @@
-"""Whom to write to and what to offer: carts left behind, and whether discounts sell more.
+"""Whom to write to and what to offer: carts left behind, what is bought after what, and whether discounts sell more.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.columns import is_type, safe_ratio, top_category
+from cartlake.functions.columns import day_of, is_type, safe_ratio, top_category
 from cartlake.plans.metrics import CLEAN_CTE
+from cartlake.session import shared_dir
 
 CART_TYPES = ("cart", "remove_from_cart", "purchase")
 
@@ -66,6 +69,42 @@ GROUP BY user_id, visit, product_id, latest, left_at HAVING bool_and(event_type
 """
 
 
+def purchase_sequences(e: DataFrame, min_users: int | None = None) -> DataFrame:
+    """Products that at least ``min_users`` users bought one after another, each on a later day; any length.
+
+    By default that is a thousandth of all buyers, and three at least. Returns the
+    sequence, its length, its users, and their share of those who got as far as the
+    product before the last.
+
+    Sequences grow by one product a round. For each user only the earliest day on
+    which a sequence can end is kept: whatever follows a later end follows that one
+    too. Sequences with too few users are dropped before they grow further.
+    """
+    shared_dir(e.sparkSession)
+    bought = e.where(is_type("purchase") & F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
+    bought = bought.select("user_id", "product_id", day_of().alias("day")).distinct().checkpoint()
+    if min_users is None:
+        min_users = max(3, -(-bought.select("user_id").distinct().count() // 1000))
+    firsts = bought.groupBy("user_id", "product_id").agg(F.min("day").alias("end"))
+    common = firsts.groupBy("product_id").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
+    followed = firsts.join(common, "product_id").select("user_id", F.array("product_id").alias("products"), "end", "users")
+    later = bought.join(common.select("product_id"), "product_id").select("user_id", F.col("product_id").alias("next"), "day").checkpoint()
+
+    found = []
+    while not found or not found[-1].isEmpty():
+        longer = (
+            followed.join(later, "user_id").where(F.col("day") > F.col("end"))
+            .groupBy("user_id", "products", "next", F.col("users").alias("before")).agg(F.min("day").alias("end")).checkpoint()
+        )
+        kept = longer.groupBy("products", "next", "before").agg(F.count("*").alias("users")).where(F.col("users") >= min_users).checkpoint()
+        found.append(kept)
+        followed = longer.drop("before").join(kept, ["products", "next"]).select("user_id", F.concat("products", F.array("next")).alias("products"), "end", "users")
+    return reduce(DataFrame.unionByName, found).select(
+        F.concat("products", F.array("next")).alias("products"), (F.size("products") + 1).alias("length"), "users",
+        safe_ratio("users", "before").alias("next_share"),
+    )
+
+
 def discount_sales_effect(e: DataFrame, catalog: DataFrame) -> DataFrame:
     """How many times likelier a product sells at a discount, per category.
 

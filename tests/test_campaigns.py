@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -41,6 +43,24 @@ def test_carts_left_behind(spark):
     assert campaigns.abandoned_cart_reminders(_events(spark, [])).isEmpty()
 
 
+def test_sequences_match_all_choices(spark, draw=random.Random(4)):
+    rows = [(f"2024-01-{draw.randint(1, 6):02} 1{draw.randint(0, 9)}:00:00", "purchase", draw.randint(1, 4), 1.0, u % 12, "s") for u in range(90)]
+    rows += [*rows[:9], ("2024-01-01 10:00:00", "cart", 1, 1.0, 1, "s"), (None, "purchase", 1, 1.0, 1, "s"), ("2024-01-01 10:00:00", "purchase", None, 1.0, 1, "s")]
+    days: dict = {}
+    for at, kind, product, _, user, _ in rows:
+        if at and product and kind == "purchase":
+            days.setdefault(user, {}).setdefault(at[:10], set()).add(product)
+    followers: dict = {}
+    for user, own in days.items():
+        chosen = (c for n in range(1, len(own) + 1) for c in itertools.combinations(sorted(own), n))
+        for sequence in {s for c in chosen for s in itertools.product(*(own[d] for d in c))}:
+            followers.setdefault(sequence, set()).add(user)
+    expected = {s: (len(s), len(u), len(u) / len(followers[s[:-1]])) for s, u in followers.items() if len(s) > 1 and len(u) >= 3}
+    found = {tuple(r["products"]): tuple(r)[1:] for r in campaigns.purchase_sequences(_events(spark, rows)).collect()}
+    assert found == expected and max(map(len, found)) > 2
+    assert campaigns.purchase_sequences(_events(spark, [])).isEmpty()
+
+
 def test_products_are_compared_with_themselves(spark):
     def trials(product, price, sales, seen):
         return [(None, "purchase" if k < sales else "view", product, price, 1, f"{product}-{price}-{k}") for k in range(seen)]
