@@ -49,6 +49,26 @@ _GNU_ONLY = """This {work} is free software; you can redistribute it and/or modi
 version {version} as published by the Free Software Foundation."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+_EPL = """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+{version} which is available at https://www.eclipse.org/legal/epl-{version}/"""
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is
+not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution."""
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and
+transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is
+furnished to do so, all subject to the following: The copyright notices in the Software and this entire statement, including
+the above license grant, this restriction and the following disclaimer, must be included in all copies of the Software, in
+whole or in part, and all derivative works of the Software, unless such copies or derivative works are solely in the form of
+machine-executable object code generated by a source language processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE
+FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -70,14 +90,14 @@ _CC0 = "waived all copyright and related or neighboring rights to"
 _CC0_SOFTWARE = """dedicated all copyright and related and neighboring rights to this software to the public domain
 worldwide."""
 
-#: Short name, full name and version of the GNU licences.
+#: Short name, full name, version and date of the GNU licences.
 _GNU_LICENCES = (
-    ("GPL-2.0", "General Public License", "2"),
-    ("GPL-3.0", "General Public License", "3"),
-    ("LGPL-2.0", "Library General Public License", "2"),
-    ("LGPL-2.1", "Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "Lesser General Public License", "3"),
-    ("AGPL-3.0", "Affero General Public License", "3"),
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
 )
 _CC_TERMS = {
     "BY": "Attribution",
@@ -91,7 +111,14 @@ _CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.
 
 
 def _gnu() -> Iterator[tuple[str, str]]:
-    for name, licence, version in _GNU_LICENCES:
+    for name, licence, version, date in _GNU_LICENCES:
+        yield name, f"GNU {licence} Version {version}, {date}"
+        short = name.split("-")[0]
+        for form in (f"{short}v{version}", f"{short} v{version}", f"{short} version {version}"):
+            yield name, f"Licensed under the {form}"
+            yield name, f"License: {form}"
+        for later in ("only", "or-later"):
+            yield name, f"SPDX-License-Identifier: {name}-{later}"
         yield name, f"This work is licensed under the GNU {licence}, version {version}."
         for work in ("program", "library"):
             yield name, _GNU.format(work=work, licence=licence, version=version)
@@ -99,18 +126,24 @@ def _gnu() -> Iterator[tuple[str, str]]:
 
 
 def _creative_commons() -> Iterator[tuple[str, str]]:
+    for short, terms in _CC_TERMS.items():
+        yield f"CC-{short}", f"This work is licensed under a Creative Commons {terms} License."
+        yield f"CC-{short}", f"Licensed under CC {short}."
     for version, region in _CC_VERSIONS.items():
         for short, terms in _CC_TERMS.items():
             if version != "4.0":
                 terms = terms.replace("NoDerivatives", "NoDerivs")
             yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+            # Many countries have a version of their own, named after the number.
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {terms} {version}"
             yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {terms} {version} {region} License."
 
 
-#: Licence and wording: notices that pages and files carry, and licence texts.
-TEMPLATES = (
+_WORDINGS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", _APACHE),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", _BOOST),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-2-Clause", _BSD_START + _BSD_END),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
@@ -120,6 +153,8 @@ TEMPLATES = (
     ("CC0-1.0", _CC0),
     ("CC0-1.0", _CC0_SOFTWARE),
     *_creative_commons(),
+    *((f"EPL-{version}", _EPL.format(version=version)) for version in ("1.0", "2.0")),
+    *((f"EPL-{version}", f"Licensed under the Eclipse Public License {version}") for version in ("1.0", "2.0")),
     *_gnu(),
     ("ISC", "Licensed under the ISC License."),
     ("ISC", _ISC),
@@ -129,9 +164,22 @@ TEMPLATES = (
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("MPL-2.0", _MPL),
     ("Unlicense", _UNLICENSE),
+    ("Zlib", "Licensed under the zlib License."),
+    ("Zlib", _ZLIB),
 )
 
 
+def _identifiers() -> Iterator[tuple[str, str]]:
+    """The short lines by which source files and package descriptions name a licence."""
+    for name in dict.fromkeys(name for name, _ in _WORDINGS):
+        yield name, f"SPDX-License-Identifier: {name}"
+        yield name, f"License: {name}"
+
+
+#: Licence and wording: notices that pages and files carry, identifiers, and licence texts.
+TEMPLATES = (*_WORDINGS, *_identifiers())
+
+
 def _bigrams(text: str) -> np.ndarray:
     w = words(pa.array([text]), punctuation=False)
     return ngram_hashes(w.hashes, w.offsets, 2)[0]

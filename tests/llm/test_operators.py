@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,28 @@ def test_licences_of_one_family_are_told_apart(spark):
     assert found == list(enumerate(notices))
 
 
+@pytest.mark.parametrize(("text", "licence"), [
+    ("// SPDX-License-Identifier: MIT\nint main", "MIT"),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"),
+    ("This plugin is licensed under the GPL v2 and maintained by volunteers", "GPL-2.0"),
+    ("Name: tool\nLicense: GPLv3\nSummary: a tool", "GPL-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007", "GPL-3.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", "LGPL-2.1"),
+    ("Altered. " + licence_scan._ZLIB.replace("authors", "author"), "Zlib"),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", "BSL-1.0"),
+    (licence_scan._BOOST, "BSL-1.0"),
+    ("Text. " + licence_scan._EPL.format(version="2.0"), "EPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike License.", "CC-BY-SA"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("The driver needs a license to drive; MIT is a university", None),
+])
+def test_short_forms_and_further_licences(text, licence):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    found = [name for out in licence_scan._scan(licence_scan.TEMPLATES)([batch]) for name in out.column("licence").to_pylist()]
+    assert found == ([licence] if licence else [])
+
+
 def test_licences_of_similar_wording_stand_side_by_side(spark):
     text = (
         "This work is licensed under the GNU General Public License, version 2. "
