@@ -28,8 +28,8 @@ from cartlake.llm.tables import read, saved
 NEIGHBOURS = 24
 #: Random orders for the first lists, and vectors of an order that are compared with one another.
 ORDERS, RUN = 6, 2048
-#: Rounds at most, and share of changed entries below which they end.
-ROUNDS, SETTLED = 6, 0.02
+#: Share of changed entries below which the graph is settled.
+SETTLED = 0.02
 #: Neighbours that are joined at once; longer lists of nodes that many others name are cut into such groups.
 GROUP = 64
 #: Nodes that a search keeps in view, and from how many it starts without a node of its own.
@@ -108,7 +108,10 @@ def _best(found: DataFrame, graph: DataFrame | None = None) -> DataFrame:
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """Near nodes of each node; takes ``node`` and ``vector`` and returns ``node`` and ``near``."""
+    """Near nodes of each node; takes ``node`` and ``vector`` and returns ``node`` and ``near``.
+
+    Rounds go on until the graph is settled. They end, since an entry only ever gives way to a nearer one.
+    """
     n = nodes.count()
     mean = nodes.select(F.posexplode("vector").alias("k", "x")).groupBy("k").agg(F.avg("x").alias("x")).orderBy("k").toPandas()["x"]
     codes = ", ".join(f"code{k} long" for k in range(ORDERS))
@@ -120,7 +123,8 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         found = ordered.select("node", "vector").mapInArrow(_runs, _LISTS)
         lists = found if lists is None else lists.unionByName(found)
     graph = saved(_best(lists), "vector-graph")
-    for _ in range(ROUNDS):
+    settled = False
+    while not settled:
         edges = graph.select("node", F.explode("near.other").alias("other"))
         around = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
         groups = (
@@ -133,8 +137,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
             .groupBy("node", "group").agg(F.collect_list(F.struct(F.col("member").alias("node"), "vector")).alias("members"))
         )
         graph = saved(_best(joined.select("members").mapInArrow(_join_group, _LISTS), graph), "vector-graph")
-        if (graph.agg(F.sum("fresh")).first()[0] or 0) < SETTLED * n * NEIGHBOURS:
-            break
+        settled = (graph.agg(F.sum("fresh")).first()[0] or 0) <= SETTLED * n * NEIGHBOURS
     return graph.select("node", "near")
 
 
