@@ -5,9 +5,10 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.columns import MONEY_SCALE, brand_key, count_type, day_of, is_type, month_start, price_units, top_category, units_to_amount
@@ -75,44 +76,65 @@ FROM s
 """
 
 FILTERS = ("month", "category", "brand")
+#: Every choice of filters, as their names.
+CHOICES = [tuple(f for i, f in enumerate(FILTERS) if k >> i & 1) for k in range(2 ** len(FILTERS))]
+#: Orders of the filters in which every choice but the whole is the beginning of one.
+ORDERS = (("month", "category", "brand"), ("category", "brand", "month"), ("brand", "month", "category"))
 
 
-def _by_filters(rows: DataFrame) -> DataFrame:
-    """Each row once for every choice of filters; a filter that is not set has a null value."""
+def _by_filters(rows: DataFrame, measures: dict[str, Callable[[tuple[str, ...]], Column]]) -> DataFrame:
+    """Each row once for every choice of filters, with its measures for that choice; a filter that is not set has a null value."""
     choices = []
-    for k in range(2 ** len(FILTERS)):
-        on = [bool(k >> i & 1) for i in range(len(FILTERS))]
-        flags = [F.lit(is_on).alias(f"by_{f}") for f, is_on in zip(FILTERS, on, strict=True)]
-        values = [F.when(F.lit(is_on), F.col(f)).alias(f) for f, is_on in zip(FILTERS, on, strict=True)]
-        choices.append(F.struct(*flags, *values))
-    others = [c for c in rows.columns if c not in FILTERS]
-    return rows.select(*others, F.explode(F.array(*choices)).alias("choice")).select("choice.*", *others)
+    for chosen in CHOICES:
+        flags = [F.lit(f in chosen).alias(f"by_{f}") for f in FILTERS]
+        values = [F.when(F.lit(f in chosen), F.col(f)).alias(f) for f in FILTERS]
+        choices.append(F.struct(*flags, *values, *[of(chosen).alias(name) for name, of in measures.items()]))
+    return rows.select(F.explode(F.array(*choices)).alias("choice")).select("choice.*")
+
+
+def _distinct_counts(rows: DataFrame, who: str, name: str) -> DataFrame:
+    """How many different ``who`` there are for every choice of filters, in parts that add up.
+
+    Each is counted where it comes first among the rows that a choice takes
+    together. So its rows are brought together once, not once for each choice,
+    and the counts are then sums by month, category and brand.
+    """
+
+    def first(chosen: tuple[str, ...]) -> str:
+        return "_first_" + "_".join(sorted(chosen))
+
+    firsts = rows.where(F.col(who).isNotNull()).select(who, *FILTERS).distinct().withColumn(first(FILTERS), F.lit(1))
+    for order in ORDERS:
+        for n in range(len(order)):
+            if first(order[:n]) not in firsts.columns:
+                place = F.row_number().over(Window.partitionBy(who, *order[:n]).orderBy(*order[n:]))
+                firsts = firsts.withColumn(first(order[:n]), (place == 1).cast("int"))
+    sums = firsts.groupBy(*FILTERS).agg(*[F.sum(first(c)).alias(first(c)) for c in CHOICES])
+    return _by_filters(sums, {name: lambda chosen: F.col(first(chosen))})
 
 
 def dashboard_cube(e: DataFrame) -> DataFrame:
     """Events, users, sessions, purchases, buyers and revenue for every choice of month, category and brand.
 
-    Rows are first reduced to one per user, or per session, of each month,
-    category and brand. Only those are repeated for the eight choices, and
-    distinct users need no sets that grow with the data.
+    Everything is first summed by month, category and brand. Only those sums are
+    repeated for the eight choices.
     """
     keys = [*(f"by_{f}" for f in FILTERS), *FILTERS]
     rows = e.where(F.col("event_time").isNotNull()).select(
         month_start().alias("month"), top_category().alias("category"), brand_key().alias("brand"), "user_id", "user_session",
         is_type("purchase").cast("int").alias("bought"), F.when(is_type("purchase"), price_units()).alias("units"),
     )
-    users = rows.groupBy(*FILTERS, "user_id").agg(F.count("*").alias("events"), F.sum("bought").alias("purchases"), F.sum("units").alias("units"))
-    users = _by_filters(users).groupBy(*keys, "user_id").agg(*[F.sum(c).alias(c) for c in ("events", "purchases", "units")])
-    users = users.groupBy(*keys).agg(
-        F.sum("events").alias("events"), F.count("user_id").alias("users"), F.sum("purchases").alias("purchases"),
-        F.count(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("buyers"), F.sum("units").alias("units"),
-    )
-    sessions = _by_filters(rows.select(*FILTERS, "user_session").distinct()).distinct().groupBy(*keys).agg(F.count("user_session").alias("sessions"))
-    same = reduce(lambda a, b: a & b, [F.col(f"u.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
-    return users.alias("u").join(sessions.alias("s"), same).select(
-        *[f"u.{k}" for k in keys], "events", "users", "sessions", "purchases", "buyers",
-        units_to_amount(F.coalesce("units", F.lit(0))).alias("revenue"),
-    )
+    sums = rows.groupBy(*FILTERS).agg(F.count("*").alias("events"), F.sum("bought").alias("purchases"), F.sum("units").alias("units"))
+    parts = [
+        _by_filters(sums, {c: lambda _, c=c: F.col(c) for c in ("events", "purchases", "units")}),
+        _distinct_counts(rows, "user_id", "users"),
+        _distinct_counts(rows, "user_session", "sessions"),
+        _distinct_counts(rows.where("bought = 1"), "user_id", "buyers"),
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    measures = ["events", "users", "sessions", "purchases", "buyers", "units"]
+    cube = every.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
+    return cube.select(*keys, *measures[:-1], units_to_amount("units").alias("revenue"))
 
 
 DASHBOARD_CUBE_SQL = f"""
