@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import clean_events
-from cartlake.streaming.incremental import CHANGE_BATCH, merged_sessions, run_until_caught_up, session_parts
+from cartlake.streaming.incremental import CHANGE_BATCH, merged_parts, run_until_caught_up, session_parts, summaries
 
 GAP = dt.timedelta(days=62)
 
@@ -33,26 +33,31 @@ def closed_sessions(
     Sessions without any event time stay open.
     """
 
+    def is_quiet(newest: int | None) -> Column:
+        return F.coalesce(F.unix_micros("session_end") < (newest or 0) - gap // dt.timedelta(microseconds=1), F.lit(False))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now, before = f"{state}/{batch_id % 2}", f"{state}/{(batch_id - 1) % 2}"
         rows = clean_events(batch)
         newest = rows.agg(F.max(F.unix_micros("event_time"))).first()[0]
         if batch_id:
+            # The few sessions that rows come too late for are found once, by name.
             earlier = spark.read.parquet(out).where(F.col(CHANGE_BATCH) < batch_id).select("user_session")
-            late_rows, rows = rows.join(earlier, "user_session", "left_semi"), rows.join(earlier, "user_session", "left_anti")
-            carried = spark.read.parquet(f"{before}/parts").join(earlier, "user_session", "left_anti")
-            parts = session_parts(rows).unionByName(carried)
-            newest = max((t for t in (newest, spark.read.parquet(f"{before}/newest").first()[0]) if t is not None), default=None)
+            earlier.join(rows.select("user_session").distinct(), "user_session", "left_semi").write.mode("overwrite").parquet(f"{now}/late")
+            gone = spark.read.parquet(f"{now}/late")
+            late_rows, rows = rows.join(gone, "user_session", "left_semi"), rows.join(gone, "user_session", "left_anti")
+            newest_before = spark.read.parquet(f"{before}/newest").first()[0]
+            carried = spark.read.parquet(f"{before}/parts").where(~is_quiet(newest_before))
+            parts = merged_parts(session_parts(rows).unionByName(carried))
+            newest = max((t for t in (newest, newest_before) if t is not None), default=None)
         else:
             late_rows, parts = rows.limit(0), session_parts(rows)
         late_rows.select(batch.columns).write.mode("overwrite").parquet(f"{late}/{CHANGE_BATCH}={batch_id}")
         parts.write.mode("overwrite").parquet(f"{now}/parts")
         spark.createDataFrame([(newest,)], "newest long").write.mode("overwrite").parquet(f"{now}/newest")
 
-        summaries = merged_sessions(spark.read.parquet(f"{now}/parts"))
-        quiet_since = (newest or 0) - gap // dt.timedelta(microseconds=1)
-        closed = summaries.where(F.unix_micros("session_end") < quiet_since)
+        closed = summaries(spark.read.parquet(f"{now}/parts").where(is_quiet(newest)))
         closed.write.mode("overwrite").parquet(f"{out}/{CHANGE_BATCH}={batch_id}")
 
     run_until_caught_up(events, checkpoint, "append", process)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from cartlake.plans import dashboard
 from cartlake.schema import EVENT_SCHEMA
+from cartlake.streaming import incremental as inc
 
 
 def events(spark, n=42):
@@ -27,3 +28,9 @@ def test_the_cube_repeats_only_sums(spark):
     lines = plan(dashboard.dashboard_cube(events(spark))).splitlines()
     repeated = [lines[i + 1] for i, line in enumerate(lines) if "Generate explode" in line]
     assert repeated and not [line for line in repeated if "Aggregate [" in line and "user_" in line.split("]")[0]]
+
+
+def test_session_summaries_do_not_repeat_rows_for_distinct_counts(spark):
+    found = inc.summaries(inc.merged_parts(inc.session_parts(events(spark))))
+    assert "Expand" not in plan(found)
+    assert {tuple(r) for r in found.select("user_session", "users", "products").collect()} == {(f"s{k}", 1, 7) for k in range(6)}
