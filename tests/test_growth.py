@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cartlake.plans import dashboard
+from pyspark.sql import functions as F
+
+from cartlake.plans import dashboard, models
 from cartlake.schema import EVENT_SCHEMA
 from cartlake.streaming import incremental as inc
 
@@ -34,3 +36,9 @@ def test_session_summaries_do_not_repeat_rows_for_distinct_counts(spark):
     found = inc.summaries(inc.merged_parts(inc.session_parts(events(spark))))
     assert "Expand" not in plan(found)
     assert {tuple(r) for r in found.select("user_session", "users", "products").collect()} == {(f"s{k}", 1, 7) for k in range(6)}
+
+
+def test_models_read_written_features(spark):
+    """The steps before a model are not part of what it goes over."""
+    rows = models.written(events(spark).groupBy("user_id").agg(F.count("*").alias("n")), "test-features")
+    assert "Aggregate" not in plan(rows) and {r["n"] for r in rows.collect()} == {14}
