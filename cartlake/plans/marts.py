@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterable
@@ -36,6 +37,9 @@ from cartlake.sources import lake
 
 STAGING = "staging_events"
 
+#: User buckets of the staging table: so many at least, and more once a bucket would hold more rows on average than this.
+LEAST_BUCKETS, BUCKET_ROWS = 64, 1_000_000
+
 REPORT_TABLES = {
     "daily_customers": metrics.daily_customers,
     "unique_customers_by_day": metrics.unique_customers_by_day,
@@ -125,9 +129,14 @@ def build_marts(
     warehouse_rows: DataFrame,
     namespace: str,
     location: str | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Rebuild staging and the ten outputs in ``namespace``; returns the staging table."""
+    """Rebuild staging and the ten outputs in ``namespace``; returns the staging table.
+
+    One task reads one bucket of staging, so by default their number grows with the rows.
+    """
+    if buckets is None:
+        buckets = max(LEAST_BUCKETS, math.ceil(warehouse_rows.count() / BUCKET_ROWS))
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
     _replace_table(by_month_and_bucket(stage(warehouse_rows), buckets), namespace, STAGING, buckets)

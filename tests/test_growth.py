@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cartlake.plans import dashboard, models
+from cartlake.plans import dashboard, marts, models
 from cartlake.schema import EVENT_SCHEMA
 from cartlake.streaming import incremental as inc
 
@@ -42,3 +42,11 @@ def test_models_read_written_features(spark):
     """The steps before a model are not part of what it goes over."""
     rows = models.written(events(spark).groupBy("user_id").agg(F.count("*").alias("n")), "test-features")
     assert "Aggregate" not in plan(rows) and {r["n"] for r in rows.collect()} == {14}
+
+
+def test_staging_has_more_buckets_for_more_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(marts, "LEAST_BUCKETS", 2)
+    monkeypatch.setattr(marts, "BUCKET_ROWS", 10)
+    marts.build_marts(spark, events(spark), "growth_test", f"{tmp_path}/growth_test.db")
+    described = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED growth_test.staging_events").collect()}
+    assert described["Num Buckets"] == "5"
