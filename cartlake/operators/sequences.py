@@ -9,12 +9,11 @@ all rows. The functions here keep the same result but split the work:
 2. Each partition is cut into buckets by a column that rises with the order
    (for example the hour of the event time). A window over
    (partition, bucket) finds the next key inside each bucket.
-3. The first key of every bucket is found with an aggregate, and a small
-   window over the buckets of a partition links each bucket to the next one.
-   The last key of a bucket takes the first key of the next bucket.
+3. The last key of every bucket takes the first key of the next bucket, by a
+   small window over one row for each bucket of a partition.
 
-Partition and bucket keys are wrapped in structs, which compare null-safely,
-so a null user or a null time is a group like any other.
+A null user or a null time is a group like any other. Where partitions and buckets
+are joined, their keys are wrapped in structs, which compare null-safely.
 """
 
 from __future__ import annotations
@@ -44,36 +43,25 @@ def with_next_key(
     order_cols: Sequence[str],
     bucket: Column,
     next_col: str = "next",
-    keep_split: bool = False,
 ) -> DataFrame:
     """Add ``next_col``: the struct of ``order_cols`` of the following key.
 
     ``keys`` must hold distinct (part_cols + order_cols) rows. Order is
     ascending with nulls first on every order column. ``bucket`` must not
     decrease along that order within a partition (nulls first). The column is
-    null for the last key of a partition. With ``keep_split`` the split
-    columns ``_p`` and ``_b`` stay, so a following step over the same split
-    (``running_count_before``) reuses the partitioning without a shuffle.
+    null for the last key of a partition.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     key = F.struct(*[F.col(c) for c in order_cols])
-    k = keys.withColumn("_p", F.struct(*[F.col(c) for c in part_cols])).withColumn(
-        "_b", F.struct(bucket.alias("b"))
-    )
-    within = Window.partitionBy("_p", "_b").orderBy(*order)
-    k = k.withColumn("_next", F.lead(key).over(within))
+    k = keys.withColumn("_b", bucket)
+    within = Window.partitionBy(*part_cols, "_b").orderBy(*order)
+    k = k.withColumn(next_col, F.lead(key).over(within)).withColumn("_head", F.first(key).over(within))
 
-    heads = k.groupBy("_p", "_b").agg(F.min(key).alias("_head"))
-    across = Window.partitionBy("_p").orderBy(F.col("_b").asc_nulls_first())
-    links = heads.select(
-        "_p", "_b", F.lead("_head").over(across).alias("_next_head")
-    )
-    out = (
-        k.join(links, ["_p", "_b"], "left")
-        .withColumn(next_col, F.coalesce("_next", "_next_head"))
-        .drop("_next", "_next_head")
-    )
-    return out if keep_split else out.drop("_p", "_b")
+    # Both parts read the same shuffled keys; only the last key of each bucket moves again.
+    across = Window.partitionBy(*part_cols).orderBy(F.col("_b").asc_nulls_first())
+    inner = k.where(F.col(next_col).isNotNull())
+    last = k.where(F.col(next_col).isNull()).withColumn(next_col, F.lead("_head").over(across))
+    return inner.unionByName(last).select(*keys.columns, next_col)
 
 
 def expand_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame:
@@ -106,19 +94,15 @@ def successor_rows(
 
     Rows equal on part_cols + order_cols are interchangeable: of ``k`` copies,
     ``k - 1`` are followed by another copy (``next`` equals their own key)
-    and the last by the next distinct key.
+    and the last by the next distinct key. Only the ``k - 1`` are spread over
+    tasks anew; rows without copies stay where they are.
     """
     cols = list(part_cols) + list(order_cols)
     keys = collapse_copies(rows.select(*cols), cols)
-    linked = with_next_key(keys, part_cols, order_cols, bucket)
+    last = with_next_key(keys, part_cols, order_cols, bucket).drop("copies")
+    others = expand_copies(keys.where("copies > 1").withColumn("copies", F.col("copies") - 1))
     own = F.struct(*[F.col(c) for c in order_cols])
-    return (
-        expand_copies(linked)
-        .withColumn(
-            "next", F.when(F.col("copy") < F.col("copies"), own).otherwise(F.col("next"))
-        )
-        .drop("copy", "copies")
-    )
+    return last.unionByName(others.select(*cols, own.alias("next")))
 
 
 def running_count_before(
@@ -134,15 +118,12 @@ def running_count_before(
     A prefix sum in two levels: a running count inside each (partition,
     bucket) window, plus the flagged keys of all earlier buckets, summed over
     the small per-bucket totals table. ``bucket`` must not decrease along
-    the order (nulls first). Split columns ``_p``/``_b`` already present
-    (from ``with_next_key(..., keep_split=True)``) are reused.
+    the order (nulls first).
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    k = keys
-    if "_p" not in k.columns or "_b" not in k.columns:
-        k = k.withColumn("_p", F.struct(*[F.col(c) for c in part_cols])).withColumn(
-            "_b", F.struct(bucket.alias("b"))
-        )
+    k = keys.withColumn("_p", F.struct(*[F.col(c) for c in part_cols])).withColumn(
+        "_b", F.struct(bucket.alias("b"))
+    )
     k = k.withColumn("_f", flag.cast("long"))
     before = (Window.unboundedPreceding, -1)
     inner = Window.partitionBy("_p", "_b").orderBy(*order).rowsBetween(*before)

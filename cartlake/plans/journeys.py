@@ -8,13 +8,12 @@ in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.sequences import (
     collapse_copies,
     hour_bucket,
-    running_count_before,
     successor_rows,
     with_next_key,
 )
@@ -112,23 +111,32 @@ FROM c ORDER BY sessions DESC, path LIMIT 50
 def inactivity_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions rebuilt from pauses longer than ``gap_seconds`` in each user's activity.
 
-    A key ends a derived session when the next key of the user is more than
-    the gap later (exactly the gap continues). The number of session ends
-    before a key is its session number, found by a split prefix count.
+    A pause of exactly the gap continues a session. Each hour of a user is first
+    cut at its pauses. Only the pieces, a few for each hour, are then put in order
+    for the whole user, and those without a pause between them are one session.
     """
+
+    def starts(start: Column, end_before: Column) -> Column:
+        return (end_before.isNull() | (F.unix_micros(start) - F.unix_micros(end_before) > gap_seconds * 1_000_000)).cast("long")
+
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    keys = collapse_copies(rows, ["user_id", "event_time", "user_session"])
-    order = ["event_time", "user_session"]
-    linked = with_next_key(keys, ["user_id"], order, hour_bucket(), keep_split=True)
-    ends = F.col("next").isNull() | (
-        F.unix_micros("next.event_time") - F.unix_micros("event_time") > gap_seconds * 1_000_000
+    keys = collapse_copies(rows, ["user_id", "event_time", "user_session"]).withColumn("hour", hour_bucket())
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("event_time", "user_session")
+    cut = keys.withColumn("starts", starts(F.col("event_time"), F.lag("event_time").over(in_hour)))
+    pieces = cut.withColumn("piece", F.sum("starts").over(in_hour)).groupBy("user_id", "hour", "piece").agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.sum("copies").alias("events"),
+        F.collect_set("user_session").alias("ids"),
     )
-    numbered = running_count_before(linked, ["user_id"], order, hour_bucket(), ends, "session_no")
-    out = numbered.groupBy("user_id", "session_no").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.sum("copies").cast("long").alias("events"),
-        F.count_distinct("user_session").alias("shop_sessions"),
+    of_user = Window.partitionBy("user_id").orderBy("start")
+    joined = pieces.withColumn("starts", starts(F.col("start"), F.lag("end").over(of_user)))
+    numbered = joined.withColumn("session_no", F.sum("starts").over(of_user))
+    # One row for each shop session of a piece; the first one has the piece's events.
+    spread = numbered.select("user_id", "session_no", "start", "end", "events", F.posexplode_outer("ids").alias("place", "id"))
+    out = spread.groupBy("user_id", "session_no").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("events"))).cast("long").alias("events"),
+        F.count_distinct("id").alias("shop_sessions"),
     )
     return out.drop("session_no")
 

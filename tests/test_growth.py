@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cartlake.plans import dashboard, marts, models
+from cartlake.plans import dashboard, journeys, marts, models
 from cartlake.schema import EVENT_SCHEMA
 from cartlake.streaming import incremental as inc
 
@@ -38,6 +38,13 @@ def test_session_summaries_do_not_repeat_rows_for_distinct_counts(spark):
     assert {tuple(r) for r in found.select("user_session", "users", "products").collect()} == {(f"s{k}", 1, 7) for k in range(6)}
 
 
+def test_only_copies_are_spread_anew(spark):
+    """Keys without copies are not dealt out again after they have been put in order."""
+    text = plan(journeys.next_event_in_session(events(spark)))
+    below = text[text.index("RepartitionByExpression"):]
+    assert "Window" not in below
+
+
 def test_models_read_written_features(spark):
     """The steps before a model are not part of what it goes over."""
     rows = models.written(events(spark).groupBy("user_id").agg(F.count("*").alias("n")), "test-features")
