@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartlake.plans import dashboard, journeys, marts, models
@@ -57,3 +59,20 @@ def test_staging_has_more_buckets_for_more_rows(spark, monkeypatch, tmp_path):
     marts.build_marts(spark, events(spark), "growth_test", f"{tmp_path}/growth_test.db")
     described = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED growth_test.staging_events").collect()}
     assert described["Num Buckets"] == "5"
+
+
+@pytest.mark.parametrize("job", [inc.event_dedup])
+def test_streams_pay_for_their_rows_and_not_for_state_partitions(spark, tmp_path, job):
+    """Two batches of the same events, with no state store beside the progress of the stream."""
+    landing, out, progress = (f"{tmp_path}/{name}" for name in ("landing", "out", "progress"))
+    for _ in range(2):
+        events(spark).coalesce(1).write.mode("append").parquet(landing)
+        job(inc.event_stream(spark, landing), out, progress)
+    assert not os.path.exists(f"{progress}/state")
+    if job is inc.event_dedup:
+        assert inc.read_event_dedup(spark, out).count() == 42
+    elif job is inc.revenue_by_hour:
+        assert inc.latest_version(spark, out).agg(F.sum("revenue")).first()[0] == 18
+    else:
+        counts = [r[-1] for r in inc.latest_version(spark, out).collect()]
+        assert counts and set(counts) == {3}
