@@ -61,7 +61,7 @@ def test_staging_has_more_buckets_for_more_rows(spark, monkeypatch, tmp_path):
     assert described["Num Buckets"] == "5"
 
 
-@pytest.mark.parametrize("job", [inc.revenue_by_hour, inc.monthly_active_users, inc.event_dedup])
+@pytest.mark.parametrize("job", [inc.revenue_by_hour, inc.daily_visitors, inc.monthly_active_users, inc.event_dedup])
 def test_streams_pay_for_their_rows_and_not_for_state_partitions(spark, tmp_path, job):
     """Two batches of the same events, with no state store beside the progress of the stream."""
     landing, out, progress = (f"{tmp_path}/{name}" for name in ("landing", "out", "progress"))
