@@ -120,7 +120,9 @@ def inactivity_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame
         return (end_before.isNull() | (F.unix_micros(start) - F.unix_micros(end_before) > gap_seconds * 1_000_000)).cast("long")
 
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    keys = collapse_copies(rows, ["user_id", "event_time", "user_session"]).withColumn("hour", hour_bucket())
+    # Dealt out by user and hour once, rows stay where they are until the hour is cut into pieces.
+    dealt = rows.select("user_id", hour_bucket().alias("hour"), "event_time", "user_session").repartition("user_id", "hour")
+    keys = collapse_copies(dealt, ["user_id", "hour", "event_time", "user_session"])
     in_hour = Window.partitionBy("user_id", "hour").orderBy("event_time", "user_session")
     cut = keys.withColumn("starts", starts(F.col("event_time"), F.lag("event_time").over(in_hour)))
     pieces = cut.withColumn("piece", F.sum("starts").over(in_hour)).groupBy("user_id", "hour", "piece").agg(
