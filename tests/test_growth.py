@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,8 @@ def test_streams_pay_for_their_rows_and_not_for_state_partitions(spark, tmp_path
     else:
         counts = [r[-1] for r in inc.latest_version(spark, out).collect()]
         assert counts and set(counts) == {3}
+
+
+def test_events_are_dealt_out_once_to_cut_hours_at_pauses(spark):
+    text = journeys.inactivity_sessions(events(spark))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*event_time", text)
