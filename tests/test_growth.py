@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.plans import dashboard, journeys, marts, models
 from cartlake.schema import EVENT_SCHEMA
+from cartlake.session import prepare
 from cartlake.streaming import incremental as inc
 
 
@@ -82,3 +83,11 @@ def test_streams_pay_for_their_rows_and_not_for_state_partitions(spark, tmp_path
 def test_events_are_dealt_out_once_to_cut_hours_at_pauses(spark):
     text = journeys.inactivity_sessions(events(spark))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\([^)]*event_time", text)
+
+
+def test_tasks_read_small_splits_unless_a_size_was_chosen(spark):
+    for chosen, expected in ((None, "32m"), ("8m", "8m")):
+        other = spark.newSession()
+        if chosen:
+            other.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+        assert prepare(other).conf.get("spark.sql.files.maxPartitionBytes") == expected
