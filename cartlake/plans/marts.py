@@ -51,6 +51,8 @@ REPORT_TABLES = {
     "top10_products_by_affinity": metrics.top10_products_by_affinity,
 }
 
+ORDERING_REPORTS = {"event_types"}
+
 # Spark SQL of the two outputs published as views over staging; each must
 # equal its DataFrame function in ``plans.metrics``.
 REPORT_VIEWS = {
@@ -83,8 +85,8 @@ def _drop_with_files(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE {table}")
 
 
-def _replace_table(rows: DataFrame, namespace: str, name: str, buckets: int | None = None) -> None:
-    """Write rows to a new folder as a new table, then let it take the place of ``name``.
+def _replace_table(rows: DataFrame, namespace: str, name: str, buckets: int | None = None) -> str:
+    """Write rows to a new folder as a new table, then let it take the place of ``name``; returns the folder.
 
     Readers see the old table until the new one is complete and takes over its
     name. The old one's files are removed, and so are those that a stopped build
@@ -103,6 +105,7 @@ def _replace_table(rows: DataFrame, namespace: str, name: str, buckets: int | No
     for row in spark.sql(f"SHOW TABLES IN {namespace}").collect():
         if re.fullmatch(f"{name}_[0-9a-f]{{12}}", row["tableName"]):
             _drop_with_files(spark, f"{namespace}.{row['tableName']}")
+    return f"{folder}/{fresh}"
 
 
 def publish(rows: DataFrame, namespace: str, name: str, location: str | None = None) -> DataFrame:
@@ -134,16 +137,19 @@ def build_marts(
     """Rebuild staging and the ten outputs in ``namespace``; returns the staging table.
 
     One task reads one bucket of staging, so by default their number grows with the rows.
+    Reports that put events in order read its files without the buckets: those would bring
+    the whole history of a very active user into one task.
     """
     if buckets is None:
         buckets = max(LEAST_BUCKETS, math.ceil(warehouse_rows.count() / BUCKET_ROWS))
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
-    _replace_table(by_month_and_bucket(stage(warehouse_rows), buckets), namespace, STAGING, buckets)
+    folder = _replace_table(by_month_and_bucket(stage(warehouse_rows), buckets), namespace, STAGING, buckets)
     staging_name = f"{namespace}.{STAGING}"
     staging = spark.table(staging_name)
+    files = spark.read.schema(staging.schema).parquet(folder)
     for name, report in REPORT_TABLES.items():
-        _replace_table(report(staging), namespace, name)
+        _replace_table(report(files if name in ORDERING_REPORTS else staging), namespace, name)
     for name, sql in REPORT_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(staging=staging_name)}")
     return staging

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.plans import dashboard, journeys, marts, models
+from cartlake.plans import dashboard, journeys, marts, metrics, models
 from cartlake.schema import EVENT_SCHEMA
 from cartlake.session import prepare
 from cartlake.streaming import incremental as inc
@@ -91,3 +91,16 @@ def test_tasks_read_small_splits_unless_a_size_was_chosen(spark):
         if chosen:
             other.conf.set("spark.sql.files.maxPartitionBytes", chosen)
         assert prepare(other).conf.get("spark.sql.files.maxPartitionBytes") == expected
+
+
+def test_events_are_put_in_order_without_the_buckets_of_staging(spark, monkeypatch, tmp_path):
+    """A bucket holds all events of its users, which one task would have to order."""
+    plans = []
+
+    def report(rows):
+        plans.append(rows.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString())
+        return metrics.event_types(rows)
+
+    monkeypatch.setattr(marts, "REPORT_TABLES", {"event_types": report})
+    marts.build_marts(spark, events(spark), "order_test", f"{tmp_path}/order_test.db", buckets=2)
+    assert "Exchange hashpartitioning(user_id" in plans[0]
