@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,20 @@ def test_events_are_dealt_out_once_to_cut_hours_at_pauses(spark):
     assert not re.search(r"hashpartitioning\([^)]*event_time", text)
 
 
+def test_each_user_gets_the_best_of_all_products(spark, monkeypatch):
+    """Scores made up at random; users and products are spread over several groups, and not multiplied row by row."""
+    monkeypatch.setattr(models, "USER_GROUP", 20)
+    monkeypatch.setattr(models, "PRODUCT_GROUP", 40)
+    monkeypatch.setattr(models, "PRODUCT_STEP", 7)
+    rng = np.random.default_rng(1)
+    u, p = (rng.normal(size=(n, 4)).astype("float32") * rng.exponential(size=(n, 1)).astype("float32") for n in (50, 90))
+    users, products = (spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(m)], "id int, features array<float>") for m in (u, p))
+    found = models.best_products(users, products, 5)
+    assert "Cartesian" not in found._jdf.queryExecution().executedPlan().toString()
+    best = np.argsort(-(u @ p.T), axis=1)[:, :5]
+    assert {(r["u"], r["rank"], r["p"]) for r in found.collect()} == {(i, k + 1, int(q)) for i, row in enumerate(best) for k, q in enumerate(row)}
+
+
 def test_tasks_read_small_splits_unless_a_size_was_chosen(spark):
     for chosen, expected in ((None, "32m"), ("8m", "8m")):
         other = spark.newSession()
