@@ -100,6 +100,13 @@ def test_each_user_gets_the_best_of_all_products(spark, monkeypatch):
     assert {(r["u"], r["rank"], r["p"]) for r in found.collect()} == {(i, k + 1, int(q)) for i, row in enumerate(best) for k, q in enumerate(row)}
 
 
+def test_tasks_read_small_parts_of_a_shuffle_unless_a_size_was_chosen(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    other = spark.newSession()
+    other.conf.set(size, "5m")
+    assert [prepare(x).conf.get(size) for x in (other, spark.newSession())] == ["5m", "16m"]
+
+
 def test_tasks_read_small_splits_unless_a_size_was_chosen(spark):
     for chosen, expected in ((None, "32m"), ("8m", "8m")):
         other = spark.newSession()
