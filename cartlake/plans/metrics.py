@@ -140,10 +140,10 @@ def event_types(e: DataFrame) -> DataFrame:
     Each user's rows are ordered by time, then type (nulls first), across
     sessions. Sorted by count descending, then type.
     """
-    keys = collapse_copies(e, ["user_id", "event_time", "event_type"])
-    linked = with_next_key(
-        keys, ["user_id"], ["event_time", "event_type"], hour_bucket()
-    )
+    # Dealt out by user and hour once, rows stay where they are until each hour is in order.
+    dealt = e.select("user_id", hour_bucket().alias("hour"), "event_time", "event_type").repartition("user_id", "hour")
+    keys = collapse_copies(dealt, ["user_id", "hour", "event_time", "event_type"])
+    linked = with_next_key(keys, ["user_id"], ["event_time", "event_type"], F.col("hour"))
     is_purchase = F.col("event_type") == "purchase"
     next_is_purchase = F.col("next.event_type") == "purchase"
     steps = F.when(is_purchase, F.col("copies") - 1).otherwise(0) + F.when(

@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,11 @@ def test_each_user_gets_the_best_of_all_products(spark, monkeypatch):
     assert {(r["u"], r["rank"], r["p"]) for r in found.collect()} == {(i, k + 1, int(q)) for i, row in enumerate(best) for k, q in enumerate(row)}
 
 
+def test_events_are_dealt_out_once_to_put_hours_in_order(spark):
+    text = metrics.event_types(events(spark))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*event_time", text)
+
+
 def test_tasks_read_small_parts_of_a_shuffle_unless_a_size_was_chosen(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     other = spark.newSession()
@@ -107,6 +113,12 @@ def test_tasks_read_small_parts_of_a_shuffle_unless_a_size_was_chosen(spark):
     assert [prepare(x).conf.get(size) for x in (other, spark.newSession())] == ["5m", "16m"]
 
 
+def test_files_are_written_small(spark, tmp_path):
+    prepare(spark.newSession()).range(9).selectExpr("timestamp_seconds(id) AS t").coalesce(1).write.parquet(f"{tmp_path}/t")
+    column = pq.ParquetFile(next(tmp_path.glob("t/*.parquet"))).metadata.row_group(0).column(0)
+    assert (column.compression, column.physical_type) == ("ZSTD", "INT64")
+
+
 def test_tasks_read_small_splits_unless_a_size_was_chosen(spark):
     for chosen, expected in ((None, "32m"), ("8m", "8m")):
         other = spark.newSession()
